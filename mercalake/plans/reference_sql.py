@@ -1,0 +1,6 @@
+"""DuckDB SQL stating what the queries return, used by the tests to check them.
+
+Each constant is one query over the input tables registered as views under their names.
+"""
+
+ORACLE_SQL: dict[str, str] = {}

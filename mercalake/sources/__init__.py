@@ -1,0 +1 @@
+"""Table storage, source folders, workbooks, delimited text and the serving database."""
