@@ -1,6 +1,298 @@
-"""DuckDB SQL stating what the queries return, used by the tests to check them.
+"""DuckDB SQL stating what the queries return, used by the tests to check the Spark plans.
 
-Each constant is one query over the input tables registered as views under their names.
+Each entry of ORACLE_SQL is one query over the input tables registered as views under
+their names (`landed_sales`, `posts`, ...). The SQL restates each rule directly (window
+functions, correlated logic) rather than following the Spark plan, so the two are
+independent formulations of the same result.
 """
 
-ORACLE_SQL: dict[str, str] = {}
+from __future__ import annotations
+
+
+def _int(col: str) -> str:
+    # Integer rule: trimmed text of optional minus, digits, optional point and digits; truncated.
+    return (f"TRY_CAST(NULLIF(regexp_extract(regexp_replace({col}, '^\\s+|\\s+$', '', 'g'), "
+            f"'^(-?[0-9]+)(\\.[0-9]+)?$', 1), '') AS INTEGER)")
+
+
+def _date(col: str) -> str:
+    # Date rule: trimmed text starting with an existing yyyy-M-d day, then a space or T and anything.
+    return (f"CAST(TRY_STRPTIME(NULLIF(regexp_extract(regexp_replace({col}, '^\\s+|\\s+$', '', 'g'), "
+            f"'(?s)^([0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}})([ T].*)?$', 1), ''), '%Y-%m-%d') AS DATE)")
+
+
+RAW_KEY = "ID_MARCA, MARCA, ID_LINHA, LINHA, DATA_VENDA"
+
+BRONZE_SALES = f"""
+SELECT ID_MARCA, MARCA, ID_LINHA, LINHA, DATA_VENDA, QTD_VENDA, arquivo_origem, data_carga
+FROM (SELECT *, min(data_carga) OVER (PARTITION BY {RAW_KEY}, arquivo_origem) AS first_load
+      FROM landed_sales)
+WHERE data_carga = first_load
+"""
+
+KEPT_RAW_SALES = f"""
+SELECT * FROM (
+  SELECT *, row_number() OVER (PARTITION BY {RAW_KEY}
+                               ORDER BY data_carga DESC, arquivo_origem DESC, q DESC NULLS LAST) AS rn
+  FROM (SELECT *, {_int('QTD_VENDA')} AS q FROM ({BRONZE_SALES}))
+) WHERE rn = 1
+"""
+
+SILVER_SALES = f"""
+SELECT trim(MARCA, ' ') || ' - ' || trim(LINHA, ' ') AS chave,
+       {_int('ID_MARCA')} AS int_marca, trim(MARCA, ' ') AS str_marca,
+       {_int('ID_LINHA')} AS int_linha, trim(LINHA, ' ') AS str_linha,
+       CAST(year(d) AS INTEGER) AS ano, CAST(month(d) AS INTEGER) AS mes, d AS dt_venda,
+       q AS int_qtd_venda, data_carga
+FROM (SELECT *, {_date('DATA_VENDA')} AS d FROM ({KEPT_RAW_SALES}))
+"""
+
+
+def _summary(keys: str) -> str:
+    return f"SELECT {keys}, CAST(sum(int_qtd_venda) AS BIGINT) AS qtd FROM ({SILVER_SALES}) GROUP BY {keys}"
+
+
+LINE_MONTH = _summary("str_linha, ano, mes")
+
+RANKED_LINES = f"""
+SELECT str_linha, ano, mes, qtd,
+       CAST(row_number() OVER (PARTITION BY ano, mes ORDER BY qtd DESC NULLS LAST, str_linha ASC NULLS LAST) AS INTEGER) AS rank
+FROM ({LINE_MONTH})
+"""
+
+BEST_LINES = f"""
+SELECT ano, mes, str_linha, qtd FROM (
+  SELECT *, row_number() OVER (PARTITION BY ano, mes ORDER BY qtd DESC NULLS LAST, str_linha ASC) AS rn
+  FROM ({LINE_MONTH}) WHERE ano IS NOT NULL AND mes IS NOT NULL AND str_linha IS NOT NULL
+) WHERE rn = 1
+"""
+
+DIMENSION = f"SELECT DISTINCT chave, int_marca, str_marca, int_linha, str_linha FROM ({SILVER_SALES})"
+
+SALES_FACT = f"SELECT DISTINCT * FROM ({SILVER_SALES})"
+
+DIMENSION_CONFLICTS = f"""
+SELECT chave, CAST(count(*) AS BIGINT) AS variants,
+       list_sort(list_distinct(list(int_marca))) AS marca_ids,
+       list_sort(list_distinct(list(int_linha))) AS linha_ids
+FROM ({DIMENSION}) WHERE chave IS NOT NULL GROUP BY chave HAVING count(*) > 1
+"""
+
+DROPPED_DUPLICATES = f"""
+WITH b AS (SELECT *, {_int('QTD_VENDA')} AS q FROM ({BRONZE_SALES})),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY {RAW_KEY}
+                  ORDER BY data_carga DESC, arquivo_origem DESC, q DESC NULLS LAST) AS rn FROM b)
+SELECT {RAW_KEY}, CAST(count(*) AS BIGINT) AS rows,
+       max(CASE WHEN rn = 1 THEN q END) AS kept_qtd,
+       CAST(sum(CASE WHEN rn > 1 THEN q END) AS BIGINT) AS dropped_qtd
+FROM ranked GROUP BY {RAW_KEY} HAVING count(*) > 1
+"""
+
+IGNORED_CORRECTIONS = f"""
+WITH b AS ({BRONZE_SALES}),
+stored AS (
+  SELECT {RAW_KEY}, arquivo_origem,
+         coalesce(list_sort(list_distinct(list(QTD_VENDA) FILTER (WHERE QTD_VENDA IS NOT NULL))),
+                  CAST([] AS VARCHAR[])) AS stored_qtd,
+         bool_or(QTD_VENDA IS NULL) AS stored_null
+  FROM b GROUP BY {RAW_KEY}, arquivo_origem
+),
+firsts AS (
+  SELECT {RAW_KEY}, arquivo_origem, min(data_carga) AS first_load FROM landed_sales
+  GROUP BY {RAW_KEY}, arquivo_origem
+)
+SELECT l.*, s.stored_qtd
+FROM landed_sales l
+JOIN firsts f ON l.ID_MARCA IS NOT DISTINCT FROM f.ID_MARCA AND l.MARCA IS NOT DISTINCT FROM f.MARCA
+  AND l.ID_LINHA IS NOT DISTINCT FROM f.ID_LINHA AND l.LINHA IS NOT DISTINCT FROM f.LINHA
+  AND l.DATA_VENDA IS NOT DISTINCT FROM f.DATA_VENDA AND l.arquivo_origem = f.arquivo_origem
+JOIN stored s ON l.ID_MARCA IS NOT DISTINCT FROM s.ID_MARCA AND l.MARCA IS NOT DISTINCT FROM s.MARCA
+  AND l.ID_LINHA IS NOT DISTINCT FROM s.ID_LINHA AND l.LINHA IS NOT DISTINCT FROM s.LINHA
+  AND l.DATA_VENDA IS NOT DISTINCT FROM s.DATA_VENDA AND l.arquivo_origem = s.arquivo_origem
+WHERE l.data_carga > f.first_load
+  AND CASE WHEN l.QTD_VENDA IS NULL THEN NOT s.stored_null
+           ELSE NOT list_contains(s.stored_qtd, l.QTD_VENDA) END
+"""
+
+NULL_KEY_SALES = f"""
+SELECT *, concat_ws(',',
+  CASE WHEN chave IS NULL THEN 'chave' END, CASE WHEN int_marca IS NULL THEN 'int_marca' END,
+  CASE WHEN str_marca IS NULL THEN 'str_marca' END, CASE WHEN int_linha IS NULL THEN 'int_linha' END,
+  CASE WHEN str_linha IS NULL THEN 'str_linha' END, CASE WHEN ano IS NULL THEN 'ano' END,
+  CASE WHEN mes IS NULL THEN 'mes' END, CASE WHEN dt_venda IS NULL THEN 'dt_venda' END) AS null_columns
+FROM ({SILVER_SALES})
+WHERE chave IS NULL OR int_marca IS NULL OR str_marca IS NULL OR int_linha IS NULL
+   OR str_linha IS NULL OR ano IS NULL OR mes IS NULL OR dt_venda IS NULL
+"""
+
+LOAD_LINEAGE = f"""
+WITH l AS (SELECT arquivo_origem, CAST(count(DISTINCT data_carga) AS BIGINT) AS loads,
+                  min(data_carga) AS first_load, max(data_carga) AS last_load,
+                  CAST(count(*) AS BIGINT) AS landed_rows
+           FROM landed_sales GROUP BY arquivo_origem),
+b AS (SELECT arquivo_origem, count(*) AS n FROM ({BRONZE_SALES}) GROUP BY arquivo_origem),
+s AS (SELECT arquivo_origem, count(*) AS n FROM ({KEPT_RAW_SALES}) GROUP BY arquivo_origem)
+SELECT l.*, CAST(coalesce(b.n, 0) AS BIGINT) AS bronze_rows, CAST(coalesce(s.n, 0) AS BIGINT) AS silver_rows
+FROM l LEFT JOIN b USING (arquivo_origem) LEFT JOIN s USING (arquivo_origem)
+"""
+
+QUARANTINE_SALES = f"""
+SELECT * FROM (
+  SELECT *, concat_ws(',',
+    CASE WHEN {_int('ID_MARCA')} IS NULL THEN 'id_marca' END,
+    CASE WHEN coalesce(trim(MARCA, ' '), '') = '' THEN 'marca' END,
+    CASE WHEN {_int('ID_LINHA')} IS NULL THEN 'id_linha' END,
+    CASE WHEN coalesce(trim(LINHA, ' '), '') = '' THEN 'linha' END,
+    CASE WHEN {_date('DATA_VENDA')} IS NULL THEN 'data_venda' END,
+    CASE WHEN {_int('QTD_VENDA')} IS NULL THEN 'qtd_venda' END) AS reasons
+  FROM landed_sales
+) WHERE reasons <> ''
+"""
+
+SEARCH_KEYS = """
+SELECT DISTINCT arquivo_origem, MARCA AS marca, LINHA AS linha, MARCA || ' ' || LINHA AS phrase
+FROM landed_sales WHERE MARCA IS NOT NULL AND LINHA IS NOT NULL
+"""
+
+GOLD_SALES_REPORT = f"""
+SELECT 'tabela1_ano_mes' AS table_name, CAST(count(*) AS BIGINT) AS row_count, CAST(sum(qtd) AS BIGINT) AS qtd_total FROM ({_summary('ano, mes')})
+UNION ALL SELECT 'tabela2_marca_linha', count(*), sum(qtd) FROM ({_summary('str_marca, str_linha')})
+UNION ALL SELECT 'tabela3_marca_ano_mes', count(*), sum(qtd) FROM ({_summary('str_marca, ano, mes')})
+UNION ALL SELECT 'tabela4_linha_ano_mes', count(*), sum(qtd) FROM ({LINE_MONTH})
+UNION ALL SELECT 'marca_linha', count(*), NULL FROM ({DIMENSION})
+UNION ALL SELECT 'vendas', count(*), sum(int_qtd_venda) FROM ({SALES_FACT})
+"""
+
+MANIFEST = """
+SELECT path, name, size_bytes, modified_at, replace(name, ' ', '_') || '.txt' AS arquivo_origem
+FROM source_files
+WHERE NOT is_dir AND name LIKE '%.xlsx' AND NOT starts_with(name, '~$')
+"""
+
+PENDING_FILES = f"""
+SELECT path, name, arquivo_origem, modified_at FROM ({MANIFEST}) m
+WHERE NOT EXISTS (SELECT 1 FROM landed_sales l WHERE l.arquivo_origem = m.arquivo_origem)
+"""
+
+FLAT_POSTS = """
+SELECT id, "user".name AS usuario, text AS mensagem, created_at AS data, lang, received_at FROM posts
+"""
+
+SILVER_POSTS = """
+SELECT trim(marca, ' ') || ' - ' || trim(linha, ' ') AS chave, id, usuario,
+       regexp_replace(mensagem, '[\\r\\n]', ' ', 'g') AS msg,
+       CAST(timezone('UTC', data) AS DATE) AS dt_tweet, max(data_carga) AS data_carga
+FROM search_hits GROUP BY id, usuario, mensagem, data, marca, linha
+"""
+
+SEARCH_COUNTS = """
+SELECT arquivo_origem, data_carga, marca, linha, CAST(count(*) AS BIGINT) AS hits,
+       CAST(count(DISTINCT id) AS BIGINT) AS posts, count(DISTINCT id) >= 50 AS capped
+FROM search_hits GROUP BY arquivo_origem, data_carga, marca, linha
+"""
+
+UNSEEN_POSTS = f"""
+SELECT * FROM ({SILVER_POSTS}) p WHERE NOT EXISTS (SELECT 1 FROM scorer_replies r WHERE r.id = p.id)
+"""
+
+QUARANTINE_POSTS = """
+SELECT * FROM (
+  SELECT id, created_at, received_at, concat_ws(',',
+    CASE WHEN text IS NULL OR regexp_replace(text, '[\\s\\p{Z}]+', '', 'g') = '' THEN 'text' END,
+    CASE WHEN lang IS NULL THEN 'lang' END,
+    CASE WHEN "user" IS NULL OR "user".name IS NULL THEN 'user' END,
+    CASE WHEN created_at > received_at THEN 'time' END) AS reasons
+  FROM posts
+) WHERE reasons <> ''
+"""
+
+FIRST_DELIVERIES = """
+SELECT * FROM (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY received_at ASC, text DESC NULLS LAST,
+                                "user".name DESC NULLS LAST) AS rn FROM posts
+) WHERE rn = 1
+"""
+
+LATE_POSTS = f"""
+SELECT id, created_at, received_at,
+       CAST(floor((epoch_us(received_at) - epoch_us(created_at)) / 60000000) AS BIGINT) AS delay_minutes
+FROM ({FIRST_DELIVERIES}) WHERE epoch_us(received_at) - epoch_us(created_at) > 7200000000
+"""
+
+REPLY_LABELS = """
+SELECT id, sentiment[1].sentiment AS label,
+       CAST(CASE WHEN sentiment IS NULL THEN NULL ELSE len(sentiment) END AS INTEGER) AS n_documents, error
+FROM scorer_replies
+"""
+
+FAILED_SCORES = """
+SELECT id, error, CASE WHEN error IS NOT NULL THEN 'error' ELSE 'empty' END AS reason, scored_at
+FROM scorer_replies WHERE error IS NOT NULL OR sentiment IS NULL OR len(sentiment) = 0
+"""
+
+LABEL_CONFLICTS = """
+SELECT id, list_sort(list_distinct(list(label))) AS labels,
+       list_sort(list_distinct(list(annotator))) AS annotators
+FROM sentiment_labels GROUP BY id HAVING count(DISTINCT label) > 1
+"""
+
+POST_KEY_MISMATCH = f"""
+SELECT chave, CAST(count(*) AS BIGINT) AS posts, CAST(count(DISTINCT id) AS BIGINT) AS ids
+FROM ({SILVER_POSTS}) p
+WHERE chave IS NOT NULL AND NOT EXISTS (SELECT 1 FROM ({DIMENSION}) d WHERE d.chave = p.chave)
+GROUP BY chave
+"""
+
+GOLD_FROM_REPLIES = f"""
+SELECT p.chave, p.id, p.usuario, p.msg, r.sentiment[1].sentiment AS sentiment, p.dt_tweet, p.data_carga
+FROM ({SILVER_POSTS}) p LEFT JOIN scorer_replies r ON r.id = p.id
+"""
+
+EXPORT_LINE_MONTH = f"SELECT str_linha, ano, mes, CAST(qtd AS INTEGER) AS qtd FROM ({LINE_MONTH})"
+
+EXPORT_SALES_FACT = f"""
+SELECT chave, int_marca, str_marca, int_linha, str_linha, ano, mes, dt_venda, int_qtd_venda,
+       strftime(timezone('UTC', data_carga), '%Y-%m-%d %H:%M:%S.%f') AS data_carga
+FROM ({SALES_FACT})
+"""
+
+ORACLE_SQL: dict[str, str] = {
+    "bronze_sales_load": BRONZE_SALES,
+    "silver_sales_refresh": SILVER_SALES,
+    "sales_by_month": _summary("ano, mes"),
+    "sales_by_brand_line": _summary("str_marca, str_linha"),
+    "sales_by_brand_month": _summary("str_marca, ano, mes"),
+    "sales_by_line_month": LINE_MONTH,
+    "rank_lines_by_month": RANKED_LINES,
+    "best_line_by_month": BEST_LINES,
+    "brand_line_dimension": DIMENSION,
+    "sales_fact": SALES_FACT,
+    "sales_dimension_conflicts": DIMENSION_CONFLICTS,
+    "dropped_duplicate_sales": DROPPED_DUPLICATES,
+    "ignored_corrections": IGNORED_CORRECTIONS,
+    "null_key_sales": NULL_KEY_SALES,
+    "load_lineage_by_file": LOAD_LINEAGE,
+    "quarantine_sales_rows": QUARANTINE_SALES,
+    "search_keys_by_file": SEARCH_KEYS,
+    "gold_sales_refresh": GOLD_SALES_REPORT,
+    "file_manifest": MANIFEST,
+    "pending_files": PENDING_FILES,
+    "flatten_posts": FLAT_POSTS,
+    "bronze_posts_load": "SELECT * FROM search_hits",
+    "bronze_posts_stream": "SELECT * FROM search_hits",
+    "bronze_sales_stream": BRONZE_SALES,
+    "silver_posts_refresh": SILVER_POSTS,
+    "posts_per_search_key": SEARCH_COUNTS,
+    "unseen_posts": UNSEEN_POSTS,
+    "quarantine_posts": QUARANTINE_POSTS,
+    "late_posts_report": LATE_POSTS,
+    "posts_stream_dedup": f"SELECT id, \"user\".name AS usuario, text AS mensagem, created_at AS data, lang, received_at FROM ({FIRST_DELIVERIES})",
+    "first_label_of_replies": REPLY_LABELS,
+    "failed_scores": FAILED_SCORES,
+    "label_conflicts": LABEL_CONFLICTS,
+    "post_key_mismatch": POST_KEY_MISMATCH,
+    "gold_posts_from_replies": GOLD_FROM_REPLIES,
+    "export_line_month_summary": EXPORT_LINE_MONTH,
+    "export_sales_fact_rows": EXPORT_SALES_FACT,
+    "read_current_snapshot": LINE_MONTH,
+}
