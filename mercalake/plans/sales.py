@@ -7,11 +7,13 @@ sales, run the stage, write its table and return the stored rows.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from mercalake import schemas
 from mercalake.functions import composite_key, lenient_date, lenient_int, strip_spaces
-from mercalake.operators import first_batch_rows, insert_missing, keep_max, rank_within
+from mercalake.operators import first_batch_rows, insert_missing, rank_within
+from mercalake.operators.packed import (MAX_RANK, decode_first, decode_last, rank_then_int_first,
+                                        rank_then_int_last, size_checked_broadcast)
 from mercalake.plans.inputs import input_table
 from mercalake.session import fresh_workspace
 from mercalake.sources.tables import Lakehouse
@@ -21,6 +23,8 @@ BRONZE_KEY = RAW_KEY + ["arquivo_origem"]
 LANDED_COLUMNS = schemas.LANDED_SALES.fieldNames()
 SILVER_COLUMNS = schemas.SILVER_SALES.fieldNames()
 DIMENSION_COLUMNS = ["chave", "int_marca", "str_marca", "int_linha", "str_linha"]
+# Load batches (file, load time) broadcast to every task at most; beyond, they join by shuffle.
+MAX_BROADCAST_BATCHES = 2_000_000
 
 # Gold summaries: table name and grouping columns; each sums int_qtd_venda into qtd.
 SUMMARIES = {
@@ -65,18 +69,44 @@ def merge_bronze_sales(lake: Lakehouse, batches: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- silver
 
 
-def latest_raw_sales(bronze: DataFrame) -> DataFrame:
+def load_batches(rows: DataFrame) -> DataFrame:
+    """Distinct load batches (file, load time) with `_load`, their 1-based rank by load time,
+    then file name. The table grows with the number of loads, not with rows; it is
+    broadcast only within a checked bound."""
+    batches = rows.select("arquivo_origem", "data_carga").distinct()
+    # One row per load batch: ranking them in one partition is cheap.
+    ranked = batches.withColumn("_load", F.row_number().over(
+        Window.orderBy("data_carga", "arquivo_origem")).cast("long"))
+    table, count = size_checked_broadcast(ranked, MAX_BROADCAST_BATCHES)
+    if count >= MAX_RANK:
+        raise ValueError(f"{count} load batches exceed the packed rank range")
+    return table
+
+
+def latest_raw_sales(rows: DataFrame) -> DataFrame:
     """One row per raw sale (raw key, exact text, null equal to null) from its latest load.
 
-    Ties go to the greatest file name, then the greatest typed quantity (nulls last).
-    Two sales of one brand, line and day are duplicates: one is kept, not summed.
-    Returns the raw key, `arquivo_origem`, `data_carga` and `int_qtd_venda` of the kept row.
+    Works on landed rows or on bronze: per raw key and file only the file's first load
+    counts (the bronze rule), and among those the latest load wins, then the greatest file
+    name, then the greatest typed quantity (nulls last). Two sales of one brand, line and
+    day are duplicates: one is kept, not summed. Returns the raw key, `arquivo_origem`,
+    `data_carga` and `int_qtd_venda` of the kept row.
+
+    Both levels are hash aggregates over a packed (load rank, quantity) code, combined
+    map-side, so a raw key holding a large share of the rows is reduced before the shuffle.
     """
-    typed = bronze.select(*RAW_KEY, "arquivo_origem", "data_carga",
-                          lenient_int(F.col("QTD_VENDA")).alias("int_qtd_venda"))
-    return keep_max(typed, RAW_KEY,
-                    [F.col("data_carga"), F.col("arquivo_origem"), F.col("int_qtd_venda")],
-                    keep=["arquivo_origem", "data_carga", "int_qtd_venda"])
+    batches = load_batches(rows)
+    ranked = rows.join(batches, ["arquivo_origem", "data_carga"])
+    quantity = lenient_int(F.col("QTD_VENDA"))
+    per_file = (ranked.groupBy(*RAW_KEY, "arquivo_origem")
+                .agg(F.min(rank_then_int_first(F.col("_load"), quantity)).alias("_code")))
+    load, best = decode_first(F.col("_code"))
+    per_key = (per_file.groupBy(*RAW_KEY)
+               .agg(F.max(rank_then_int_last(load, best)).alias("_code")))
+    kept_load, kept_quantity = decode_last(F.col("_code"))
+    return (per_key.select(*RAW_KEY, kept_load.alias("_load"), kept_quantity.alias("int_qtd_venda"))
+            .join(batches, "_load")
+            .select(*RAW_KEY, "arquivo_origem", "data_carga", "int_qtd_venda"))
 
 
 def type_sales(raw: DataFrame) -> DataFrame:
@@ -104,7 +134,8 @@ def silver_sales(bronze: DataFrame) -> DataFrame:
 
 
 def silver_sales_from_landed(landed: DataFrame) -> DataFrame:
-    return silver_sales(bronze_sales_rows(landed))
+    """Silver straight from landed batches: the bronze rule is applied inside the dedup."""
+    return silver_sales(landed)
 
 
 # ---------------------------------------------------------------- gold
