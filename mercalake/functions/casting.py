@@ -5,17 +5,17 @@ All of these are built-in Spark expressions, so they stay inside whole-stage cod
 
 from pyspark.sql import Column, functions as F
 
-# Leading or trailing white space (space, tab, line breaks, form feed).
-_OUTER_WHITE = r"^\s+|\s+$"
-# Optional minus, digits, then optionally a point and digits; group 1 is the whole part.
-_DECIMAL_TEXT = r"^(-?[0-9]+)(?:\.[0-9]+)?$"
+# White space trimmed from both ends: space, tab, line feed, vertical tab, form feed, carriage return.
+_WHITE = " \t\n\u000b\f\r"
+# Optional minus, digits, then optionally a point and digits.
+_DECIMAL_TEXT = r"^-?[0-9]+(\.[0-9]+)?$"
 # Year-month-day (4-digit year, 1-2 digit month and day), optionally followed by a space or T and anything.
 _DATE_PREFIX = r"(?s)^([0-9]{4}-[0-9]{1,2}-[0-9]{1,2})(?:[ T].*)?$"
 
 
 def strip_white(col: Column) -> Column:
-    """Remove leading and trailing white space of any kind."""
-    return F.regexp_replace(col, _OUTER_WHITE, "")
+    """Remove leading and trailing white space (spaces, tabs, line breaks, form feeds)."""
+    return F.btrim(col, F.lit(_WHITE))
 
 
 def lenient_int(col: Column) -> Column:
@@ -23,8 +23,8 @@ def lenient_int(col: Column) -> Column:
 
     Anything else (`'N/A'`, `'1e3'`, `'12,5'`, empty) or a value outside 32 bits is null.
     """
-    whole = F.regexp_extract(strip_white(col), _DECIMAL_TEXT, 1)
-    return F.when(whole != "", whole.try_cast("int"))
+    text = strip_white(col)
+    return F.when(text.rlike(_DECIMAL_TEXT), F.substring_index(text, ".", 1).try_cast("int"))
 
 
 def lenient_date(col: Column) -> Column:
