@@ -45,9 +45,10 @@ def decode_last(code: Column) -> tuple[Column, Column]:
 
 
 def size_checked_broadcast(df: DataFrame, max_rows: int) -> tuple[DataFrame, int]:
-    """Materialise a table once (reliable checkpoint) and mark it for broadcast only when
-    its row count is within `max_rows`; beyond that it joins by shuffle. Returns the table
-    and its row count."""
-    stored = df.checkpoint()
+    """Materialise a small derived table once and mark it for broadcast only when its row
+    count is within `max_rows`; beyond that it joins by shuffle. Returns the table and its
+    row count. The table is cached, not checkpointed: its lineage is one short scan, so a
+    lost executor simply recomputes it."""
+    stored = df.cache()
     rows = stored.count()
     return (F.broadcast(stored) if rows <= max_rows else stored), rows

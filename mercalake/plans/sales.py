@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 from mercalake import schemas
 from mercalake.functions import composite_key, lenient_date, lenient_int, strip_spaces
 from mercalake.operators import first_batch_rows, insert_missing, rank_within
+from mercalake.operators.latest import spread_thin_input
 from mercalake.operators.packed import (MAX_RANK, decode_first, decode_last, rank_then_int_first,
                                         rank_then_int_last, size_checked_broadcast)
 from mercalake.plans.inputs import input_table
@@ -96,7 +97,7 @@ def latest_raw_sales(rows: DataFrame) -> DataFrame:
     map-side, so a raw key holding a large share of the rows is reduced before the shuffle.
     """
     batches = load_batches(rows)
-    ranked = rows.join(batches, ["arquivo_origem", "data_carga"])
+    ranked = spread_thin_input(rows, RAW_KEY).join(batches, ["arquivo_origem", "data_carga"])
     quantity = lenient_int(F.col("QTD_VENDA"))
     per_file = (ranked.groupBy(*RAW_KEY, "arquivo_origem")
                 .agg(F.min(rank_then_int_first(F.col("_load"), quantity)).alias("_code")))
