@@ -67,13 +67,14 @@ def predictions(model: PipelineModel, df: DataFrame) -> DataFrame:
 
 
 def train_and_hold_out(labels: DataFrame, posts: DataFrame, model_path: str) -> DataFrame:
-    """Train on ids with id mod 5 != 0, save the model, and predict the held-out ids."""
+    """Train on ids with id mod 5 != 0, save the model to a new `model_path`, and predict
+    the held-out ids."""
     examples = with_features(labelled_examples(labels, posts), "text", F.col("lang"))
     examples = examples.where(F.col("label").isin(LABELS)).withColumn("label_index", label_index(F.col("label")))
     held_out = F.pmod(F.col("id"), F.lit(HOLD_OUT_MODULUS)) == 0
     training = examples.where(~held_out).checkpoint()
     model = sentiment_pipeline().fit(training)
-    model.write().overwrite().save(model_path)
+    model.write().save(model_path)
     scored = predictions(PipelineModel.load(model_path), examples.where(held_out))
     return scored.select("id", "label", "predicted")
 

@@ -1,9 +1,10 @@
 """Exactly-once results from at-least-once `foreachBatch` sinks.
 
 Spark may run a micro-batch again after a failure. A `BatchTable` keeps each
-micro-batch's output in its own `_batch=<id>` partition and overwrites only that
-partition, so a replay replaces its earlier attempt instead of adding to it. Work that
-depends on earlier batches reads only partitions with a smaller id.
+micro-batch's output in its own `_batch=<id>` partition, written once: a replay of a
+micro-batch whose partition is already committed writes nothing, since it would compute
+the same rows from the same input files and the same earlier partitions. Work that
+depends on earlier batches reads only partitions with a smaller id. Nothing is deleted.
 """
 
 from __future__ import annotations
@@ -27,11 +28,21 @@ class BatchTable:
     path: str
     schema: T.StructType
 
+    def partition(self, batch_id: int) -> str:
+        return f"{self.path}/{BATCH_COLUMN}={int(batch_id)}"
+
+    def committed(self, batch_id: int) -> bool:
+        return path_exists(self.spark, f"{self.partition(batch_id)}/_SUCCESS")
+
     def write(self, df: DataFrame, batch_id: int) -> None:
-        """Replace the rows of micro-batch `batch_id` (dynamic partition overwrite)."""
-        (df.select(*self.schema.fieldNames()).withColumn(BATCH_COLUMN, F.lit(int(batch_id)).cast("long"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(BATCH_COLUMN).parquet(self.path))
+        """Store the rows of micro-batch `batch_id` once; a replay of a committed batch is a no-op.
+
+        A partition left without its commit marker by a crash mid-write makes the write fail
+        rather than guess; it must be inspected before the stream resumes.
+        """
+        if self.committed(batch_id):
+            return
+        df.select(*self.schema.fieldNames()).write.mode("errorifexists").parquet(self.partition(batch_id))
 
     def read(self, before: int | None = None, with_batch: bool = False) -> DataFrame:
         """All rows, or rows of micro-batches before `before`; empty when nothing was written."""

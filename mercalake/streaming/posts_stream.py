@@ -40,6 +40,8 @@ SESSION_GAP = "INTERVAL 30 MINUTES"
 
 def land_first_deliveries(raw: BatchTable, batch: DataFrame, batch_id: int) -> DataFrame:
     """Land the first delivery of each post id not landed before; returns the new posts."""
+    if raw.committed(batch_id):
+        return raw.read(with_batch=True).where(F.col(BATCH_COLUMN) == batch_id).drop(BATCH_COLUMN)
     first = first_deliveries(batch)
     landed_before = raw.read(before=batch_id).select("id")
     new = (first.join(landed_before, "id", "left_anti")
