@@ -45,3 +45,9 @@ def timestamp_text(col: Column) -> Column:
 def narrow_int(col: Column) -> Column:
     """64-bit total to a 32-bit integer; under ANSI mode an out-of-range value fails the job."""
     return col.cast("int")
+
+
+def load_time(instant, zone: str | None = None) -> Column:
+    """One load time for a whole run, as a literal; with `zone`, the wall-clock time there."""
+    stamp = F.lit(instant).cast("timestamp")
+    return F.from_utc_timestamp(stamp, zone) if zone else stamp

@@ -304,3 +304,8 @@ def seeded_sample(silver: DataFrame, k: int = 20, seed: int = 7) -> DataFrame:
 def sample_posts_by_key(spark: SparkSession, tables_dir: str, k: int = 20, seed: int = 7) -> DataFrame:
     """A seeded random sample of up to `k` silver posts per brand-line key."""
     return seeded_sample(silver_posts_from_hits(_hits(spark, tables_dir)), k, seed)
+
+
+def read_post_records(spark: SparkSession, path: str, fmt: str = "json") -> DataFrame:
+    """Raw post records landed as files (JSON lines by default), read with the declared schema."""
+    return spark.read.schema(schemas.POSTS).format(fmt).load(path)

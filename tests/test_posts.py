@@ -124,3 +124,14 @@ def test_gold_posts_second_run_scores_nothing(spark, small_dir):
     added = S.merge_gold_posts(lake, silver, S.lexicon_labeller([]))
     assert added.count() == 0
     assert lake.read("gold", "tweets").count() == first
+
+
+def test_large_lexicon_path_gives_the_same_labels(spark, tables):
+    lexicon = input_table(spark, tables, "sentiment_lexicon")
+    inline = S.lexicon_entries(lexicon)
+    joined = S.lexicon_entries(lexicon, max_entries=1)
+    assert isinstance(inline, list) and not isinstance(joined, list)
+    latest = P.latest_copies(input_table(spark, tables, "posts")).select("id", "lang", "text")
+    a = S.score_text(latest, "text", F.col("lang"), inline).select("id", "label", "positives", "negatives")
+    b = S.score_text(latest, "text", F.col("lang"), joined).select("id", "label", "positives", "negatives")
+    assert a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
