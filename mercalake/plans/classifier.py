@@ -43,7 +43,7 @@ def sentiment_pipeline(num_features: int = 1 << 15) -> Pipeline:
     assembled = VectorAssembler(inputCols=["tf_words", "tf_pairs"], outputCol="tf")
     idf = IDF(inputCol="tf", outputCol="features", minDocFreq=1)
     model = LogisticRegression(featuresCol="features", labelCol="label_index", family="multinomial",
-                               maxIter=60, regParam=0.02, elasticNetParam=0.0)
+                               maxIter=25, regParam=0.02, elasticNetParam=0.0, tol=1e-4)
     return Pipeline(stages=[pairs, unigram_tf, pair_tf, assembled, idf, model])
 
 

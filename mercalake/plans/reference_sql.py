@@ -256,7 +256,15 @@ SELECT chave, int_marca, str_marca, int_linha, str_linha, ano, mes, dt_venda, in
 FROM ({SALES_FACT})
 """
 
+SEARCH_GAPS = """
+SELECT DISTINCT arquivo_origem, data_carga, MARCA AS marca, LINHA AS linha FROM landed_sales l
+WHERE MARCA IS NOT NULL AND LINHA IS NOT NULL AND NOT EXISTS (
+  SELECT 1 FROM search_hits h WHERE h.arquivo_origem = l.arquivo_origem AND h.data_carga = l.data_carga
+    AND h.marca = l.MARCA AND h.linha = l.LINHA)
+"""
+
 ORACLE_SQL: dict[str, str] = {
+    "search_gaps": SEARCH_GAPS,
     "bronze_sales_load": BRONZE_SALES,
     "silver_sales_refresh": SILVER_SALES,
     "sales_by_month": _summary("ano, mes"),

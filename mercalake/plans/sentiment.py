@@ -265,3 +265,28 @@ def label_disagreements(labels: DataFrame) -> DataFrame:
 def label_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Posts whose hand labels disagree between annotators."""
     return label_disagreements(input_table(spark, tables_dir, "sentiment_labels"))
+
+
+def sales_beside_mentions(line_month: DataFrame, gold: DataFrame, dimension: DataFrame) -> DataFrame:
+    """Per line and month: quantity sold beside the scored posts about the line that month."""
+    lines = dimension.where(F.col("chave").isNotNull()).select("chave", "str_linha").distinct()
+    posts = (gold.join(lines, "chave")
+             .groupBy("str_linha", F.year("dt_tweet").cast("int").alias("ano"),
+                      F.month("dt_tweet").cast("int").alias("mes"))
+             .agg(F.count(F.lit(1)).cast("bigint").alias("posts"),
+                  F.count(F.when(F.col("sentiment") == "positive", 1)).cast("bigint").alias("positive"),
+                  F.count(F.when(F.col("sentiment") == "negative", 1)).cast("bigint").alias("negative")))
+    sales = line_month.where(F.col("str_linha").isNotNull() & F.col("ano").isNotNull()
+                             & F.col("mes").isNotNull())
+    zero = F.lit(0).cast("bigint")
+    return (sales.join(posts, ["str_linha", "ano", "mes"], "full")
+            .select("str_linha", "ano", "mes", "qtd",
+                    *[F.coalesce(c, zero).alias(c) for c in ("posts", "positive", "negative")]))
+
+
+def line_sales_and_mentions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each product line's monthly quantity sold beside the posts about it that month."""
+    silver = silver_sales_from_landed(input_table(spark, tables_dir, "landed_sales"))
+    line_month = sum_quantity(silver, SUMMARIES["tabela4_linha_ano_mes"])
+    return sales_beside_mentions(line_month, gold_posts_rows(spark, tables_dir),
+                                 brand_line_dimension_rows(silver))

@@ -44,6 +44,7 @@ QUERIES = {
     "export_line_month_summary": export.export_line_month_summary,
     "export_sales_fact_rows": export.export_sales_fact_rows,
     "read_current_snapshot": export.read_current_snapshot,
+    "search_gaps": sales_reports.search_gaps,
 }
 
 

@@ -120,3 +120,21 @@ def test_scans_read_only_needed_columns(spark, small_dir):
     assert scans and all("QTD_VENDA" in s or "ReadSchema" in s for s in scans)
     scan_text = " ".join(scans)
     assert "received_at" not in scan_text
+
+
+def test_line_sales_beside_mentions_keeps_both_sides(spark, small_dir):
+    from mercalake.plans import sentiment as S
+
+    result = S.line_sales_and_mentions(spark, small_dir)
+    silver = sales.silver_sales_from_landed(input_table(spark, small_dir, "landed_sales"))
+    line_month = sales.sum_quantity(silver, ["str_linha", "ano", "mes"]).where(
+        F.col("str_linha").isNotNull() & F.col("ano").isNotNull() & F.col("mes").isNotNull())
+    sold = result.where(F.col("qtd").isNotNull() | F.col("str_linha").isNotNull())
+    assert result.select("str_linha", "ano", "mes").distinct().count() == result.count()
+    assert line_month.join(result, ["str_linha", "ano", "mes"], "left_anti").isEmpty()
+    gold = S.gold_posts_rows(spark, small_dir)
+    dimension = sales.brand_line_dimension_rows(silver)
+    mentioned = (gold.join(dimension.where(F.col("chave").isNotNull()).select("chave", "str_linha").distinct(), "chave")
+                 .count())
+    assert result.agg(F.sum("posts")).first()[0] == mentioned
+    assert sold.count() == result.count()
