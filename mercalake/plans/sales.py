@@ -308,3 +308,10 @@ def gold_sales_refresh(spark: SparkSession, tables_dir: str, lake: Lakehouse | N
     if report is None:
         return spark.createDataFrame([], "table_name string, row_count bigint, qtd_total bigint")
     return report
+
+
+def dimension_names(landed: DataFrame, column: str) -> DataFrame:
+    """Distinct non-null brand (`str_marca`) or line (`str_linha`) names of the sales dimension,
+    checkpointed: mention streams join every micro-batch against this small table."""
+    dimension = brand_line_dimension_rows(silver_sales_from_landed(landed))
+    return dimension.where(F.col(column).isNotNull()).select(column).distinct().checkpoint()

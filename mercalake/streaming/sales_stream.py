@@ -39,3 +39,21 @@ def ingest_search_results(spark: SparkSession, source_dir: str, lake: Lakehouse,
     """Merge every search-result file not yet processed into bronze `tweets`, then stop."""
     stream = landed_stream(spark, source_dir, schemas.SEARCH_HITS, fmt)
     run_available(stream, lambda batch, _id: merge_bronze_posts(lake, batch), checkpoint)
+
+
+def ingest_sales_incremental(spark: SparkSession, source_dir: str, lake: Lakehouse, checkpoint: str,
+                             fmt: str = "parquet") -> None:
+    """Merge each landed-sales micro-batch into bronze, then upsert its loads into silver.
+
+    The silver upsert reads back the stored bronze rows of the micro-batch's load batches
+    rather than only the rows just inserted, so a micro-batch replayed after a failure
+    between the two writes still reaches silver; applying the same upsert twice changes
+    nothing.
+    """
+    from mercalake.plans.refresh import bronze_rows_of, upsert_silver_sales
+
+    def handle(batch: DataFrame, _id: int) -> None:
+        merge_bronze_sales(lake, batch)
+        upsert_silver_sales(lake, bronze_rows_of(lake, batch))
+
+    run_available(landed_stream(spark, source_dir, schemas.LANDED_SALES, fmt), handle, checkpoint)

@@ -156,3 +156,16 @@ def test_sliding_windows_count_each_post_four_times(spark, small_dir):
     expected = {(b, s, n, len(authors[(b, s)])) for (b, s), n in mentions.items()}
     got = {(r["str_marca"], r["window_start"], r["posts"], r["authors"]) for r in result.collect()}
     assert got == expected
+
+
+def test_incremental_silver_stream_equals_one_upsert(spark, small_dir):
+    from mercalake.plans.refresh import silver_sales_incremental
+
+    work = _workspace()
+    lake = Lakehouse(spark, f"{work}/lake")
+    landed = input_table(spark, small_dir, "landed_sales")
+    for _ in _chunks(landed, "data_carga", f"{work}/landing"):
+        sales_stream.ingest_sales_incremental(spark, f"{work}/landing", lake, f"{work}/checkpoint")
+    streamed = lake.read("silver", "vendas")
+    at_once = silver_sales_incremental(spark, small_dir)
+    assert streamed.exceptAll(at_once).isEmpty() and at_once.exceptAll(streamed).isEmpty()
