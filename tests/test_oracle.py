@@ -1,11 +1,11 @@
-"""Each query with reference SQL returns exactly the rows the SQL states, at two scales."""
+"""Each job with DuckDB SQL stating its result returns exactly those rows, on two data sets."""
 
 from __future__ import annotations
 
 import pytest
 
 from mercalake.plans import export, files, posts, sales, sales_reports, sentiment
-from mercalake.plans.reference_sql import ORACLE_SQL
+from mercalake.plans.expected_sql import ORACLE_SQL
 from tests.compare import assert_same_rows
 
 QUERIES = {
@@ -49,10 +49,10 @@ QUERIES = {
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES))
-def test_matches_reference_sql_small(spark, small_dir, name):
+def test_matches_expected_sql_small(spark, small_dir, name):
     assert_same_rows(QUERIES[name](spark, small_dir), small_dir, ORACLE_SQL[name])
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES))
-def test_matches_reference_sql_odd_rows(spark, odd_dir, name):
+def test_matches_expected_sql_odd_rows(spark, odd_dir, name):
     assert_same_rows(QUERIES[name](spark, odd_dir), odd_dir, ORACLE_SQL[name])
