@@ -256,6 +256,78 @@ SELECT chave, int_marca, str_marca, int_linha, str_linha, ano, mes, dt_venda, in
 FROM ({SALES_FACT})
 """
 
+_WHITE = "' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)"
+
+LEXICON = f"""
+SELECT trim(lang, {_WHITE}) AS lang, lower(nfc_normalize(trim(term, {_WHITE}))) AS term,
+       bit_or(CASE lower(trim(polarity, {_WHITE})) WHEN 'positive' THEN 1 WHEN 'negative' THEN 2
+                   WHEN 'negator' THEN 4 END) AS flags
+FROM sentiment_lexicon
+WHERE lower(trim(polarity, {_WHITE})) IN ('positive', 'negative', 'negator')
+  AND trim(term, {_WHITE}) <> ''
+GROUP BY 1, 2
+"""
+
+
+def _lexicon_scores(rows: str, key: str, text: str, lang: str) -> str:
+    """Positives, negatives and label of `text` in language `lang` for each `key` of `rows`."""
+    return f"""
+WITH lex AS ({LEXICON}),
+src AS (SELECT {key} AS k, {text} AS text, {lang} AS lang FROM ({rows})),
+toks AS (SELECT k, lang, regexp_extract_all(lower(nfc_normalize(text)), '[\\p{{L}}\\p{{N}}]+') AS t
+         FROM src WHERE text IS NOT NULL),
+exploded AS (SELECT k, lang, generate_subscripts(t, 1) AS pos, unnest(t) AS tok FROM toks),
+flagged AS (SELECT e.k, e.pos, coalesce(l.flags, 0) AS f FROM exploded e
+            LEFT JOIN lex l ON l.lang = e.lang AND l.term = e.tok),
+paired AS (SELECT k, f, coalesce(lag(f) OVER (PARTITION BY k ORDER BY pos), 0) AS p FROM flagged),
+counts AS (
+  SELECT k,
+    sum(CASE WHEN (f & 1) <> 0 AND (p & 4) = 0 THEN 1 ELSE 0 END
+        + CASE WHEN (f & 2) <> 0 AND (p & 4) <> 0 THEN 1 ELSE 0 END) AS positives,
+    sum(CASE WHEN (f & 2) <> 0 AND (p & 4) = 0 THEN 1 ELSE 0 END
+        + CASE WHEN (f & 1) <> 0 AND (p & 4) <> 0 THEN 1 ELSE 0 END) AS negatives
+  FROM paired GROUP BY k)
+SELECT src.k,
+  CAST(CASE WHEN src.text IS NULL THEN NULL ELSE coalesce(c.positives, 0) END AS INTEGER) AS positives,
+  CAST(CASE WHEN src.text IS NULL THEN NULL ELSE coalesce(c.negatives, 0) END AS INTEGER) AS negatives,
+  CASE WHEN src.text IS NULL THEN NULL
+       WHEN coalesce(c.positives, 0) > 0 AND coalesce(c.negatives, 0) > 0 THEN 'mixed'
+       WHEN coalesce(c.positives, 0) > 0 THEN 'positive'
+       WHEN coalesce(c.negatives, 0) > 0 THEN 'negative' ELSE 'neutral' END AS label
+FROM src LEFT JOIN counts c ON c.k = src.k
+"""
+
+
+LATEST_POSTS = """
+SELECT * FROM (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY received_at DESC, text DESC NULLS LAST,
+         "user".name DESC NULLS LAST, created_at DESC, lang DESC NULLS LAST,
+         "user".screen_name DESC NULLS LAST) AS rn
+  FROM posts
+) WHERE rn = 1
+"""
+
+SCORED_POSTS = f"""
+SELECT p.id, p.lang, s.label, s.positives, s.negatives
+FROM ({LATEST_POSTS}) p JOIN ({_lexicon_scores(LATEST_POSTS, 'id', 'text', 'lang')}) s ON s.k = p.id
+"""
+
+_POST_MESSAGES = f"SELECT DISTINCT msg FROM ({SILVER_POSTS}) WHERE msg IS NOT NULL"
+
+GOLD_POSTS_LEXICON = f"""
+SELECT p.chave, p.id, p.usuario, p.msg, s.label AS sentiment, p.dt_tweet, p.data_carga
+FROM ({SILVER_POSTS}) p LEFT JOIN ({_lexicon_scores(_POST_MESSAGES, 'msg', 'msg', "'pt'")}) s ON s.k = p.msg
+"""
+
+LEXICON_AGREEMENT = f"""
+SELECT r.label AS service_label, CAST(count(*) AS BIGINT) AS posts,
+       CAST(count(*) FILTER (WHERE s.label = r.label) AS BIGINT) AS agree,
+       count(*) FILTER (WHERE s.label = r.label) / count(*) AS share
+FROM ({SCORED_POSTS}) s JOIN ({REPLY_LABELS}) r ON r.id = s.id
+WHERE s.label IS NOT NULL AND r.label IS NOT NULL
+GROUP BY r.label
+"""
+
 SEARCH_GAPS = """
 SELECT DISTINCT arquivo_origem, data_carga, MARCA AS marca, LINHA AS linha FROM landed_sales l
 WHERE MARCA IS NOT NULL AND LINHA IS NOT NULL AND NOT EXISTS (
@@ -263,7 +335,96 @@ WHERE MARCA IS NOT NULL AND LINHA IS NOT NULL AND NOT EXISTS (
     AND h.marca = l.MARCA AND h.linha = l.LINHA)
 """
 
+_WORDS = "'[\\p{L}\\p{N}]+'"
+
+
+def _words(text: str) -> str:
+    return f"regexp_extract_all(lower(nfc_normalize({text})), {_WORDS})"
+
+
+SEARCHABLE_POSTS = f"""
+SELECT id, "user".name AS usuario, text AS mensagem, created_at AS data, {_words('text')} AS t
+FROM ({LATEST_POSTS}) WHERE lang = 'pt' AND text IS NOT NULL
+"""
+
+
+def _newest_matches(keys: str, key_cols: str, phrase: str, k: int = 50) -> str:
+    """The k newest searchable posts holding every token of `phrase`, per key of `keys`."""
+    return f"""
+SELECT * FROM (
+  SELECT {key_cols}, p.id, p.usuario, p.mensagem, p.data,
+         row_number() OVER (PARTITION BY {key_cols} ORDER BY p.data DESC, p.id DESC) AS rn
+  FROM (SELECT *, list_distinct({_words(phrase)}) AS need FROM ({keys})) q
+  JOIN ({SEARCHABLE_POSTS}) p ON list_has_all(p.t, q.need)
+) WHERE rn <= {k}
+"""
+
+
+SEARCH_POSTS = f"""
+SELECT marca, linha, id, usuario, mensagem, data FROM ({_newest_matches(
+    "SELECT DISTINCT MARCA AS marca, LINHA AS linha FROM landed_sales WHERE MARCA IS NOT NULL AND LINHA IS NOT NULL",
+    "marca, linha", "marca || ' ' || linha")})
+"""
+
+TOP_LINE_POSTS = f"""
+SELECT id, usuario, regexp_replace(mensagem, '[\\r\\n]', ' ', 'g') AS msg,
+       CAST(timezone('UTC', data) AS DATE) AS dt_tweet, str_linha
+FROM ({_newest_matches(
+    f"SELECT str_linha FROM ({BEST_LINES}) WHERE ano = 2019 AND mes = 12",
+    "str_linha", "'Lumiara' || ' ' || str_linha")})
+"""
+
+BEST_LINE_SENTIMENT = f"""
+WITH t AS (SELECT row_number() OVER () AS n, * FROM ({TOP_LINE_POSTS})),
+s AS ({_lexicon_scores("SELECT DISTINCT msg FROM (" + TOP_LINE_POSTS + ") WHERE msg IS NOT NULL", 'msg', 'msg', "'pt'")})
+SELECT t.str_linha, s.label, CAST(count(*) AS BIGINT) AS posts,
+       count(*) / (SELECT count(*) FROM t) AS share
+FROM t LEFT JOIN s ON s.k = t.msg
+GROUP BY t.str_linha, s.label
+"""
+
+BRAND_SENTIMENT = f"""
+WITH sales AS (SELECT str_marca, CAST(sum(qtd) AS BIGINT) AS qtd
+               FROM ({_summary('str_marca, str_linha')}) WHERE str_marca IS NOT NULL GROUP BY str_marca),
+brands AS (SELECT DISTINCT chave, str_marca FROM ({DIMENSION}) WHERE chave IS NOT NULL AND str_marca IS NOT NULL),
+mentions AS (
+  SELECT b.str_marca, count(*) AS posts,
+         count(*) FILTER (WHERE g.sentiment = 'positive') AS positive,
+         count(*) FILTER (WHERE g.sentiment = 'negative') AS negative,
+         count(*) FILTER (WHERE g.sentiment = 'mixed') AS mixed,
+         count(*) FILTER (WHERE g.sentiment = 'neutral') AS neutral
+  FROM ({GOLD_POSTS_LEXICON}) g JOIN brands b ON b.chave = g.chave GROUP BY b.str_marca)
+SELECT coalesce(s.str_marca, m.str_marca) AS str_marca, s.qtd,
+       CAST(coalesce(m.posts, 0) AS BIGINT) AS posts, CAST(coalesce(m.positive, 0) AS BIGINT) AS positive,
+       CAST(coalesce(m.negative, 0) AS BIGINT) AS negative, CAST(coalesce(m.mixed, 0) AS BIGINT) AS mixed,
+       CAST(coalesce(m.neutral, 0) AS BIGINT) AS neutral
+FROM sales s FULL JOIN mentions m ON m.str_marca = s.str_marca
+"""
+
+LINE_SENTIMENT = f"""
+SELECT d.str_linha, CAST(year(g.dt_tweet) AS INTEGER) AS ano, CAST(month(g.dt_tweet) AS INTEGER) AS mes,
+       g.sentiment, CAST(count(*) AS BIGINT) AS posts, CAST(count(DISTINCT g.id) AS BIGINT) AS distinct_posts
+FROM ({GOLD_POSTS_LEXICON}) g
+JOIN (SELECT DISTINCT chave, str_linha FROM ({DIMENSION}) WHERE chave IS NOT NULL) d ON d.chave = g.chave
+GROUP BY 1, 2, 3, 4
+"""
+
+EXPORT_GOLD_POSTS = f"""
+SELECT chave, id, usuario, msg, sentiment, dt_tweet,
+       strftime(timezone('UTC', data_carga), '%Y-%m-%d %H:%M:%S.%f') AS data_carga
+FROM ({GOLD_POSTS_LEXICON})
+"""
+
 ORACLE_SQL: dict[str, str] = {
+    "search_posts_by_key": SEARCH_POSTS,
+    "top_line_posts": TOP_LINE_POSTS,
+    "best_line_sentiment": BEST_LINE_SENTIMENT,
+    "brand_sentiment_vs_sales": BRAND_SENTIMENT,
+    "score_posts_lexicon": SCORED_POSTS,
+    "gold_posts_lexicon": GOLD_POSTS_LEXICON,
+    "lexicon_vs_service_agreement": LEXICON_AGREEMENT,
+    "line_sentiment_by_month": LINE_SENTIMENT,
+    "export_gold_posts": EXPORT_GOLD_POSTS,
     "search_gaps": SEARCH_GAPS,
     "bronze_sales_load": BRONZE_SALES,
     "silver_sales_refresh": SILVER_SALES,

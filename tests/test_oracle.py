@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from mercalake.plans import export, files, posts, sales, sales_reports, sentiment
+from mercalake.plans import export, files, posts, sales, sales_reports, sentiment, top_line
 from mercalake.plans.expected_sql import ORACLE_SQL
 from tests.compare import assert_same_rows
 
@@ -45,6 +45,15 @@ QUERIES = {
     "export_sales_fact_rows": export.export_sales_fact_rows,
     "read_current_snapshot": export.read_current_snapshot,
     "search_gaps": sales_reports.search_gaps,
+    "score_posts_lexicon": sentiment.score_posts_lexicon,
+    "gold_posts_lexicon": sentiment.gold_posts_lexicon,
+    "lexicon_vs_service_agreement": sentiment.lexicon_vs_service_agreement,
+    "line_sentiment_by_month": sentiment.line_sentiment_by_month,
+    "export_gold_posts": export.export_gold_posts,
+    "search_posts_by_key": posts.search_posts_by_key,
+    "top_line_posts": top_line.top_line_posts,
+    "best_line_sentiment": top_line.best_line_sentiment,
+    "brand_sentiment_vs_sales": sentiment.brand_sentiment_vs_sales,
 }
 
 
