@@ -209,7 +209,8 @@ SELECT * FROM (
 FIRST_DELIVERIES = """
 SELECT * FROM (
   SELECT *, row_number() OVER (PARTITION BY id ORDER BY received_at ASC, text DESC NULLS LAST,
-                                "user".name DESC NULLS LAST) AS rn FROM posts
+                                "user".name DESC NULLS LAST, created_at DESC, lang DESC NULLS LAST,
+                                "user".screen_name DESC NULLS LAST) AS rn FROM posts
 ) WHERE rn = 1
 """
 
@@ -415,7 +416,57 @@ SELECT chave, id, usuario, msg, sentiment, dt_tweet,
 FROM ({GOLD_POSTS_LEXICON})
 """
 
+SQL_LOOKUP = f"""
+SELECT str_linha, CAST(qtd AS INTEGER) AS qtd FROM ({BEST_LINES}) WHERE ano = 2019 AND mes = 12
+"""
+
+_FIRST_POSTS = """
+SELECT * FROM (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY received_at ASC, text DESC NULLS LAST,
+         "user".name DESC NULLS LAST, created_at DESC, lang DESC NULLS LAST,
+         "user".screen_name DESC NULLS LAST) AS rn
+  FROM posts
+) WHERE rn = 1
+"""
+
+STREAM_SCORES = f"""
+SELECT p.id, p.created_at, p.lang, s.label, s.positives, s.negatives
+FROM ({_FIRST_POSTS}) p JOIN ({_lexicon_scores(_FIRST_POSTS, 'id', 'text', 'lang')}) s ON s.k = p.id
+"""
+
+SESSIONS = f"""
+WITH a AS (SELECT "user".screen_name AS screen_name, created_at FROM ({_FIRST_POSTS})
+           WHERE "user".screen_name IS NOT NULL),
+g AS (SELECT *, CASE WHEN lag(created_at) OVER w IS NULL
+                       OR created_at - lag(created_at) OVER w > INTERVAL 30 MINUTE THEN 1 ELSE 0 END AS opens
+      FROM a WINDOW w AS (PARTITION BY screen_name ORDER BY created_at)),
+n AS (SELECT *, sum(opens) OVER (PARTITION BY screen_name ORDER BY created_at
+                                 ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS session FROM g)
+SELECT screen_name, min(created_at) AS session_start, max(created_at) + INTERVAL 30 MINUTE AS session_end,
+       CAST(count(*) AS BIGINT) AS posts
+FROM n GROUP BY screen_name, session
+"""
+
+REFRESH_COUNTS = f"""
+SELECT 'bronze' AS layer, 'vendas' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM ({BRONZE_SALES})
+UNION ALL SELECT 'bronze', 'tweets', count(*) FROM search_hits
+UNION ALL SELECT 'silver', 'vendas', count(*) FROM ({SILVER_SALES})
+UNION ALL SELECT 'silver', 'tweets', count(*) FROM ({SILVER_POSTS})
+UNION ALL SELECT 'gold', 'tabela1_ano_mes', count(*) FROM ({_summary('ano, mes')})
+UNION ALL SELECT 'gold', 'tabela2_marca_linha', count(*) FROM ({_summary('str_marca, str_linha')})
+UNION ALL SELECT 'gold', 'tabela3_marca_ano_mes', count(*) FROM ({_summary('str_marca, ano, mes')})
+UNION ALL SELECT 'gold', 'tabela4_linha_ano_mes', count(*) FROM ({LINE_MONTH})
+UNION ALL SELECT 'gold', 'marca_linha', count(*) FROM ({DIMENSION})
+UNION ALL SELECT 'gold', 'vendas', count(*) FROM ({SALES_FACT})
+UNION ALL SELECT 'gold', 'tweets', count(*) FROM ({SILVER_POSTS})
+UNION ALL SELECT 'gold', 'tweets_linhas_mais_vendidas', count(*) FROM ({TOP_LINE_POSTS})
+"""
+
 ORACLE_SQL: dict[str, str] = {
+    "read_sql_lookup": SQL_LOOKUP,
+    "posts_stream_scoring": STREAM_SCORES,
+    "user_posting_sessions": SESSIONS,
+    "refresh_lakehouse": REFRESH_COUNTS,
     "search_posts_by_key": SEARCH_POSTS,
     "top_line_posts": TOP_LINE_POSTS,
     "best_line_sentiment": BEST_LINE_SENTIMENT,

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from mercalake.plans import export, files, posts, sales, sales_reports, sentiment, top_line
+from mercalake.plans import export, files, posts, refresh, sales, sales_reports, sentiment, top_line
 from mercalake.plans.expected_sql import ORACLE_SQL
 from tests.compare import assert_same_rows
 
@@ -54,6 +54,8 @@ QUERIES = {
     "top_line_posts": top_line.top_line_posts,
     "best_line_sentiment": top_line.best_line_sentiment,
     "brand_sentiment_vs_sales": sentiment.brand_sentiment_vs_sales,
+    "read_sql_lookup": export.read_sql_lookup,
+    "refresh_lakehouse": refresh.refresh_lakehouse,
 }
 
 
