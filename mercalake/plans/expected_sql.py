@@ -462,7 +462,49 @@ UNION ALL SELECT 'gold', 'tweets', count(*) FROM ({SILVER_POSTS})
 UNION ALL SELECT 'gold', 'tweets_linhas_mais_vendidas', count(*) FROM ({TOP_LINE_POSTS})
 """
 
+def _mentions(column: str) -> str:
+    """First deliveries holding every token of a dimension name in `column`."""
+    return f"""
+SELECT n.{column}, p.created_at, p.received_at, p."user".screen_name AS screen_name
+FROM (SELECT DISTINCT {column}, list_distinct({_words(column)}) AS need FROM ({DIMENSION})
+      WHERE {column} IS NOT NULL) n
+JOIN (SELECT *, {_words('text')} AS t FROM ({_FIRST_POSTS}) WHERE text IS NOT NULL) p
+  ON list_has_all(p.t, n.need)
+"""
+
+
+LINE_HOURS = f"""
+SELECT str_linha, window_start, window_start + INTERVAL 1 HOUR AS window_end,
+       CAST(count(*) FILTER (WHERE NOT late) AS BIGINT) AS posts,
+       CAST(count(*) FILTER (WHERE late) AS BIGINT) AS late_dropped
+FROM (SELECT str_linha, date_trunc('hour', timezone('UTC', created_at)) AS window_start,
+             timezone('UTC', received_at) > date_trunc('hour', timezone('UTC', created_at)) + INTERVAL 3 HOUR AS late
+      FROM ({_mentions('str_linha')}))
+GROUP BY str_linha, window_start
+HAVING count(*) FILTER (WHERE NOT late) > 0
+"""
+
+BRAND_WINDOWS = f"""
+SELECT str_marca, window_start, window_start + INTERVAL 24 HOUR AS window_end,
+       CAST(count(*) AS BIGINT) AS posts, CAST(count(DISTINCT screen_name) AS BIGINT) AS authors
+FROM (SELECT str_marca, screen_name,
+             time_bucket(INTERVAL 6 HOUR, timezone('UTC', created_at)) - INTERVAL 6 HOUR * back AS window_start
+      FROM ({_mentions('str_marca')}), range(4) r(back))
+GROUP BY str_marca, window_start
+"""
+
+SILVER_INCREMENTAL = f"""
+SELECT chave, int_marca, str_marca, int_linha, str_linha, ano, mes, dt_venda, int_qtd_venda, data_carga
+FROM (SELECT *, row_number() OVER (PARTITION BY chave, int_marca, str_marca, int_linha, str_linha, ano, mes, dt_venda
+                                   ORDER BY data_carga DESC, int_qtd_venda DESC NULLS LAST) AS rn
+      FROM ({SILVER_SALES}))
+WHERE rn = 1
+"""
+
 ORACLE_SQL: dict[str, str] = {
+    "mentions_per_line_hourly": LINE_HOURS,
+    "sliding_brand_mentions": BRAND_WINDOWS,
+    "silver_sales_incremental": SILVER_INCREMENTAL,
     "read_sql_lookup": SQL_LOOKUP,
     "posts_stream_scoring": STREAM_SCORES,
     "user_posting_sessions": SESSIONS,
