@@ -501,7 +501,23 @@ FROM (SELECT *, row_number() OVER (PARTITION BY chave, int_marca, str_marca, int
 WHERE rn = 1
 """
 
+LINE_SALES_AND_MENTIONS = f"""
+WITH sales AS (SELECT * FROM ({LINE_MONTH}) WHERE str_linha IS NOT NULL AND ano IS NOT NULL AND mes IS NOT NULL),
+lines AS (SELECT DISTINCT chave, str_linha FROM ({DIMENSION}) WHERE chave IS NOT NULL),
+posts AS (
+  SELECT l.str_linha, CAST(year(g.dt_tweet) AS INTEGER) AS ano, CAST(month(g.dt_tweet) AS INTEGER) AS mes,
+         count(*) AS posts, count(*) FILTER (WHERE g.sentiment = 'positive') AS positive,
+         count(*) FILTER (WHERE g.sentiment = 'negative') AS negative
+  FROM ({GOLD_POSTS_LEXICON}) g JOIN lines l ON l.chave = g.chave GROUP BY 1, 2, 3)
+SELECT coalesce(s.str_linha, p.str_linha) AS str_linha, coalesce(s.ano, p.ano) AS ano,
+       coalesce(s.mes, p.mes) AS mes, s.qtd,
+       CAST(coalesce(p.posts, 0) AS BIGINT) AS posts, CAST(coalesce(p.positive, 0) AS BIGINT) AS positive,
+       CAST(coalesce(p.negative, 0) AS BIGINT) AS negative
+FROM sales s FULL JOIN posts p ON p.str_linha = s.str_linha AND p.ano = s.ano AND p.mes = s.mes
+"""
+
 ORACLE_SQL: dict[str, str] = {
+    "line_sales_and_mentions": LINE_SALES_AND_MENTIONS,
     "mentions_per_line_hourly": LINE_HOURS,
     "sliding_brand_mentions": BRAND_WINDOWS,
     "silver_sales_incremental": SILVER_INCREMENTAL,
