@@ -89,3 +89,52 @@ def test_merging_twice_equals_merging_once(spark, stored, incoming):
                       key=lambda r: (str(r[0]), str(r[1]), r[2]))
     got = sorted([tuple(r) for r in once.collect()], key=lambda r: (str(r[0]), str(r[1]), r[2]))
     assert got == expected
+
+
+_DAY = re.compile(r"([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})(?:[ T].*)?", re.S)
+
+
+def _python_date(text):
+    import datetime as dt
+
+    if text is None:
+        return None
+    match = _DAY.fullmatch(text.strip(" \t\n\x0b\f\r"))
+    if not match:
+        return None
+    try:
+        return dt.date(int(match.group(1)), int(match.group(2)), int(match.group(3)))
+    except ValueError:
+        return None
+
+
+dates = st.one_of(
+    st.none(),
+    st.builds(lambda y, m, d, tail: f"{y:04d}-{m}-{d}{tail}", st.integers(1000, 9999), st.integers(0, 13),
+              st.integers(0, 32), st.sampled_from(["", " 00:00:00", "T10:00", "x", " "])),
+    st.text(alphabet="0123456789-/ T:", max_size=16))
+
+
+@settings(max_examples=40, deadline=None)
+@given(st.lists(dates, min_size=1, max_size=40))
+def test_date_rule_matches_plain_python(spark, values):
+    from mercalake.functions import lenient_date
+
+    df = spark.createDataFrame([(v,) for v in values], "v string")
+    got = [r[0] for r in df.select(lenient_date(F.col("v"))).collect()]
+    assert got == [_python_date(v) for v in values]
+
+
+def test_row_order_and_partitioning_do_not_change_results(spark, small_dir):
+    from mercalake.plans import posts, sales
+
+    landed = input_table(spark, small_dir, "landed_sales")
+    shuffled = landed.repartition(7).orderBy(F.rand(5))
+    a = sales.silver_sales_from_landed(landed)
+    b = sales.silver_sales_from_landed(shuffled)
+    assert a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+    raw_posts = input_table(spark, small_dir, "posts")
+    keys = spark.createDataFrame([("LUMIARA", "SOLAR"), ("AREIA CLARA", "PELE")], "marca string, linha string")
+    c = posts.search_posts(raw_posts, keys)
+    d = posts.search_posts(raw_posts.repartition(5).orderBy(F.rand(3)), keys)
+    assert c.exceptAll(d).isEmpty() and d.exceptAll(c).isEmpty()
