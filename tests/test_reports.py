@@ -138,3 +138,17 @@ def test_line_sales_beside_mentions_keeps_both_sides(spark, small_dir):
                  .count())
     assert result.agg(F.sum("posts")).first()[0] == mentioned
     assert sold.count() == result.count()
+
+
+def test_period_filter_reaches_the_stored_gold_scan(spark, small_dir):
+    import tempfile
+
+    from mercalake.sources.tables import Lakehouse
+
+    lake = Lakehouse(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    sales.sales_by_line_month(spark, small_dir, lake=lake)
+    month = sales.best_lines(lake.read("gold", "tabela4_linha_ano_mes"), 2019, 12)
+    month.collect()
+    scan = next(line for line in _plan(month).splitlines() if "FileScan parquet" in line)
+    assert "PushedFilters:" in scan and "EqualTo(ano,2019)" in scan and "EqualTo(mes,12)" in scan
+    assert "ReadSchema: struct<str_linha:string,ano:int,mes:int,qtd:bigint>" in scan
