@@ -24,6 +24,8 @@ BRONZE_KEY = RAW_KEY + ["arquivo_origem"]
 LANDED_COLUMNS = schemas.LANDED_SALES.fieldNames()
 SILVER_COLUMNS = schemas.SILVER_SALES.fieldNames()
 DIMENSION_COLUMNS = ["chave", "int_marca", "str_marca", "int_linha", "str_linha"]
+# Silver sales are stored one folder per sale year, so period queries read only their years.
+SILVER_PARTITIONS = ["ano"]
 # Load batches (file, load time) broadcast to every task at most; beyond, they join by shuffle.
 MAX_BROADCAST_BATCHES = 2_000_000
 
@@ -237,8 +239,9 @@ def bronze_sales_load(spark: SparkSession, tables_dir: str, lake: Lakehouse | No
 def silver_sales_refresh(spark: SparkSession, tables_dir: str, lake: Lakehouse | None = None) -> DataFrame:
     """Type and deduplicate bronze sales into silver `vendas` and return the stored rows."""
     lake = lake_for(spark, lake, "silver-sales")
-    lake.overwrite(silver_sales_from_landed(_landed(spark, tables_dir)), "silver", "vendas")
-    return lake.read("silver", "vendas")
+    lake.overwrite(silver_sales_from_landed(_landed(spark, tables_dir)), "silver", "vendas",
+                   partition_by=SILVER_PARTITIONS)
+    return lake.read("silver", "vendas").select(*SILVER_COLUMNS)
 
 
 def _gold_summary(spark: SparkSession, tables_dir: str, name: str, lake: Lakehouse | None) -> DataFrame:
@@ -303,7 +306,8 @@ def best_line_by_month(spark: SparkSession, tables_dir: str, year: int | None =
 def gold_sales_refresh(spark: SparkSession, tables_dir: str, lake: Lakehouse | None = None) -> DataFrame:
     """Rebuild silver, then the six gold sales tables, and report rows and totals of each."""
     lake = lake_for(spark, lake, "gold-sales")
-    lake.overwrite(silver_sales_from_landed(_landed(spark, tables_dir)), "silver", "vendas")
+    lake.overwrite(silver_sales_from_landed(_landed(spark, tables_dir)), "silver", "vendas",
+                   partition_by=SILVER_PARTITIONS)
     report = refresh_gold_sales(lake)
     if report is None:
         return spark.createDataFrame([], "table_name string, row_count bigint, qtd_total bigint")

@@ -113,17 +113,25 @@ class Lakehouse:
         df = self.read(layer, name)
         return None if df is None or df.isEmpty() else df
 
-    def overwrite(self, df: DataFrame, layer: str, name: str, replace_schema: bool = False) -> str:
-        """Replace all rows; unless `replace_schema`, the new rows must keep the schema."""
+    def overwrite(self, df: DataFrame, layer: str, name: str, replace_schema: bool = False,
+                  partition_by: list[str] | None = None) -> str:
+        """Replace all rows; unless `replace_schema`, the new rows must keep the schema.
+
+        With `partition_by` the version is written in one folder per value, so readers
+        filtering on those columns skip the other folders (partition columns read last).
+        """
         current = self.read(layer, name)
         if current is not None and not replace_schema:
-            old = [(f.name, f.dataType) for f in current.schema.fields]
-            new = [(f.name, f.dataType) for f in df.schema.fields]
+            old = sorted((f.name, f.dataType.simpleString()) for f in current.schema.fields)
+            new = sorted((f.name, f.dataType.simpleString()) for f in df.schema.fields)
             if old != new:
                 raise ValueError(f"{layer}/{name}: schema {new} differs from stored {old}")
         versions = self._versions(layer, name)
         path = self._version_path(layer, name, (versions[-1] + 1) if versions else 1)
-        df.write.format(self.fmt).mode("errorifexists").save(path)
+        writer = df.write.format(self.fmt).mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.save(path)
         return path
 
     def append(self, df: DataFrame, layer: str, name: str) -> str:

@@ -166,6 +166,6 @@ def test_incremental_silver_stream_equals_one_upsert(spark, small_dir):
     landed = input_table(spark, small_dir, "landed_sales")
     for _ in _chunks(landed, "data_carga", f"{work}/landing"):
         sales_stream.ingest_sales_incremental(spark, f"{work}/landing", lake, f"{work}/checkpoint")
-    streamed = lake.read("silver", "vendas")
+    streamed = lake.read("silver", "vendas").select(*sales.SILVER_COLUMNS)
     at_once = silver_sales_incremental(spark, small_dir)
     assert streamed.exceptAll(at_once).isEmpty() and at_once.exceptAll(streamed).isEmpty()
