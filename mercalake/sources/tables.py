@@ -132,6 +132,11 @@ class Lakehouse:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.save(path)
+        if partition_by and not any(n[:1] not in "_." for n in list_names(self.spark, path)):
+            # A partitioned write of no rows leaves no data file to read the schema from;
+            # an empty unpartitioned version after it carries the schema.
+            path = self._version_path(layer, name, int(path.rsplit("/", 1)[1][1:]) + 1)
+            self.spark.createDataFrame([], df.schema).write.format(self.fmt).mode("errorifexists").save(path)
         return path
 
     def append(self, df: DataFrame, layer: str, name: str) -> str:

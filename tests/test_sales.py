@@ -166,3 +166,14 @@ def test_lakehouse_keeps_old_version_when_a_write_fails(spark):
     folder = lake.location("gold", "t")
     assert len([n for n in os.listdir(folder) if n.startswith("v")]) >= 2
     assert lake.read("gold", "t").count() == 2
+
+
+def test_empty_partitioned_overwrite_stays_readable(spark):
+    lake = _lake(spark)
+    empty = spark.createDataFrame([], schemas.SILVER_SALES)
+    lake.overwrite(empty, "silver", "vendas", partition_by=["ano"])
+    stored = lake.read("silver", "vendas")
+    assert stored.count() == 0 and sorted(stored.columns) == sorted(schemas.SILVER_SALES.fieldNames())
+    full = sales.silver_sales(_frame(spark, FILE_A))
+    lake.overwrite(full, "silver", "vendas", partition_by=["ano"])
+    assert lake.read("silver", "vendas").count() == 6
