@@ -100,12 +100,14 @@ def fit_quality(docs: DataFrame, labels: DataFrame, rows: int = 3000) -> Quality
 
 def quality_score(spark: SparkSession, model: QualityModel, text: Column) -> Column:
     """Probability that a text is good; null and empty texts get the curve's value at no difference."""
-    shared = spark.sparkContext.broadcast(model)  # two dictionaries of at most DICTIONARY_BYTES
+    # Two dictionaries of at most DICTIONARY_BYTES.
+    shared = spark.sparkContext.broadcast((model.good, model.bad, model.curve))
 
     @F.pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        model = QualityModel(*shared.value)
         for texts in batches:
-            yield pd.Series(shared.value.scores(texts.tolist()))
+            yield pd.Series(model.scores(texts.tolist()))
 
     return score(text)
 

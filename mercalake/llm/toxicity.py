@@ -92,12 +92,14 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, rows: int = 4000, passes: i
 
 def toxicity_score(spark: SparkSession, model: ToxicityModel, text: Column) -> Column:
     """Probability that a text is toxic; null and empty texts get that of a text without features."""
-    shared = spark.sparkContext.broadcast(model)  # at most 2**BITS weights, in practice some thousands
+    # At most 2**BITS weights, in practice some hundreds.
+    shared = spark.sparkContext.broadcast((model.positions, model.values, model.constant))
 
     @F.pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        model = ToxicityModel(*shared.value)
         for texts in batches:
-            yield pd.Series(shared.value.scores(texts.tolist()))
+            yield pd.Series(model.scores(texts.tolist()))
 
     return score(text)
 
