@@ -1,67 +1,56 @@
-"""Connected components of an undirected graph held as an edge DataFrame.
+"""Connected components of an undirected graph held as a DataFrame of links.
 
 Alternating large-star and small-star steps (Kiveris et al., "Connected Components in
-MapReduce and Beyond", SoCC 2014) converge in a logarithmic number of rounds. Each round
-is a few joins and aggregates over the edge list; the loop on the driver only counts
-changed edges. Lineage is cut with a reliable checkpoint into the shared folder every
-few rounds, so a lost executor recomputes at most those rounds.
+MapReduce and Beyond", SoCC 2014) end in a logarithmic number of rounds. Each round is a few
+joins and aggregates over the links. Its result is written to the shared folder, so a lost
+executor recomputes one round at most, and the table of the round before is removed.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
+from mercalake.session import StoredTables
 
-def _undirected(edges: DataFrame) -> DataFrame:
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"),
-                                                               F.col("src").alias("dst")))
-    return both.where(F.col("src") != F.col("dst")).distinct()
 
+def _toward_smallest(links: DataFrame) -> DataFrame:
+    """(src, dst, smallest): every link with the smallest node among src and all it links to."""
+    smallest = links.groupBy("src").agg(F.min("dst").alias("smallest"))
+    return links.join(smallest, "src").withColumn("smallest", F.least("src", "smallest"))
 
-def _large_star(edges: DataFrame) -> DataFrame:
-    # Link every strictly larger neighbour of u to the smallest node of u's neighbourhood.
-    both = _undirected(edges)
-    smallest = both.groupBy("src").agg(F.min("dst").alias("m"))
-    with_min = both.join(smallest, "src").withColumn("m", F.least("m", "src"))
-    return (with_min.where(F.col("dst") > F.col("src"))
-            .select(F.col("dst").alias("src"), F.col("m").alias("dst")).distinct())
 
+def _large_star(links: DataFrame) -> DataFrame:
+    """Tie every larger neighbour of a node to the smallest node of the neighbourhood."""
+    both = links.unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    return (_toward_smallest(both).where("dst > src")
+            .select(F.col("dst").alias("src"), F.col("smallest").alias("dst")).distinct())
 
-def _small_star(edges: DataFrame) -> DataFrame:
-    # Orient edges from larger to smaller; link u and its smaller neighbours to the smallest one.
-    oriented = edges.select(F.greatest("src", "dst").alias("src"),
-                            F.least("src", "dst").alias("dst")).where(F.col("src") != F.col("dst"))
-    smallest = oriented.groupBy("src").agg(F.min("dst").alias("m"))
-    with_min = oriented.join(smallest, "src").withColumn("m", F.least("m", "src"))
-    linked = with_min.select(F.col("dst").alias("src"), F.col("m").alias("dst"))
-    anchor = smallest.select("src", F.col("m").alias("dst"))
-    return linked.unionByName(anchor).where(F.col("src") != F.col("dst")).distinct()
 
+def _small_star(links: DataFrame) -> DataFrame:
+    """Tie a node and its smaller neighbours to the smallest of them; links run from large to small."""
+    near = _toward_smallest(links)
+    return (near.select(F.explode(F.array("src", "dst")).alias("src"), F.col("smallest").alias("dst"))
+            .where("src != dst").distinct())
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 64,
-                         checkpoint_every: int = 2) -> DataFrame:
+
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """(node, component) for every node; component is the smallest node of its component.
 
-    `nodes` has a column `node`; `edges` has `src` and `dst` of the same orderable type.
+    `nodes` has a column `node`; `edges` has `src` and `dst` of the same orderable type. Links
+    with a null end, and from a node to itself, connect nothing.
     """
-    current = edges.select("src", "dst").where(F.col("src").isNotNull() & F.col("dst").isNotNull())
-    current = current.select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")) \
-        .where(F.col("src") != F.col("dst")).distinct().checkpoint()
-    for round_no in range(1, max_rounds + 1):
-        following = _small_star(_large_star(current))
-        if round_no % checkpoint_every == 0:
-            following = following.checkpoint()
-        else:
-            following = following.persist()
-        changed = (following.exceptAll(current).limit(1).count()
-                   + current.exceptAll(following).limit(1).count())
-        current = following
-        if changed == 0:
+    tables = StoredTables(nodes.sparkSession, "components")
+    links = tables.store(edges.select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst"))
+                         .where("src != dst AND src IS NOT NULL AND dst IS NOT NULL").distinct())
+    state = None
+    while True:
+        following = tables.store(_small_star(_large_star(links)))
+        before, state = state, following.agg(F.count("*"), F.expr("bit_xor(xxhash64(src, dst))"),
+                                             F.expr("bit_xor(xxhash64(dst, src))")).first()
+        tables.drop(links)
+        links = following
+        if state == before:
             break
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
-    # After convergence every edge points from a node to its component's smallest node.
-    labels = current.groupBy("src").agg(F.min("dst").alias("component"))
-    return (nodes.select("node").distinct()
-            .join(labels.withColumnRenamed("src", "node"), "node", "left")
-            .select("node", F.coalesce("component", "node").alias("component")))
+    # Now every link runs from a node straight to its component's smallest node.
+    return (nodes.select("node").distinct().join(links.withColumnRenamed("src", "node"), "node", "left")
+            .select("node", F.coalesce("dst", "node").alias("component")))

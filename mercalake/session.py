@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job assumes: UTC dates, ANSI casts, adaptive execution with skew handling.
 DEFAULT_CONF = {
@@ -59,3 +59,29 @@ def shared_dir(spark: SparkSession) -> str:
 def fresh_workspace(spark: SparkSession, label: str) -> str:
     """A new, empty folder under the shared folder for one run of a job."""
     return f"{shared_dir(spark)}/mercalake/{label}-{uuid.uuid4().hex[:12]}"
+
+
+class StoredTables:
+    """Intermediate results of one job, written to the shared folder and read back.
+
+    This cuts the lineage with files that outlive any executor, and gives Spark the real size
+    of what follows. A table stays until it is dropped.
+    """
+
+    def __init__(self, spark: SparkSession, label: str) -> None:
+        self.spark = spark
+        self.root = fresh_workspace(spark, label)
+        self.written: list[tuple[DataFrame, str]] = []
+
+    def store(self, df: DataFrame) -> DataFrame:
+        path = f"{self.root}/{len(self.written):04d}"
+        df.write.parquet(path)
+        stored = self.spark.read.schema(df.schema).parquet(path)
+        self.written.append((stored, path))
+        return stored
+
+    def drop(self, stored: DataFrame) -> None:
+        """Remove a table that this object wrote and nothing reads any more."""
+        path = next(path for table, path in self.written if table is stored)
+        hadoop_path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(hadoop_path, True)
