@@ -10,6 +10,7 @@ gives as many links as it has members, not their square.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 from itertools import chain
 
@@ -17,7 +18,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from mercalake.llm.golay import near_words
 from mercalake.llm.text import text_table, utf8
@@ -140,24 +141,44 @@ def fingerprint_links(fingerprints: DataFrame, max_bits: int = 4) -> DataFrame:
 
 
 def near_duplicate_groups(docs: DataFrame, words_per_shingle: int = 4, max_bits: int = 4) -> DataFrame:
-    """Per row of `docs`: doc_id, fingerprint (64-bit integer) and component_id.
+    """Per row of `docs`: doc_id, fingerprint (64-bit integer), component_id, and the row's key and group.
 
     component_id is the smallest doc_id that links of at most `max_bits` differing bits reach. Rows
     without words share fingerprint zero. Repeated rows stay; a null doc_id never becomes a
     component_id unless its whole group has none.
     """
     marked = StoredTables(docs.sparkSession, "fingerprints").store(
-        docs.select("doc_id", simhash(F.col("text"), words_per_shingle).alias("fingerprint")))
+        docs.select("doc_id", _row_key().alias("key"), simhash(F.col("text"), words_per_shingle).alias("fingerprint")))
     smallest = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
     groups = connected_components(smallest.select(F.col("fingerprint").alias("node")),
                                   fingerprint_links(smallest, max_bits))
     members = smallest.join(groups.withColumnRenamed("node", "fingerprint"), "fingerprint")
     named = members.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    ids = members.join(named, "component").select("fingerprint", "component_id")
-    return marked.join(ids, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    ids = members.join(named, "component").select("fingerprint", F.col("component").alias("group"), "component_id")
+    return marked.join(ids, "fingerprint").select("doc_id", "fingerprint", "component_id", "key", "group")
+
+
+def _row_key() -> Column:
+    """Orders rows by id, null ids last, and tells different texts under one id apart."""
+    return F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", F.xxhash64("text").alias("text"))
+
+
+def without_near_duplicates(docs: DataFrame, words_per_shingle: int = 4, max_bits: int = 4) -> DataFrame:
+    """One row of each group of near-duplicates, with the columns of `docs`.
+
+    The row with the smallest doc_id stays; a group without any id keeps the row whose text has the
+    smallest hash. Of repeated rows one stays.
+    """
+    groups = near_duplicate_groups(docs, words_per_shingle, max_bits)
+    key = f"key_{uuid.uuid4().hex}"  # no column of the documents can have this name
+    first = groups.groupBy("group").agg(F.min("key").alias(key)).select(key)
+    kept = docs.withColumn(key, _row_key()).join(first, key, "left_semi")
+    # The join has already brought rows with equal keys together, in order.
+    return (kept.withColumn(f"{key}_copy", F.row_number().over(Window.partitionBy(key).orderBy(key)))
+            .where(F.col(f"{key}_copy") == 1).drop(key, f"{key}_copy"))
 
 
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with its fingerprint in 16 hexadecimal digits and the smallest id of its group."""
     groups = near_duplicate_groups(text_table(spark, tables_dir, "documents"))
-    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+    return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
