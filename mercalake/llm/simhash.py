@@ -1,18 +1,18 @@
 """Near-duplicate documents by SimHash fingerprints that meet on Golay code words.
 
 A fingerprint's 64 bits are cut into segments of 23, 23 and 18 bits. If two fingerprints differ in at
-most 4 bits, two of the three segments together differ in at most 2, so each of the two fingerprints
-is one flipped bit away from a value between them. The code words of that value are among those near
-both, and the pair of code words is a key under which both are filed. Fingerprints under one key are
-compared bit by bit, and only links that join separate groups are kept, so a large group of copies
-gives as many links as it has members, not their square.
+most 4 bits, then either one segment is the same in both and another differs in at most 2 bits, or all
+three differ by one or two bits. Segments that differ in at most 2 bits have a near code word in
+common, so the two fingerprints share a key made of a whole segment and a code word, or of three code
+words. Fingerprints under one key are compared bit by bit, and only links that join separate groups are
+kept, so a large group of copies gives as many links as it has members, not their square.
 """
 
 from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, permutations, product
 
 import numpy as np
 import pandas as pd
@@ -60,13 +60,16 @@ def simhash(text: Column, words_per_shingle: int) -> Column:
 
 
 def golay_keys(fingerprints: np.ndarray) -> np.ndarray:
-    """33 keys per fingerprint, with repeats: code words of two segments, one exact and one near."""
-    near = [near_words(fingerprints >> np.uint64(shift) & np.uint64(mask))
-            for shift, mask in ((0, 0x7FFFFF), (23, 0x7FFFFF), (46, 0x3FFFF))]
-    keys = []
-    for pair, (a, b) in enumerate(((0, 1), (0, 2), (1, 2))):
-        keys.append(pair << 24 | near[a].astype(np.int64) << 12 | near[b][:, :1])
-        keys.append(pair << 24 | near[a][:, :1].astype(np.int64) << 12 | near[b][:, 1:])
+    """The keys of each fingerprint, with repeats, as a row of 127 numbers."""
+    segments = [(fingerprints >> np.uint64(shift) & np.uint64(mask)).astype(np.int64)
+                for shift, mask in ((0, 0x7FFFFF), (23, 0x7FFFFF), (46, 0x3FFFF))]
+    near = [near_words(segment).astype(np.int64) for segment in segments]
+    keys = [kind << 36 | segments[same][:, None] << 12 | near[other]
+            for kind, (same, other) in enumerate(permutations(range(3), 2))]
+    # Between two fingerprints that differ in all segments lies a value that leaves one segment of each
+    # untouched; there its code word is the nearest, in column 0.
+    keys += [(6 << 36 | near[0][:, i] << 24 | near[1][:, j] << 12 | near[2][:, k])[:, None]
+             for i, j, k in product(range(6), repeat=3) if 0 in (i, j, k)]
     return np.hstack(keys)
 
 
