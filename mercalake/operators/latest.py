@@ -24,19 +24,3 @@ def keep_max(df: DataFrame, keys: Sequence[str], rank: Sequence[Column],
             .agg(F.max(packed).alias("_best"))
             .select(*keys, *[F.col(f"_best._row.{c}").alias(c) for c in keep]))
 
-
-def spread_thin_input(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Hash-partition an input read as fewer partitions than the cluster has cores.
-
-    A table stored as one large row group scans as a single task, so its map-side
-    aggregation would run on one core. Hashing it on `keys` (the grouping key that follows)
-    spreads the work and also satisfies the later aggregations on `keys` or any superset,
-    so they need no further exchange. Such an input is small by definition, so a hot key
-    cannot overload a task; inputs already split at least as finely as the cluster has
-    cores (any large table made of many files) are returned unchanged and keep map-side
-    combining before their shuffles.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores * 2, *keys)

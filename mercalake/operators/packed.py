@@ -1,54 +1,27 @@
-"""Orderings packed into one 64-bit number, so "keep the best row" is a hash aggregate.
+"""A time and a 32-bit number packed into one decimal, so "keep the first row" is a hash aggregate.
 
-Spark hash-aggregates only fixed-width buffers; `max(struct(...))` falls back to a
-sort-based aggregate that sorts every row. When the ordering is a small rank (at most
-2^30 values) followed by a 32-bit integer, both fit one `long`, and `min`/`max` over it is
-a hash aggregate with map-side combining: no sort, and a hot key costs one buffer per task.
+Spark hash-aggregates only fixed-width buffers; `min(struct(...))` falls back to a sort-based
+aggregate that sorts every row. A decimal of 38 digits is fixed-width and holds microseconds
+followed by an integer, so its minimum combines map-side and a hot key costs one buffer per task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, functions as F
 
-_LOW_BITS = 33
-_LOW = 1 << _LOW_BITS
-_SHIFT_INT = 1 << 31
-_INT_SPAN = 1 << 32
-MAX_RANK = 1 << 30
+_LOW = 1 << 33          # values of the lower part
+_NULL = 1 << 32         # the lower part of a missing integer, above that of all others
+_GREATEST = (1 << 31) - 1
 
 
-def rank_then_int_first(rank: Column, value: Column) -> Column:
-    """Code whose minimum is the smallest rank, then the greatest value, null values last."""
-    low = F.when(value.isNull(), F.lit(_INT_SPAN)).otherwise(
-        F.lit(_INT_SPAN - 1) - (value.cast("long") + F.lit(_SHIFT_INT)))
-    return rank.cast("long") * F.lit(_LOW) + low
+def time_then_int_first(time: Column, value: Column) -> Column:
+    """Code whose minimum is the earliest time, then the greatest value, null values last."""
+    low = F.coalesce(F.lit(_GREATEST) - value.cast("bigint"), F.lit(_NULL))
+    return (F.unix_micros(time).cast("decimal(27,0)") * F.lit(_LOW).cast("decimal(10,0)") + low).cast("decimal(38,0)")
 
 
 def decode_first(code: Column) -> tuple[Column, Column]:
-    """(rank, value) of a `rank_then_int_first` code."""
-    low = code.bitwiseAND(F.lit(_LOW - 1))
-    value = F.when(low != _INT_SPAN, (F.lit(_INT_SPAN - 1) - low - F.lit(_SHIFT_INT)).cast("int"))
-    return F.shiftright(code, _LOW_BITS), value
-
-
-def rank_then_int_last(rank: Column, value: Column) -> Column:
-    """Code whose maximum is the greatest rank, then the greatest value, null values last."""
-    low = F.when(value.isNull(), F.lit(0)).otherwise(value.cast("long") + F.lit(_SHIFT_INT + 1))
-    return rank.cast("long") * F.lit(_LOW) + low
-
-
-def decode_last(code: Column) -> tuple[Column, Column]:
-    """(rank, value) of a `rank_then_int_last` code."""
-    low = code.bitwiseAND(F.lit(_LOW - 1))
-    value = F.when(low != 0, (low - F.lit(_SHIFT_INT + 1)).cast("int"))
-    return F.shiftright(code, _LOW_BITS), value
-
-
-def size_checked_broadcast(df: DataFrame, max_rows: int) -> tuple[DataFrame, int]:
-    """Materialise a small derived table once and mark it for broadcast only when its row
-    count is within `max_rows`; beyond that it joins by shuffle. Returns the table and its
-    row count. The table is cached, not checkpointed: its lineage is one short scan, so a
-    lost executor simply recomputes it."""
-    stored = df.cache()
-    rows = stored.count()
-    return (F.broadcast(stored) if rows <= max_rows else stored), rows
+    """(time, value) of a `time_then_int_first` code."""
+    low = F.pmod(code, F.lit(_LOW).cast("decimal(38,0)")).cast("bigint")
+    time = F.timestamp_micros(((code - low) / F.lit(_LOW).cast("decimal(10,0)")).cast("bigint"))
+    return time, F.when(low != _NULL, (F.lit(_GREATEST) - low).cast("int"))

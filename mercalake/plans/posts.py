@@ -112,10 +112,16 @@ def bronze_posts_load(spark: SparkSession, tables_dir: str, lake: Lakehouse | No
 
 
 def silver_posts_refresh(spark: SparkSession, tables_dir: str, lake: Lakehouse | None = None) -> DataFrame:
-    """Clean and deduplicate the search results into silver `tweets`."""
+    """Clean and deduplicate the search results into silver `tweets`.
+
+    Without any search results the stored table stays as it is.
+    """
     lake = lake_for(spark, lake, "silver-posts")
-    lake.overwrite(silver_posts_from_hits(_hits(spark, tables_dir)), "silver", "tweets")
-    return lake.read("silver", "tweets")
+    hits = _hits(spark, tables_dir)
+    rows = silver_posts_from_hits(hits)
+    if not hits.isEmpty():
+        lake.overwrite(rows, "silver", "tweets")
+    return lake.read_or_empty("silver", "tweets", rows.schema)
 
 
 # ---------------------------------------------------------------- keyword search

@@ -7,14 +7,12 @@ sales, run the stage, write its table and return the stored rows.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from mercalake import schemas
 from mercalake.functions import composite_key, lenient_date, lenient_int, strip_spaces
-from mercalake.operators import first_batch_rows, insert_missing, rank_within
-from mercalake.operators.latest import spread_thin_input
-from mercalake.operators.packed import (MAX_RANK, decode_first, decode_last, rank_then_int_first,
-                                        rank_then_int_last, size_checked_broadcast)
+from mercalake.operators import first_batch_rows, insert_missing, keep_max, rank_within
+from mercalake.operators.packed import decode_first, time_then_int_first
 from mercalake.plans.inputs import input_table
 from mercalake.session import fresh_workspace
 from mercalake.sources.tables import Lakehouse
@@ -26,8 +24,6 @@ SILVER_COLUMNS = schemas.SILVER_SALES.fieldNames()
 DIMENSION_COLUMNS = ["chave", "int_marca", "str_marca", "int_linha", "str_linha"]
 # Silver sales are stored one folder per sale year, so period queries read only their years.
 SILVER_PARTITIONS = ["ano"]
-# Load batches (file, load time) broadcast to every task at most; beyond, they join by shuffle.
-MAX_BROADCAST_BATCHES = 2_000_000
 
 # Gold summaries: table name and grouping columns; each sums int_qtd_venda into qtd.
 SUMMARIES = {
@@ -72,20 +68,6 @@ def merge_bronze_sales(lake: Lakehouse, batches: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- silver
 
 
-def load_batches(rows: DataFrame) -> DataFrame:
-    """Distinct load batches (file, load time) with `_load`, their 1-based rank by load time,
-    then file name. The table grows with the number of loads, not with rows; it is
-    broadcast only within a checked bound."""
-    batches = rows.select("arquivo_origem", "data_carga").distinct()
-    # One row per load batch: ranking them in one partition is cheap.
-    ranked = batches.withColumn("_load", F.row_number().over(
-        Window.orderBy("data_carga", "arquivo_origem")).cast("long"))
-    table, count = size_checked_broadcast(ranked, MAX_BROADCAST_BATCHES)
-    if count >= MAX_RANK:
-        raise ValueError(f"{count} load batches exceed the packed rank range")
-    return table
-
-
 def latest_raw_sales(rows: DataFrame) -> DataFrame:
     """One row per raw sale (raw key, exact text, null equal to null) from its latest load.
 
@@ -95,21 +77,15 @@ def latest_raw_sales(rows: DataFrame) -> DataFrame:
     day are duplicates: one is kept, not summed. Returns the raw key, `arquivo_origem`,
     `data_carga` and `int_qtd_venda` of the kept row.
 
-    Both levels are hash aggregates over a packed (load rank, quantity) code, combined
-    map-side, so a raw key holding a large share of the rows is reduced before the shuffle.
+    The first step is a hash aggregate combined map-side, so a raw key holding a large share
+    of the rows reaches the second step as one row per file.
     """
-    batches = load_batches(rows)
-    ranked = spread_thin_input(rows, RAW_KEY).join(batches, ["arquivo_origem", "data_carga"])
     quantity = lenient_int(F.col("QTD_VENDA"))
-    per_file = (ranked.groupBy(*RAW_KEY, "arquivo_origem")
-                .agg(F.min(rank_then_int_first(F.col("_load"), quantity)).alias("_code")))
+    per_file = (rows.groupBy(*RAW_KEY, "arquivo_origem")
+                .agg(F.min(time_then_int_first(F.col("data_carga"), quantity)).alias("_code")))
     load, best = decode_first(F.col("_code"))
-    per_key = (per_file.groupBy(*RAW_KEY)
-               .agg(F.max(rank_then_int_last(load, best)).alias("_code")))
-    kept_load, kept_quantity = decode_last(F.col("_code"))
-    return (per_key.select(*RAW_KEY, kept_load.alias("_load"), kept_quantity.alias("int_qtd_venda"))
-            .join(batches, "_load")
-            .select(*RAW_KEY, "arquivo_origem", "data_carga", "int_qtd_venda"))
+    first_loads = per_file.select(*RAW_KEY, "arquivo_origem", load.alias("data_carga"), best.alias("int_qtd_venda"))
+    return keep_max(first_loads, RAW_KEY, [F.col("data_carga"), F.col("arquivo_origem"), F.col("int_qtd_venda")])
 
 
 def type_sales(raw: DataFrame) -> DataFrame:
@@ -237,11 +213,21 @@ def bronze_sales_load(spark: SparkSession, tables_dir: str, lake: Lakehouse | No
 
 
 def silver_sales_refresh(spark: SparkSession, tables_dir: str, lake: Lakehouse | None = None) -> DataFrame:
-    """Type and deduplicate bronze sales into silver `vendas` and return the stored rows."""
+    """Type and deduplicate bronze sales into silver `vendas` and return the stored rows.
+
+    Without any sales the stored table stays as it is.
+    """
     lake = lake_for(spark, lake, "silver-sales")
-    lake.overwrite(silver_sales_from_landed(_landed(spark, tables_dir)), "silver", "vendas",
-                   partition_by=SILVER_PARTITIONS)
-    return lake.read("silver", "vendas").select(*SILVER_COLUMNS)
+    _store_silver(lake, _landed(spark, tables_dir))
+    return lake.read_or_empty("silver", "vendas", schemas.SILVER_SALES).select(*SILVER_COLUMNS)
+
+
+def _store_silver(lake: Lakehouse, landed: DataFrame) -> bool:
+    """Overwrite silver `vendas`; False, and nothing written, when there are no landed sales."""
+    if landed.isEmpty():
+        return False
+    lake.overwrite(silver_sales_from_landed(landed), "silver", "vendas", partition_by=SILVER_PARTITIONS)
+    return True
 
 
 def _gold_summary(spark: SparkSession, tables_dir: str, name: str, lake: Lakehouse | None) -> DataFrame:
@@ -306,9 +292,7 @@ def best_line_by_month(spark: SparkSession, tables_dir: str, year: int | None =
 def gold_sales_refresh(spark: SparkSession, tables_dir: str, lake: Lakehouse | None = None) -> DataFrame:
     """Rebuild silver, then the six gold sales tables, and report rows and totals of each."""
     lake = lake_for(spark, lake, "gold-sales")
-    lake.overwrite(silver_sales_from_landed(_landed(spark, tables_dir)), "silver", "vendas",
-                   partition_by=SILVER_PARTITIONS)
-    report = refresh_gold_sales(lake)
+    report = refresh_gold_sales(lake) if _store_silver(lake, _landed(spark, tables_dir)) else None
     if report is None:
         return spark.createDataFrame([], "table_name string, row_count bigint, qtd_total bigint")
     return report

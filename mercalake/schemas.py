@@ -62,3 +62,6 @@ INPUTS = {
     "sentiment_labels": SENTIMENT_LABELS,
     "sentiment_lexicon": SENTIMENT_LEXICON,
 }
+
+# Stored tables whose types must not be guessed: a partition column without a value shows none.
+STORED = {("silver", "vendas"): SILVER_SALES}

@@ -4,7 +4,8 @@ Each table lives under `<root>/<layer>/<name>/` as numbered version folders. An
 overwrite writes the next version beside the current one and becomes current only once
 Spark marks it complete (`_SUCCESS`), so a failed write leaves the old version readable
 and a job may overwrite a table it is reading. Readers see only the current version,
-never files of earlier ones. One writer per table is assumed; this is not ACID.
+never files of earlier ones. Rows are appended as a further folder beside the version,
+which counts once it is complete. One writer per table is assumed; this is not ACID.
 """
 
 from __future__ import annotations
@@ -13,6 +14,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, types as T
 
+from mercalake import schemas
+
 _VERSION_PREFIX = "v"
 _VERSION_DIGITS = 8
 
@@ -106,7 +109,23 @@ class Lakehouse:
         path = self.current_path(layer, name)
         if path is None:
             return None
-        return read_table(self.spark, path, self.fmt, schema)
+        reader = self.spark.read.format(self.fmt)
+        schema = schema or schemas.STORED.get((layer, name))
+        if schema is not None:
+            reader = reader.schema(schema)
+        added = [folder for folder in self._additions(layer, name, path) if path_exists(self.spark, f"{folder}/_SUCCESS")]
+        return reader.load([path, *added])
+
+    def read_or_empty(self, layer: str, name: str, schema: T.StructType) -> DataFrame:
+        """The current snapshot, or no rows when the table does not exist yet."""
+        stored = self.read(layer, name, schema)
+        return self.spark.createDataFrame([], schema) if stored is None else stored
+
+    def _additions(self, layer: str, name: str, version_path: str) -> list[str]:
+        """Folders of rows appended to a version, complete or not."""
+        base = version_path.rsplit("/", 1)[1]
+        return [f"{self.location(layer, name)}/{item}" for item in sorted(list_names(self.spark, self.location(layer, name)))
+                if item.startswith(f"{base}.")]
 
     def read_non_empty(self, layer: str, name: str) -> DataFrame | None:
         """The current snapshot, or None when it is missing or empty (the stage is skipped)."""
@@ -140,10 +159,16 @@ class Lakehouse:
         return path
 
     def append(self, df: DataFrame, layer: str, name: str) -> str:
-        """Add rows to the current version; the first append creates the table."""
+        """Add rows to the current version in one step; the first append creates the table.
+
+        Rows of a write that was cut short are never read, so the same append can run again.
+        """
         path = self.current_path(layer, name)
         if path is None:
             return self.overwrite(df, layer, name)
         current = self.read(layer, name)
-        df.select(*current.columns).write.format(self.fmt).mode("append").save(path)
-        return path
+        earlier = self._additions(layer, name, path)
+        number = int(earlier[-1].rsplit(".", 1)[1]) + 1 if earlier else 1
+        added = f"{path}.{number:0{_VERSION_DIGITS}d}"
+        df.select(*current.columns).write.format(self.fmt).mode("errorifexists").save(added)
+        return added

@@ -1,9 +1,10 @@
 """Exactly-once results from at-least-once `foreachBatch` sinks.
 
 Spark may run a micro-batch again after a failure. A `BatchTable` keeps each
-micro-batch's output in its own `_batch=<id>` partition, written once: a replay of a
-micro-batch whose partition is already committed writes nothing, since it would compute
-the same rows from the same input files and the same earlier partitions. Work that
+micro-batch's output in its own `_batch=<id>` partition, and each attempt to write it in a
+folder of its own. Only complete attempts are read. A replay of a micro-batch that is
+already complete writes nothing, since it would compute the same rows from the same input
+files and the same earlier partitions; one that was cut short is written anew. Work that
 depends on earlier batches reads only partitions with a smaller id. Nothing is deleted.
 """
 
@@ -12,12 +13,13 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
+from pyspark.sql import DataFrame, SparkSession, types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from mercalake.sources.tables import path_exists
+from mercalake.sources.tables import list_names, path_exists
 
 BATCH_COLUMN = "_batch"
+ATTEMPT_COLUMN = "_attempt"
 
 
 @dataclass
@@ -31,28 +33,31 @@ class BatchTable:
     def partition(self, batch_id: int) -> str:
         return f"{self.path}/{BATCH_COLUMN}={int(batch_id)}"
 
+    def complete(self, partition: str) -> str | None:
+        """Folder of the attempt that was written to its end."""
+        attempts = [f"{partition}/{name}" for name in list_names(self.spark, partition)]
+        return next((path for path in attempts if path_exists(self.spark, f"{path}/_SUCCESS")), None)
+
     def committed(self, batch_id: int) -> bool:
-        return path_exists(self.spark, f"{self.partition(batch_id)}/_SUCCESS")
+        return self.complete(self.partition(batch_id)) is not None
 
     def write(self, df: DataFrame, batch_id: int) -> None:
-        """Store the rows of micro-batch `batch_id` once; a replay of a committed batch is a no-op.
-
-        A partition left without its commit marker by a crash mid-write makes the write fail
-        rather than guess; it must be inspected before the stream resumes.
-        """
+        """Store the rows of micro-batch `batch_id` once; a replay of a committed batch is a no-op."""
         if self.committed(batch_id):
             return
-        df.select(*self.schema.fieldNames()).write.mode("errorifexists").parquet(self.partition(batch_id))
+        partition = self.partition(batch_id)
+        attempt = len(list_names(self.spark, partition))
+        (df.select(*self.schema.fieldNames()).write.mode("errorifexists")
+         .parquet(f"{partition}/{ATTEMPT_COLUMN}={attempt}"))
 
     def read(self, before: int | None = None, with_batch: bool = False) -> DataFrame:
         """All rows, or rows of micro-batches before `before`; empty when nothing was written."""
         full = T.StructType(self.schema.fields + [T.StructField(BATCH_COLUMN, T.LongType())])
-        if not path_exists(self.spark, self.path):
-            df = self.spark.createDataFrame([], full)
-        else:
-            df = self.spark.read.schema(full).parquet(self.path)
-        if before is not None:
-            df = df.where(F.col(BATCH_COLUMN) < before)
+        partitions = [name for name in list_names(self.spark, self.path) if name.startswith(f"{BATCH_COLUMN}=")
+                      and (before is None or int(name.split("=")[1]) < before)]
+        paths = [path for name in partitions if (path := self.complete(f"{self.path}/{name}"))]
+        df = (self.spark.read.schema(full).option("basePath", self.path).parquet(*paths).select(*full.fieldNames())
+              if paths else self.spark.createDataFrame([], full))
         return df if with_batch else df.drop(BATCH_COLUMN)
 
 
