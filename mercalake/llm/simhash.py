@@ -131,7 +131,10 @@ def fingerprint_links(fingerprints: DataFrame, max_bits: int = 4) -> DataFrame:
     """(src, dst) links that connect all fingerprints reachable by steps of at most `max_bits` (4 or fewer) bits."""
     if not 0 <= max_bits <= 4:
         raise ValueError("the keys find differences of at most 4 bits")
-    filed = fingerprints.select("fingerprint").distinct().mapInArrow(_file, "key bigint, fingerprint bigint")
+    # Each small row becomes a hundred, so the rows are spread out before and not by their size.
+    tasks = int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    filed = (fingerprints.select("fingerprint").distinct().repartition(tasks, "fingerprint")
+             .mapInArrow(_file, "key bigint, fingerprint bigint"))
     # A key's fingerprints are dealt into blocks, and every two blocks meet in one group of rows.
     blocks = (filed.groupBy("key").count().where("count > 1")
               .select("key", F.ceil(F.col("count") / BLOCK).cast("int").alias("blocks")))
