@@ -47,7 +47,8 @@ class WordEncoder:
         plain = [word for word in parts if word.isalpha() and "İ" not in word]
         for start in range(0, len(plain), 1000):
             portion = plain[start:start + 1000]
-            ids = np.array(self.letters.encode(" ".join(portion), add_special_tokens=False).ids, dtype="<u4")
+            encoded = self.letters.encode_batch_fast([" ".join(portion)], add_special_tokens=False)[0]
+            ids = np.array(encoded.ids, dtype="<u4")
             self._keep(portion, ids, np.flatnonzero(self.ends_word[ids]) + 1)
         rest = list(parts.difference(plain))
         if rest:
