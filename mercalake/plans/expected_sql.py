@@ -516,7 +516,72 @@ SELECT coalesce(s.str_linha, p.str_linha) AS str_linha, coalesce(s.ano, p.ano) A
 FROM sales s FULL JOIN posts p ON p.str_linha = s.str_linha AND p.ano = s.ano AND p.mes = s.mes
 """
 
+QUANTITY_HISTORY = f"""
+WITH per_load AS (
+  SELECT *, coalesce(CAST(q AS VARCHAR), 'none') AS shown,
+         row_number() OVER (PARTITION BY {RAW_KEY}, data_carga ORDER BY arquivo_origem DESC, q DESC NULLS LAST) AS rn
+  FROM (SELECT *, {_int('QTD_VENDA')} AS q FROM ({BRONZE_SALES}))),
+changes AS (
+  SELECT *, lag(shown) OVER (PARTITION BY {RAW_KEY} ORDER BY data_carga) AS shown_before FROM per_load WHERE rn = 1)
+SELECT {RAW_KEY}, q AS int_qtd_venda, data_carga AS valid_from,
+       lead(data_carga) OVER (PARTITION BY {RAW_KEY} ORDER BY data_carga) AS valid_to
+FROM changes WHERE shown_before IS DISTINCT FROM shown
+"""
+
+_LAST_FILE = "(SELECT arquivo_origem FROM landed_sales ORDER BY data_carga DESC, arquivo_origem DESC LIMIT 1)"
+_KEPT_WITHOUT_LAST_FILE = KEPT_RAW_SALES.replace(
+    "FROM landed_sales", f"FROM landed_sales WHERE arquivo_origem IS DISTINCT FROM {_LAST_FILE}")
+
+RETRACTED_SALES = f"""
+SELECT {", ".join("b." + column for column in RAW_KEY.split(", "))},
+       b.q AS old_qtd, a.arquivo_origem AS new_file, a.q AS new_qtd
+FROM ({KEPT_RAW_SALES}) b LEFT JOIN ({_KEPT_WITHOUT_LAST_FILE}) a
+  ON {" AND ".join(f"a.{column} IS NOT DISTINCT FROM b.{column}" for column in RAW_KEY.split(", "))}
+WHERE b.arquivo_origem IS NOT DISTINCT FROM {_LAST_FILE}
+"""
+
+NAME_SPELLINGS = f"""
+WITH names AS (
+  SELECT 'marca' AS kind, str_marca AS spelling FROM ({SILVER_SALES})
+  UNION ALL SELECT 'linha', str_linha FROM ({SILVER_SALES})),
+counted AS (
+  SELECT kind, spelling, count(*) AS rows,
+         trim(regexp_replace(lower(nfc_normalize(spelling)), '[\\s\\p{{Z}}]+', ' ', 'g'), ' ') AS name
+  FROM names WHERE spelling IS NOT NULL GROUP BY kind, spelling)
+SELECT kind, spelling, first_value(spelling) OVER (PARTITION BY kind, name ORDER BY rows DESC, spelling) AS unified, rows
+FROM counted
+"""
+
+_PENDING_POSTS = f"""
+SELECT p.id, max(p.msg) AS text FROM ({SILVER_POSTS}) p
+WHERE p.id IS NOT NULL AND NOT EXISTS (
+  SELECT 1 FROM scorer_replies r WHERE r.id = p.id AND r.error IS NULL AND len(r.sentiment) > 0)
+GROUP BY p.id
+"""
+
+PENDING_SCORES = f"""
+SELECT p.id, 'pt-BR' AS language, CASE WHEN NOT p.empty THEN s.label END AS label,
+       CASE WHEN p.empty THEN 'InvalidDocument: Document text is empty.' END AS error,
+       EXISTS (SELECT 1 FROM ({FAILED_SCORES}) f WHERE f.id = p.id) AS retried
+FROM (SELECT *, NOT regexp_matches(coalesce(text, ''), '[^\\s\\p{{Z}}]') AS empty FROM ({_PENDING_POSTS})) p
+LEFT JOIN ({_lexicon_scores(_PENDING_POSTS, 'id', 'text', "'pt'")}) s ON s.k = p.id
+"""
+
+ERASED_POSTS = " UNION ALL ".join(
+    f"""SELECT '{name}' AS table_name, count(*) FILTER (WHERE gone) AS removed, count(*) FILTER (WHERE NOT gone) AS kept
+FROM (SELECT EXISTS (SELECT 1 FROM posts e WHERE e.id = t.id AND e."user".screen_name = 'ofertas_relampago_br') AS gone
+      FROM ({rows}) t)"""
+    for name, rows in {**{name: f"SELECT id FROM {name}" for name in ("posts", "search_hits", "scorer_replies",
+                                                                      "sentiment_labels")},
+                       "silver_tweets": SILVER_POSTS, "gold_tweets": SILVER_POSTS,
+                       "tweets_linhas_mais_vendidas": TOP_LINE_POSTS}.items())
+
 ORACLE_SQL: dict[str, str] = {
+    "sales_quantity_history": QUANTITY_HISTORY,
+    "retract_sales_load": RETRACTED_SALES,
+    "unify_sales_names": NAME_SPELLINGS,
+    "score_pending_posts": PENDING_SCORES,
+    "erase_author": ERASED_POSTS,
     "line_sales_and_mentions": LINE_SALES_AND_MENTIONS,
     "mentions_per_line_hourly": LINE_HOURS,
     "sliding_brand_mentions": BRAND_WINDOWS,

@@ -68,24 +68,29 @@ def merge_bronze_sales(lake: Lakehouse, batches: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- silver
 
 
-def latest_raw_sales(rows: DataFrame) -> DataFrame:
-    """One row per raw sale (raw key, exact text, null equal to null) from its latest load.
-
-    Works on landed rows or on bronze: per raw key and file only the file's first load
-    counts (the bronze rule), and among those the latest load wins, then the greatest file
-    name, then the greatest typed quantity (nulls last). Two sales of one brand, line and
-    day are duplicates: one is kept, not summed. Returns the raw key, `arquivo_origem`,
-    `data_carga` and `int_qtd_venda` of the kept row.
+def first_file_loads(rows: DataFrame) -> DataFrame:
+    """One row per raw sale and file: its first load there, with the greatest typed quantity.
 
-    The first step is a hash aggregate combined map-side, so a raw key holding a large share
-    of the rows reaches the second step as one row per file.
+    That is the bronze rule, so landed rows and bronze rows give the same. A hash aggregate
+    combined map-side: a raw key holding a large share of the rows leaves one row per file.
     """
     quantity = lenient_int(F.col("QTD_VENDA"))
     per_file = (rows.groupBy(*RAW_KEY, "arquivo_origem")
                 .agg(F.min(time_then_int_first(F.col("data_carga"), quantity)).alias("_code")))
     load, best = decode_first(F.col("_code"))
-    first_loads = per_file.select(*RAW_KEY, "arquivo_origem", load.alias("data_carga"), best.alias("int_qtd_venda"))
-    return keep_max(first_loads, RAW_KEY, [F.col("data_carga"), F.col("arquivo_origem"), F.col("int_qtd_venda")])
+    return per_file.select(*RAW_KEY, "arquivo_origem", load.alias("data_carga"), best.alias("int_qtd_venda"))
+
+
+def latest_raw_sales(rows: DataFrame) -> DataFrame:
+    """One row per raw sale (raw key, exact text, null equal to null) from its latest load.
+
+    Per raw key and file only the file's first load counts; among those the latest load wins,
+    then the greatest file name, then the greatest typed quantity (nulls last). Two sales of
+    one brand, line and day are duplicates: one is kept, not summed. Returns the raw key,
+    `arquivo_origem`, `data_carga` and `int_qtd_venda` of the kept row.
+    """
+    return keep_max(first_file_loads(rows), RAW_KEY,
+                    [F.col("data_carga"), F.col("arquivo_origem"), F.col("int_qtd_venda")])
 
 
 def type_sales(raw: DataFrame) -> DataFrame:
@@ -175,8 +180,11 @@ def refresh_gold_sales(lake: Lakehouse) -> DataFrame | None:
     Returns None (and writes nothing) when silver is missing or empty.
     """
     silver = lake.read_non_empty("silver", "vendas")
-    if silver is None:
-        return None
+    return None if silver is None else write_gold_sales(lake, silver)
+
+
+def write_gold_sales(lake: Lakehouse, silver: DataFrame) -> DataFrame:
+    """Overwrite the six gold sales tables from `silver` and report rows and totals of each."""
     report = []
     for name, table in summaries(silver).items():
         lake.overwrite(table, "gold", name)

@@ -4,11 +4,17 @@ from __future__ import annotations
 
 import pytest
 
-from mercalake.plans import export, files, posts, refresh, sales, sales_reports, sentiment, top_line
+from mercalake.plans import (erasure, export, files, pending_scores, posts, refresh, sales, sales_changes, sales_reports,
+                             sentiment, top_line)
 from mercalake.plans.expected_sql import ORACLE_SQL
 from tests.compare import assert_same_rows
 
 QUERIES = {
+    "sales_quantity_history": sales_changes.sales_quantity_history,
+    "retract_sales_load": sales_changes.retract_sales_load,
+    "unify_sales_names": sales_changes.unify_sales_names,
+    "score_pending_posts": pending_scores.score_pending_posts,
+    "erase_author": erasure.erase_author,
     "bronze_sales_load": sales.bronze_sales_load,
     "silver_sales_refresh": sales.silver_sales_refresh,
     "sales_by_month": sales.sales_by_month,
