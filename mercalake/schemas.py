@@ -54,6 +54,7 @@ TOP_LINE_POSTS = struct(("id", L), ("usuario", S), ("msg", S), ("dt_tweet", D),
 
 # Input tables by name, as stored in a folder of Parquet files.
 INPUTS = {
+    "workbooks": struct(("path", S), ("name", S), ("content", T.BinaryType())),
     "source_files": SOURCE_FILES,
     "landed_sales": LANDED_SALES,
     "posts": POSTS,
