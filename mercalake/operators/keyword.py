@@ -10,10 +10,13 @@ keys (a product line name) is therefore never the join key unless nothing rarer
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import DataFrame, functions as F
 
 from mercalake.operators.topk import top_k_per_group
+from mercalake.session import StoredTables
 
 # Anchor of a key without tokens; every document carries it, so such a key matches all.
 _EMPTY = ""
@@ -51,7 +54,19 @@ def match_keys(docs: DataFrame, doc_tokens: str, keys: DataFrame, key_cols: Sequ
 
 
 def newest_matches(docs: DataFrame, doc_tokens: str, keys: DataFrame, key_cols: Sequence[str],
-                   key_tokens: str, order: Sequence[Column], k: int) -> DataFrame:
-    """At most `k` matching docs per key, the first by `order` (e.g. newest first)."""
-    matched = match_keys(docs, doc_tokens, keys, key_cols, key_tokens)
-    return top_k_per_group(matched, key_cols, order, k)
+                   key_tokens: str, newest: Sequence[str], k: int) -> DataFrame:
+    """At most `k` matching docs per key, those greatest in the columns `newest` (say time, then id).
+
+    `newest` must tell all docs apart. Keys with the same words share one search. Both inputs are
+    stored first, so that words are cut once and texts are only read for the docs that are kept.
+    """
+    tables = StoredTables(docs.sparkSession, "keyword-search")
+    docs = tables.store(docs)
+    keys = tables.store(keys.select(*key_cols, F.sort_array(F.array_distinct(key_tokens)).alias("_set")))
+    sets = keys.select("_set", F.col("_set").alias("_words_of_set")).distinct()
+    matched = match_keys(docs.select(*newest, doc_tokens), doc_tokens, sets, ["_set"], "_words_of_set")
+    kept = top_k_per_group(matched.drop(doc_tokens), ["_set"], [F.col(c).desc() for c in newest], k)
+    found = kept.select("_set", *(F.col(c).alias(f"_{c}") for c in newest))
+    same_doc = reduce(and_, (F.col(c).eqNullSafe(F.col(f"_{c}")) for c in newest))
+    return (found.join(docs.drop(doc_tokens), same_doc).join(keys, "_set")
+            .drop("_set", *(f"_{c}" for c in newest)))

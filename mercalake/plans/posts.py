@@ -134,8 +134,8 @@ def searchable_posts(posts: DataFrame, lang: str = "pt") -> DataFrame:
                          F.col("created_at").alias("data"), tokens(F.col("text")).alias("_words"))
 
 
-def newest_first() -> list[Column]:
-    return [F.col("data").desc(), F.col("id").desc()]
+# Posts are ranked by time, then id, both descending.
+NEWEST = ["data", "id"]
 
 
 def search_posts(posts: DataFrame, keys: DataFrame, k: int = SEARCH_LIMIT,
@@ -144,7 +144,7 @@ def search_posts(posts: DataFrame, keys: DataFrame, k: int = SEARCH_LIMIT,
     key_words = keys.select("marca", "linha",
                             tokens(search_phrase(F.col("marca"), F.col("linha"))).alias("_kw"))
     found = newest_matches(searchable_posts(posts, lang), "_words", key_words, ["marca", "linha"],
-                           "_kw", newest_first(), k)
+                           "_kw", NEWEST, k)
     return found.select("marca", "linha", "id", "usuario", "mensagem", "data")
 
 

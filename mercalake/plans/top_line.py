@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from mercalake.functions import flatten_newlines, search_phrase, tokens
 from mercalake.operators.keyword import newest_matches
 from mercalake.plans.inputs import input_table
-from mercalake.plans.posts import SEARCH_LIMIT, newest_first, searchable_posts
+from mercalake.plans.posts import NEWEST, SEARCH_LIMIT, searchable_posts
 from mercalake.plans.sales import best_lines, lake_for, line_month_totals
 from mercalake.plans.sentiment import lexicon_entries, score_text
 from mercalake.sources.tables import Lakehouse
@@ -26,7 +26,7 @@ def posts_about_best_line(line_month: DataFrame, posts: DataFrame, keyword: str,
     keys = best.select(F.col("str_linha"),
                        tokens(search_phrase(F.lit(keyword), F.col("str_linha"))).alias("_kw"))
     found = newest_matches(searchable_posts(posts, lang), "_words", keys, ["str_linha"], "_kw",
-                           newest_first(), k)
+                           NEWEST, k)
     return found.select("id", "usuario", flatten_newlines(F.col("mensagem")).alias("msg"),
                         F.to_date("data").alias("dt_tweet"), "str_linha")
 

@@ -40,14 +40,14 @@ def publish_jdbc(df: DataFrame, url: str, table: str, properties: dict[str, str]
 
 
 # The best-selling line of a month, as the serving database is asked before the top-line search.
+# Without WITH, since Spark puts the query inside another one, where some databases reject that.
 BEST_LINE_QUERY = """
-WITH ranked AS (
+SELECT str_linha, qtd FROM (
   SELECT str_linha, qtd,
          ROW_NUMBER() OVER (ORDER BY qtd DESC, str_linha ASC) AS position
   FROM tabela4_linha_ano_mes
   WHERE ano = {year} AND mes = {month} AND str_linha IS NOT NULL
-)
-SELECT str_linha, qtd FROM ranked WHERE position = 1
+) ranked WHERE position = 1
 """
 
 
