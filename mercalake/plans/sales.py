@@ -14,7 +14,7 @@ from mercalake.functions import composite_key, lenient_date, lenient_int, strip_
 from mercalake.operators import first_batch_rows, insert_missing, keep_max, rank_within
 from mercalake.operators.packed import decode_first, time_then_int_first
 from mercalake.plans.inputs import input_table
-from mercalake.session import fresh_workspace
+from mercalake.session import StoredTables, fresh_workspace
 from mercalake.sources.tables import Lakehouse
 
 RAW_KEY = ["ID_MARCA", "MARCA", "ID_LINHA", "LINHA", "DATA_VENDA"]
@@ -53,15 +53,36 @@ def bronze_sales_rows(landed: DataFrame) -> DataFrame:
     return first_batch_rows(landed.select(*LANDED_COLUMNS), BRONZE_KEY, "data_carga")
 
 
+def files_loaded_again(batches: DataFrame, stored: DataFrame | None) -> DataFrame:
+    """(file) of `batches` with several load times there, or with rows in `stored`."""
+    loads = batches.groupBy("arquivo_origem").agg((F.min("data_carga") < F.max("data_carga")).alias("_again"))
+    if stored is not None:
+        known = stored.select(F.col("arquivo_origem").alias("_known"), F.lit(True).alias("_stored")).distinct()
+        loads = (loads.join(known, F.col("arquivo_origem").eqNullSafe(F.col("_known")), "left")
+                 .withColumn("_again", F.col("_again") | F.coalesce("_stored", F.lit(False))))
+    return loads.where("_again").select(F.col("arquivo_origem").alias("file"))
+
+
 def merge_bronze_sales(lake: Lakehouse, batches: DataFrame) -> DataFrame:
     """Insert-only merge of one or more load batches into bronze `vendas`.
 
     Creates the table from the first run. Rerunning a merged batch adds nothing, because
-    every one of its keys is already stored. Returns the inserted rows.
+    every one of its keys is already stored. The key holds the file, so only files that are
+    loaded again are compared, with stored rows of the same files; all others pass without
+    a shuffle. Returns the inserted rows.
     """
-    incoming = bronze_sales_rows(batches)
-    new_rows = insert_missing(lake.read("bronze", "vendas"), incoming, BRONZE_KEY)
-    lake.append(new_rows.select(*LANDED_COLUMNS), "bronze", "vendas")
+    batches = batches.select(*LANDED_COLUMNS).where("data_carga IS NOT NULL")
+    stored = lake.read("bronze", "vendas")
+    # Stored first, so that Spark knows its real size when it plans the joins.
+    again = StoredTables(lake.spark, "files-loaded-again").store(files_loaded_again(batches, stored))
+
+    def of_files(rows: DataFrame, how: str) -> DataFrame:
+        return rows.join(again, F.col("arquivo_origem").eqNullSafe(F.col("file")), how)
+
+    compared = insert_missing(None if stored is None else of_files(stored, "left_semi"),
+                              bronze_sales_rows(of_files(batches, "left_semi")), BRONZE_KEY)
+    new_rows = of_files(batches, "left_anti").unionByName(compared)
+    lake.append(new_rows, "bronze", "vendas")
     return new_rows
 
 

@@ -106,6 +106,20 @@ def test_batch_by_batch_equals_one_run(spark, small_dir):
     assert stepwise.exceptAll(at_once).isEmpty() and at_once.exceptAll(stepwise).isEmpty()
 
 
+def test_only_files_loaded_again_are_compared(spark):
+    # Made-up loads for the test: file C arrives twice at once, B is new, A and the unnamed file are stored.
+    later = dt.datetime(2022, 6, 3)
+    rows = [(*row[:6], name, load) for row in FILE_B for name, load in
+            [(A, LOAD_B), (None, LOAD_B), (B, LOAD_B), ("C", LOAD_B), ("C", later)]]
+    stored = _frame(spark, [(*row[:6], name, LOAD_A) for row in FILE_B[:1] for name in (A, None)])
+    again = sales.files_loaded_again(_frame(spark, rows), stored)
+    assert {r["file"] for r in again.collect()} == {A, None, "C"}
+    lake = Lakehouse(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    lake.append(stored, "bronze", "vendas")
+    added = sales.merge_bronze_sales(lake, _frame(spark, rows)).groupBy("arquivo_origem", "data_carga").count().collect()
+    assert {(r[0], r[1]): r[2] for r in added} == {(A, LOAD_B): 1, (None, LOAD_B): 1, (B, LOAD_B): 2, ("C", LOAD_B): 2}
+
+
 def test_silver_from_bronze_equals_silver_from_landed(spark, small_dir):
     landed = input_table(spark, small_dir, "landed_sales")
     via_bronze = sales.silver_sales(sales.bronze_sales_rows(landed))
