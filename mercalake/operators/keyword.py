@@ -18,8 +18,29 @@ from pyspark.sql import DataFrame, functions as F
 from mercalake.operators.topk import top_k_per_group
 from mercalake.session import StoredTables
 
-# Anchor of a key without tokens; every document carries it, so such a key matches all.
-_EMPTY = ""
+
+def _match_sets(docs: DataFrame, doc_tokens: str, sets: DataFrame) -> DataFrame:
+    """The docs with a column `_set` for each of the distinct word sets `_set` that they hold.
+
+    `sets` should be a stored table: whether it holds the empty set, which all docs with a token
+    array match, is looked up first. Docs and sets that are null match nothing.
+    """
+    exploded = docs.select("*", F.explode(F.array_distinct(doc_tokens)).alias("_tok"))
+    set_words = sets.select("_set", F.explode("_set").alias("_tok"))
+
+    # Document frequency of the tokens that sets use (a semi join keeps the aggregate small).
+    frequency = (exploded.select("_tok").join(set_words.select("_tok").distinct(), "_tok", "left_semi")
+                 .groupBy("_tok").agg(F.count(F.lit(1)).alias("_df")))
+    anchors = (set_words.join(frequency, "_tok", "left").groupBy("_set")
+               .agg(F.min(F.struct(F.coalesce("_df", F.lit(0)).alias("df"), F.col("_tok").alias("tok")))
+                    .getField("tok").alias("_tok")))
+
+    matched = (exploded.join(anchors, "_tok").where(F.size(F.array_except("_set", doc_tokens)) == 0)
+               .select(*docs.columns, "_set"))
+    if sets.where(F.size("_set") == 0).isEmpty():
+        return matched
+    return matched.unionByName(docs.where(F.col(doc_tokens).isNotNull())
+                               .withColumn("_set", F.array().cast("array<string>")))
 
 
 def match_keys(docs: DataFrame, doc_tokens: str, keys: DataFrame, key_cols: Sequence[str],
@@ -27,30 +48,11 @@ def match_keys(docs: DataFrame, doc_tokens: str, keys: DataFrame, key_cols: Sequ
     """(key, doc) pairs where the doc's tokens include every token of the key.
 
     `docs` holds a token array column `doc_tokens`; `keys` holds `key_cols` and a token
-    array `key_tokens`. Returns the doc columns plus `key_cols`.
+    array `key_tokens`. Returns the doc columns plus `key_cols`. A key without tokens matches
+    every doc. Keys with the same words share one search.
     """
-    keys = keys.select(*key_cols, F.array_distinct(F.col(key_tokens)).alias("_ktoks"))
-    doc_words = F.array_union(F.array_distinct(F.col(doc_tokens)), F.array(F.lit(_EMPTY)))
-    exploded = docs.select(*docs.columns, F.explode(doc_words).alias("_tok"))
-
-    # Document frequency of the tokens that keys use (a semi join keeps the aggregate small).
-    key_vocab = keys.select(F.explode(
-        F.when(F.size("_ktoks") > 0, F.col("_ktoks")).otherwise(F.array(F.lit(_EMPTY)))
-    ).alias("_tok")).distinct()
-    frequency = (exploded.select("_tok").join(key_vocab, "_tok", "left_semi")
-                 .groupBy("_tok").agg(F.count(F.lit(1)).alias("_df")))
-
-    key_words = keys.select(*key_cols, "_ktoks", F.explode(
-        F.when(F.size("_ktoks") > 0, F.col("_ktoks")).otherwise(F.array(F.lit(_EMPTY)))
-    ).alias("_tok"))
-    anchors = (key_words.join(frequency, "_tok", "left")
-               .groupBy(*key_cols, "_ktoks")
-               .agg(F.min(F.struct(F.coalesce("_df", F.lit(0)).alias("df"), F.col("_tok").alias("tok")))
-                    .getField("tok").alias("_tok")))
-
-    candidates = exploded.join(anchors, "_tok", "inner")
-    matched = candidates.where(F.size(F.array_except("_ktoks", F.col(doc_tokens))) == 0)
-    return matched.drop("_tok", "_ktoks")
+    keys = keys.select(*key_cols, F.sort_array(F.array_distinct(key_tokens)).alias("_set"))
+    return _match_sets(docs, doc_tokens, keys.select("_set").distinct()).join(keys, "_set").drop("_set")
 
 
 def newest_matches(docs: DataFrame, doc_tokens: str, keys: DataFrame, key_cols: Sequence[str],
@@ -63,8 +65,7 @@ def newest_matches(docs: DataFrame, doc_tokens: str, keys: DataFrame, key_cols:
     tables = StoredTables(docs.sparkSession, "keyword-search")
     docs = tables.store(docs)
     keys = tables.store(keys.select(*key_cols, F.sort_array(F.array_distinct(key_tokens)).alias("_set")))
-    sets = keys.select("_set", F.col("_set").alias("_words_of_set")).distinct()
-    matched = match_keys(docs.select(*newest, doc_tokens), doc_tokens, sets, ["_set"], "_words_of_set")
+    matched = _match_sets(docs.select(*newest, doc_tokens), doc_tokens, keys.select("_set").distinct())
     kept = top_k_per_group(matched.drop(doc_tokens), ["_set"], [F.col(c).desc() for c in newest], k)
     found = kept.select("_set", *(F.col(c).alias(f"_{c}") for c in newest))
     same_doc = reduce(and_, (F.col(c).eqNullSafe(F.col(f"_{c}")) for c in newest))
