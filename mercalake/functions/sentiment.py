@@ -1,62 +1,27 @@
 """Lexicon sentiment rule as column expressions.
 
 A lexicon entry is (language, term, flags) with flag bits POSITIVE, NEGATIVE and NEGATOR;
-a term listed with several polarities carries several bits. Scoring is a projection over
-a token array: no shuffle, no Python.
+a term listed with several polarities carries several bits.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import Column, functions as F
 
 POSITIVE, NEGATIVE, NEGATOR = 1, 2, 4
 FLAG_OF_POLARITY = {"positive": POSITIVE, "negative": NEGATIVE, "negator": NEGATOR}
 LABELS = ("positive", "negative", "mixed", "neutral")
-_SEP = "\u0001"
-
-
-def lexicon_map(entries: Iterable[tuple[str, str, int]]) -> Column:
-    """Map literal from `lang SEP term` to its flag bits."""
-    keys, values = [], []
-    for lang, term, flags in sorted(entries):
-        keys.append(F.lit(f"{lang}{_SEP}{term}"))
-        values.append(F.lit(int(flags)))
-    if not keys:
-        return F.create_map().cast("map<string,int>")
-    return F.map_from_arrays(F.array(*keys), F.array(*values))
-
-
-def token_flags(token_array: Column, lang: Column, lexicon: Column) -> Column:
-    """Flag bits of every token in the post's language (0 for words not in the lexicon)."""
-    return F.transform(
-        token_array,
-        lambda t: F.coalesce(F.try_element_at(lexicon, F.concat(lang, F.lit(_SEP), t)), F.lit(0)),
-    )
 
 
 def _has(bits: Column, flag: int) -> Column:
     return bits.bitwiseAND(F.lit(flag)) != 0
 
 
-def polarity_counts(flags: Column) -> tuple[Column, Column]:
-    """(positives, negatives) after negation: a negator just before a word reverses it.
-
-    `flags` must be a column reference (it is read twice).
-    """
-    previous = F.concat(F.array(F.lit(0)), F.slice(flags, 1, F.greatest(F.size(flags) - 1, F.lit(0))))
-    pairs = F.arrays_zip(flags.alias("f"), previous.alias("p"))
-
-    def counted(bit_kept: int, bit_reversed: int) -> Column:
-        per_token = F.transform(
-            pairs,
-            lambda x: (F.when(_has(x["f"], bit_kept) & ~_has(x["p"], NEGATOR), 1).otherwise(0)
-                       + F.when(_has(x["f"], bit_reversed) & _has(x["p"], NEGATOR), 1).otherwise(0)),
-        )
-        return F.aggregate(per_token, F.lit(0), lambda acc, v: acc + v)
-
-    return counted(POSITIVE, NEGATIVE), counted(NEGATIVE, POSITIVE)
+def word_polarity(flags: Column) -> tuple[Column, Column]:
+    """(positive, negative) as 0 or 1 for one word; NEGATOR in its flags means that one stands before it."""
+    reversed_, positive, negative = _has(flags, NEGATOR), _has(flags, POSITIVE), _has(flags, NEGATIVE)
+    return (F.when(reversed_, negative).otherwise(positive).cast("int"),
+            F.when(reversed_, positive).otherwise(negative).cast("int"))
 
 
 def polarity_label(text: Column, positives: Column, negatives: Column) -> Column:

@@ -11,7 +11,7 @@ from mercalake.operators.batch_scoring import Scorer, score_batches
 from mercalake.plans.inputs import input_table
 from mercalake.plans.posts import silver_posts_from_hits
 from mercalake.plans.sales import lake_for
-from mercalake.plans.sentiment import (SERVICE_LANGUAGE, Lexicon, failed_replies, first_label, lexicon_entries,
+from mercalake.plans.sentiment import (SERVICE_LANGUAGE, failed_replies, first_label, normalized_lexicon,
                                        score_text)
 from mercalake.sources.tables import Lakehouse
 
@@ -23,11 +23,11 @@ _REPLIES = ("bronze", "scorer_replies")
 TableScorer = Callable[[DataFrame], DataFrame]
 
 
-def lexicon_scorer(entries: Lexicon) -> TableScorer:
+def lexicon_scorer(lexicon: DataFrame) -> TableScorer:
     """Labels by the word lexicon; a text without any character but white space is an error."""
     def score(posts: DataFrame) -> DataFrame:
         empty = F.coalesce(F.regexp_replace("text", r"[\s\p{Z}]+", ""), F.lit("")) == ""
-        return (score_text(posts, "text", SERVICE_LANGUAGE, entries)
+        return (score_text(posts, "text", SERVICE_LANGUAGE, lexicon)
                 .withColumn("error", F.when(empty, EMPTY_TEXT)).withColumn("label", F.when(~empty, F.col("label"))))
     return score
 
@@ -58,7 +58,7 @@ def score_pending_posts(spark: SparkSession, tables_dir: str, scorer: TableScore
     replies = lake.read(*_REPLIES, schemas.SCORER_REPLIES)
     if replies is None:
         replies = input_table(spark, tables_dir, "scorer_replies")
-    scorer = scorer or lexicon_scorer(lexicon_entries(input_table(spark, tables_dir, "sentiment_lexicon")))
+    scorer = scorer or lexicon_scorer(normalized_lexicon(input_table(spark, tables_dir, "sentiment_lexicon")))
     pending = pending_posts(silver_posts_from_hits(input_table(spark, tables_dir, "search_hits")), replies)
     scored = scorer(pending).select("id", "language", "label", "error", "retried")
     lake.overwrite(scored, "reports", "scored_posts")

@@ -233,30 +233,34 @@ def post_key_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
     return unmatched_keys(silver, dimension)
 
 
-def author_groups(posts: DataFrame, hits: DataFrame) -> DataFrame:
-    """Author names linked by a shared handle or a shared post id, grouped transitively.
+def _author_links(posts: DataFrame, hits: DataFrame) -> DataFrame:
+    """Distinct (name, link): an author name with a handle or a post id seen beside it."""
+    by_handle = posts.select(F.col("user.name").alias("name"), F.concat(F.lit("h:"), "user.screen_name").alias("link"))
+    by_post = posts.select(F.col("user.name").alias("name"), F.concat(F.lit("p:"), "id").alias("link"))
+    by_hit = hits.select(F.col("usuario").alias("name"), F.concat(F.lit("p:"), "id").alias("link"))
+    return by_handle.unionByName(by_post).unionByName(by_hit).where("name IS NOT NULL").distinct()
+
+
+def shared_links(posts: DataFrame, hits: DataFrame) -> DataFrame:
+    """(src, dst): names that share a handle or a post id, each with the smallest name there.
 
-    Names and link keys form a bipartite graph (name -- handle, name -- post id); its
-    connected components are the accounts. Only distinct (name, link) pairs enter the graph,
-    so a heavy poster adds one edge per name, not one per post.
+    Nearly all links belong to one name; those go before the names are joined, so the pairs
+    follow renames and not posts.
     """
-    by_handle = posts.where(F.col("user.screen_name").isNotNull()).select(
-        F.col("user.name").alias("name"), F.concat(F.lit("h:"), F.col("user.screen_name")).alias("link"))
-    by_post = posts.select(F.col("user.name").alias("name"),
-                           F.concat(F.lit("p:"), F.col("id").cast("string")).alias("link"))
-    by_hit = hits.select(F.col("usuario").alias("name"),
-                         F.concat(F.lit("p:"), F.col("id").cast("string")).alias("link"))
-    pairs = (by_handle.unionByName(by_post).unionByName(by_hit)
-             .where(F.col("name").isNotNull()).distinct())
-    names = pairs.select(F.concat(F.lit("n:"), F.col("name")).alias("node")).distinct()
-    edges = pairs.select(F.concat(F.lit("n:"), F.col("name")).alias("src"), F.col("link").alias("dst"))
-    components = connected_components(names, edges)
-    # Name nodes sort as "n:<name>" and links as "h:..."/"p:...", so the component id may be
-    # a link; the group name is therefore the smallest member name, found by aggregation.
-    members = components.select(F.substring("node", 3, 1 << 30).alias("usuario"), "component")
-    groups = members.groupBy("component").agg(F.min("usuario").alias("group_name"),
-                                               F.count(F.lit(1)).cast("bigint").alias("group_size"))
-    return members.join(groups, "component").select("usuario", "group_name", "group_size")
+    links = _author_links(posts, hits)
+    shared = (links.groupBy("link").agg(F.min("name").alias("dst"), F.max("name").alias("_last"))
+              .where("dst != _last").select("link", "dst"))
+    return links.join(shared, "link").where("name != dst").select(F.col("name").alias("src"), "dst").distinct()
+
+
+def author_groups(posts: DataFrame, hits: DataFrame) -> DataFrame:
+    """Author names linked by a shared handle or a shared post id, grouped transitively."""
+    names = (posts.select(F.col("user.name").alias("node")).unionByName(hits.select(F.col("usuario").alias("node")))
+             .where("node IS NOT NULL").distinct())
+    groups = connected_components(names, shared_links(posts, hits)).select(
+        F.col("node").alias("usuario"), F.col("component").alias("group_name"))
+    sizes = groups.groupBy("group_name").agg(F.count(F.lit(1)).alias("group_size"))
+    return groups.join(sizes, "group_name").select("usuario", "group_name", "group_size")
 
 
 def user_rename_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from mercalake.functions import normalized, strip_white, tokens
-from mercalake.functions.sentiment import (FLAG_OF_POLARITY, lexicon_map, polarity_counts,
-                                           polarity_label, token_flags)
+from mercalake.functions.sentiment import (FLAG_OF_POLARITY, NEGATIVE, NEGATOR, POSITIVE, polarity_label,
+                                           word_polarity)
 from mercalake.operators import insert_missing
 from mercalake.plans.inputs import input_table
 from mercalake.plans.posts import latest_copies, silver_posts_from_hits
@@ -14,8 +14,6 @@ from mercalake.plans.sales import (SUMMARIES, brand_line_dimension_rows, lake_fo
                                    silver_sales_from_landed, sum_quantity)
 from mercalake.sources.tables import Lakehouse
 
-# Most lexicon entries inlined into a scoring expression; larger lexicons are joined instead.
-MAX_LEXICON_ENTRIES = 50_000
 GOLD_POST_KEY = ["chave", "id", "usuario", "msg", "dt_tweet"]
 GOLD_POST_COLUMNS = ["chave", "id", "usuario", "msg", "sentiment", "dt_tweet", "data_carga"]
 SERVICE_LANGUAGE = "pt"
@@ -32,78 +30,42 @@ def normalized_lexicon(lexicon: DataFrame) -> DataFrame:
             .groupBy("lang", "term").agg(F.bit_or("flag").alias("flags")))
 
 
-Lexicon = list[tuple[str, str, int]] | DataFrame
-
-
-def lexicon_entries(lexicon: DataFrame, max_entries: int = MAX_LEXICON_ENTRIES) -> Lexicon:
-    """The normalised lexicon: a list of (lang, term, flags) when it has at most
-    `max_entries` entries (it is then inlined in the scoring expression), otherwise the
-    normalised table itself, which scoring joins by shuffle."""
-    table = normalized_lexicon(lexicon)
-    rows = table.limit(max_entries + 1).collect()
-    if len(rows) > max_entries:
-        return table
-    return [(r["lang"], r["term"], r["flags"]) for r in rows]
-
-
-def _with_counts(df: DataFrame, text_col: str, positives, negatives, prefix: str) -> DataFrame:
-    text = F.col(text_col)
-    return (df.withColumn(f"{prefix}positives", F.when(text.isNotNull(), positives).cast("int"))
-            .withColumn(f"{prefix}negatives", F.when(text.isNotNull(), negatives).cast("int"))
-            .withColumn(f"{prefix}label", polarity_label(text, F.col(f"{prefix}positives"),
-                                                         F.col(f"{prefix}negatives"))))
-
-
-def _score_by_join(df: DataFrame, text_col: str, lang_col, table: DataFrame, prefix: str) -> DataFrame:
-    """The lexicon rule with the lexicon as a table: each distinct (text, language) is cut
-    into positioned tokens, joined to the lexicon, and the few sentiment-bearing tokens are
-    counted per text; a negator at position i reverses the word at i + 1."""
-    keyed = df.withColumn("_tl", F.struct(F.col(text_col).alias("t"), lang_col.alias("l")))
-    pairs = keyed.select("_tl").where(F.col("_tl.t").isNotNull()).distinct()
-    words = pairs.select("_tl", F.posexplode(tokens(F.col("_tl.t"))).alias("_pos", "_tok"))
-    lexicon = table.select(F.col("lang").alias("_lang"), F.col("term").alias("_term"), "flags")
-    hits = words.join(lexicon, (F.col("_tl.l") == F.col("_lang")) & (F.col("_tok") == F.col("_term")))
-    hits = hits.select("_tl", "_pos", "flags")
-    negators = hits.where(F.col("flags").bitwiseAND(F.lit(4)) != 0).select(
-        "_tl", (F.col("_pos") + 1).alias("_pos"), F.lit(True).alias("_negated"))
-    polar = (hits.where(F.col("flags").bitwiseAND(F.lit(3)) != 0)
-             .join(negators, ["_tl", "_pos"], "left")
-             .withColumn("_negated", F.coalesce("_negated", F.lit(False))))
-    positive = F.col("flags").bitwiseAND(F.lit(1)) != 0
-    negative = F.col("flags").bitwiseAND(F.lit(2)) != 0
-    counts = polar.groupBy("_tl").agg(
-        F.sum((positive & ~F.col("_negated")).cast("int") + (negative & F.col("_negated")).cast("int")).alias("_p"),
-        F.sum((negative & ~F.col("_negated")).cast("int") + (positive & F.col("_negated")).cast("int")).alias("_n"))
-    joined = keyed.join(counts, "_tl", "left")
-    return _with_counts(joined, text_col, F.coalesce("_p", F.lit(0)), F.coalesce("_n", F.lit(0)),
-                        prefix).drop("_tl", "_p", "_n")
-
-
-def score_text(df: DataFrame, text_col: str, lang, entries: Lexicon, prefix: str = "") -> DataFrame:
+def score_text(df: DataFrame, text_col: str, lang, lexicon: DataFrame, prefix: str = "") -> DataFrame:
     """Add `positives`, `negatives` and `label` for the text in `text_col`.
 
-    `lang` is a column or a language code. Tokens are the NFC, lower-case runs of letters
-    and digits; each lexicon word of the post's language counts once for its polarity,
-    reversed when the token just before it is a negator. Null text gives null counts and
-    label. A bounded lexicon is a map literal (a projection, no shuffle); a larger one,
-    passed as a table, is joined.
+    `lang` is a column or a language code, `lexicon` a table as `normalized_lexicon` gives it.
+    Tokens are the NFC, lower-case runs of letters and digits; each lexicon word of the post's
+    language counts once for its polarity, reversed when the token just before it is a negator.
+    Null text gives null counts and label. Tokens are joined to the lexicon, so only words it
+    holds are shuffled, and equal texts are counted once under their digest.
     """
-    lang_col = F.lit(lang) if isinstance(lang, str) else lang
-    if isinstance(entries, DataFrame):
-        return _score_by_join(df, text_col, lang_col, entries, prefix)
-    flagged = df.withColumn("_flags", token_flags(tokens(F.col(text_col)), lang_col, lexicon_map(entries)))
-    positives, negatives = polarity_counts(F.col("_flags"))
-    return _with_counts(flagged, text_col, positives, negatives, prefix).drop("_flags")
-
-
-def _lexicon(spark: SparkSession, tables_dir: str) -> Lexicon:
-    return lexicon_entries(input_table(spark, tables_dir, "sentiment_lexicon"))
-
-
-def scored_posts(posts: DataFrame, entries: Lexicon) -> DataFrame:
+    text, lang_col = F.col(text_col), F.lit(lang) if isinstance(lang, str) else lang
+    keyed = df.withColumn("_text", F.sha2(F.concat(lang_col, F.lit("\u0001"), text), 256))
+    words = keyed.where("_text IS NOT NULL").select(
+        "_text", lang_col.alias("lang"), F.posexplode(tokens(text)).alias("_at", "term"))
+    # A negator marks the position after its own, where it reverses whatever word stands there.
+    flags = F.col("flags")
+    marks = F.array(F.struct(F.col("_at").alias("at"), flags.bitwiseAND(F.lit(POSITIVE | NEGATIVE)).alias("flags")),
+                    F.struct((F.col("_at") + 1).alias("at"), flags.bitwiseAND(F.lit(NEGATOR)).alias("flags")))
+    found = (words.join(lexicon, ["lang", "term"]).select("_text", F.inline(marks)).where("flags != 0")
+             .groupBy("_text", "at").agg(F.bit_or("flags").alias("flags")))
+    positive, negative = word_polarity(flags)
+    counts = found.groupBy("_text").agg(F.sum(positive).alias("_positive"), F.sum(negative).alias("_negative"))
+    scored = keyed.join(counts, "_text", "left")
+    for name, count in (("positives", "_positive"), ("negatives", "_negative")):
+        scored = scored.withColumn(prefix + name, F.when(text.isNotNull(), F.coalesce(count, F.lit(0))).cast("int"))
+    label = polarity_label(text, F.col(f"{prefix}positives"), F.col(f"{prefix}negatives"))
+    return scored.withColumn(f"{prefix}label", label).drop("_text", "_positive", "_negative")
+
+
+def _lexicon(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return normalized_lexicon(input_table(spark, tables_dir, "sentiment_lexicon"))
+
+
+def scored_posts(posts: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Latest copy of every post, labelled in its own language."""
     latest = latest_copies(posts).select("id", "lang", "text")
-    return score_text(latest, "text", F.col("lang"), entries).select(
+    return score_text(latest, "text", F.col("lang"), lexicon).select(
         "id", "lang", "label", "positives", "negatives")
 
 
@@ -176,9 +138,9 @@ def merge_gold_posts(lake: Lakehouse, silver: DataFrame, label_unseen) -> DataFr
     return new_rows
 
 
-def lexicon_labeller(entries: Lexicon, lang: str = SERVICE_LANGUAGE):
+def lexicon_labeller(lexicon: DataFrame, lang: str = SERVICE_LANGUAGE):
     def label(df: DataFrame) -> DataFrame:
-        scored = score_text(df, "msg", lang, entries, prefix="_")
+        scored = score_text(df, "msg", lang, lexicon, prefix="_")
         return scored.withColumn("sentiment", F.col("_label")).drop("_label", "_positives", "_negatives")
     return label
 

@@ -9,7 +9,7 @@ from mercalake.operators.keyword import newest_matches
 from mercalake.plans.inputs import input_table
 from mercalake.plans.posts import NEWEST, SEARCH_LIMIT, searchable_posts
 from mercalake.plans.sales import best_lines, lake_for, line_month_totals
-from mercalake.plans.sentiment import lexicon_entries, score_text
+from mercalake.plans.sentiment import normalized_lexicon, score_text
 from mercalake.sources.tables import Lakehouse
 
 TOP_LINE_COLUMNS = ["id", "usuario", "msg", "dt_tweet", "str_linha"]
@@ -42,10 +42,9 @@ def top_line_posts(spark: SparkSession, tables_dir: str, year: int = 2019, month
     return lake.read("gold", "tweets_linhas_mais_vendidas")
 
 
-def sentiment_mix(top_posts: DataFrame, entries: list[tuple[str, str, int]],
-                  lang: str = "pt") -> DataFrame:
+def sentiment_mix(top_posts: DataFrame, lexicon: DataFrame, lang: str = "pt") -> DataFrame:
     """Labels of the top-line posts: rows per label and their share of all rows."""
-    scored = score_text(top_posts, "msg", lang, entries)
+    scored = score_text(top_posts, "msg", lang, lexicon)
     counts = scored.groupBy("str_linha", "label").agg(F.count(F.lit(1)).cast("bigint").alias("posts"))
     # At most five label rows: a window over all of them is cheap.
     total = F.sum("posts").over(Window.partitionBy())
@@ -57,5 +56,4 @@ def best_line_sentiment(spark: SparkSession, tables_dir: str, year: int = 2019,
     """The sentiment mix of the posts published about the month's best-selling line."""
     rows = posts_about_best_line(line_month_totals(spark, tables_dir),
                                  input_table(spark, tables_dir, "posts"), keyword, year, month)
-    entries = lexicon_entries(input_table(spark, tables_dir, "sentiment_lexicon"))
-    return sentiment_mix(rows, entries)
+    return sentiment_mix(rows, normalized_lexicon(input_table(spark, tables_dir, "sentiment_lexicon")))

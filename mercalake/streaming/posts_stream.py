@@ -76,9 +76,9 @@ def deduplicated_posts(raw: BatchTable) -> DataFrame:
 # ---------------------------------------------------------------- scoring
 
 
-def scoring_step(scored: BatchTable, entries: list[tuple[str, str, int]]):
+def scoring_step(scored: BatchTable, lexicon: DataFrame):
     def process(new: DataFrame, batch_id: int) -> None:
-        labelled = score_text(new, "mensagem", F.col("lang"), entries)
+        labelled = score_text(new, "mensagem", F.col("lang"), lexicon)
         scored.write(labelled.select("id", F.col("data").alias("created_at"), "lang", "label",
                                      "positives", "negatives"), batch_id)
     return process
@@ -191,10 +191,10 @@ def dedup_posts(spark: SparkSession, source_dir: str, workspace: str, fmt: str =
 
 
 def score_post_stream(spark: SparkSession, source_dir: str, workspace: str,
-                      entries: list[tuple[str, str, int]], fmt: str = "parquet") -> DataFrame:
+                      lexicon: DataFrame, fmt: str = "parquet") -> DataFrame:
     """Score each new post once with the lexicon rule; returns the scored-post table."""
     scored = BatchTable(spark, f"{workspace}/scored_posts", SCORED_POSTS)
-    run_post_stream(spark, source_dir, workspace, scoring_step(scored, entries), fmt, "scoring")
+    run_post_stream(spark, source_dir, workspace, scoring_step(scored, lexicon), fmt, "scoring")
     return scored.read()
 
 

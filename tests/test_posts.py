@@ -13,6 +13,8 @@ from mercalake.plans import sentiment as S
 from mercalake.plans.inputs import input_table
 from tests import brute
 
+LEXICON = "lang string, term string, flags int"
+
 
 def _records(spark, tables_dir):
     rows = input_table(spark, tables_dir, "posts").select(
@@ -91,12 +93,14 @@ def test_search_caps_at_newest_and_matches_whole_words(spark):
 
 
 def test_lexicon_negation_and_form(spark):
-    entries = [("pt", "adorei", 1), ("pt", "bom", 1), ("pt", "gostei", 1), ("pt", "péssimo", 2),
+    lexicon = [("pt", "adorei", 1), ("pt", "bom", 1), ("pt", "gostei", 1), ("pt", "péssimo", 2),
                ("pt", "caro", 2), ("pt", "não", 4)]
+    lexicon = spark.createDataFrame(lexicon, LEXICON)
     texts = ["adorei", "péssimo", "bom mas caro", "não gostei", "chegou hoje", "PÉSSIMO", None,
              "não péssimo"]
-    df = spark.createDataFrame([(t,) for t in texts], "msg string")
-    got = [(r["label"], r["positives"], r["negatives"]) for r in S.score_text(df, "msg", "pt", entries).collect()]
+    df = spark.createDataFrame(list(enumerate(texts)), "id int, msg string")
+    got = [(r["label"], r["positives"], r["negatives"])
+           for r in S.score_text(df, "msg", "pt", lexicon).orderBy("id").collect()]
     assert got == [("positive", 1, 0), ("negative", 0, 1), ("mixed", 1, 1), ("negative", 0, 1),
                    ("neutral", 0, 0), ("negative", 0, 1), (None, None, None), ("positive", 1, 0)]
 
@@ -121,17 +125,38 @@ def test_gold_posts_second_run_scores_nothing(spark, small_dir):
     first = S.gold_posts_lexicon(spark, small_dir, lake=lake).count()
     silver = P.silver_posts_from_hits(input_table(spark, small_dir, "search_hits"))
     assert first == silver.count()
-    added = S.merge_gold_posts(lake, silver, S.lexicon_labeller([]))
+    added = S.merge_gold_posts(lake, silver, S.lexicon_labeller(spark.createDataFrame([], LEXICON)))
     assert added.count() == 0
     assert lake.read("gold", "tweets").count() == first
 
 
-def test_large_lexicon_path_gives_the_same_labels(spark, tables):
-    lexicon = input_table(spark, tables, "sentiment_lexicon")
-    inline = S.lexicon_entries(lexicon)
-    joined = S.lexicon_entries(lexicon, max_entries=1)
-    assert isinstance(inline, list) and not isinstance(joined, list)
-    latest = P.latest_copies(input_table(spark, tables, "posts")).select("id", "lang", "text")
-    a = S.score_text(latest, "text", F.col("lang"), inline).select("id", "label", "positives", "negatives")
-    b = S.score_text(latest, "text", F.col("lang"), joined).select("id", "label", "positives", "negatives")
-    assert a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+def test_equal_texts_are_counted_once_and_by_language(spark):
+    lexicon = spark.createDataFrame([("pt", "bom", 1), ("es", "bom", 2), ("pt", "jamais", 6)], LEXICON)
+    # Made-up posts for the test; the first two are equal, and "jamais" is negative and a negator.
+    rows = [(1, "pt", "bom bom"), (2, "pt", "bom bom"), (3, "es", "bom bom"), (4, None, "bom"), (5, "pt", "jamais bom"),
+            (6, "pt", "jamais jamais"), (7, "pt", "")]
+    scored = S.score_text(spark.createDataFrame(rows, "id int, lang string, text string"), "text", F.col("lang"), lexicon)
+    got = {r["id"]: (r["positives"], r["negatives"]) for r in scored.collect()}
+    assert got == {1: (2, 0), 2: (2, 0), 3: (0, 2), 4: (0, 0), 5: (0, 2), 6: (1, 1), 7: (0, 0)}
+
+
+def test_names_are_tied_by_shared_handles_and_ids_only(spark):
+    t = dt.datetime(2022, 1, 1)
+    # Made-up posts for the test: (id, created_at, (name, handle), text, lang, received_at).
+    posts = spark.createDataFrame([(1, t, ("b", "h1"), "", "pt", t), (2, t, ("a", "h1"), "", "pt", t), (3, t, ("a", "h1"), "", "pt", t),
+                                   (4, t, ("c", "4"), "", "pt", t), (5, t, ("d", None), "", "pt", t), (6, t, (None, "h1"), "", "pt", t)],
+                                  schemas.POSTS)
+    hits = spark.createDataFrame([(2, "e"), (4, "c"), (9, "f"), (None, "f"), (None, "d")], "id long, usuario string")
+    assert P.shared_links(posts, hits).count() == 2  # b with a, e with a
+    got = {r["usuario"]: (r["group_name"], r["group_size"]) for r in P.author_groups(posts, hits).collect()}
+    assert got == {"a": ("a", 3), "b": ("a", 3), "e": ("a", 3), "c": ("c", 1), "d": ("d", 1), "f": ("f", 1)}
+
+
+def test_key_without_words_matches_every_post(spark):
+    base = dt.datetime(2022, 1, 1)
+    rows = [(i, base + dt.timedelta(minutes=i), "ana", "PROMO adorei" if i % 2 else "???", "pt") for i in range(6)]
+    keys = spark.createDataFrame([("*", "-"), ("+", "."), ("", "promo")], "marca string, linha string")
+    found = {}
+    for r in P.search_posts(_post(spark, rows), keys, k=4).collect():
+        found.setdefault(r["marca"], set()).add(r["id"])
+    assert found == {"*": {2, 3, 4, 5}, "+": {2, 3, 4, 5}, "": {1, 3, 5}}

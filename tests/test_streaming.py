@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from mercalake.plans import sales
 from mercalake.plans.inputs import input_table
-from mercalake.plans.sentiment import lexicon_entries
+from mercalake.plans.sentiment import normalized_lexicon
 from mercalake.sources.tables import Lakehouse
 from mercalake.streaming import posts_stream, sales_stream
 from tests import brute
@@ -86,10 +86,10 @@ def test_post_stream_keeps_first_delivery(spark, tables):
 def test_stream_scoring_scores_each_post_once(spark, small_dir):
     work = _workspace()
     posts = input_table(spark, small_dir, "posts")
-    entries = lexicon_entries(input_table(spark, small_dir, "sentiment_lexicon"))
+    lexicon = normalized_lexicon(input_table(spark, small_dir, "sentiment_lexicon"))
     result = None
     for _ in _chunks(posts, "received_at", f"{work}/landing"):
-        result = posts_stream.score_post_stream(spark, f"{work}/landing", work, entries)
+        result = posts_stream.score_post_stream(spark, f"{work}/landing", work, lexicon)
     lexicon = brute.lexicon([tuple(r) for r in input_table(spark, small_dir, "sentiment_lexicon")
                              .select("term", "lang", "polarity").collect()])
     expected = {p["id"]: brute.score(p["text"], p["lang"], lexicon)
