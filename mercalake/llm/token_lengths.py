@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 from mercalake.llm.online_packing import read_vocabulary
 from mercalake.llm.text import text_table
 from mercalake.llm.tokens import word_encoder
+from mercalake.session import StoredTables
 
 #: Lengths that are summed in one group; the groups' totals are few.
 GROUP = 4096
@@ -67,4 +68,5 @@ def document_context_limits(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token lengths of all documents and what each context limit would keep of them."""
     docs = text_table(spark, tables_dir, "documents")
     lengths = docs.select(encoded_length(spark, read_vocabulary(), F.col("text")).alias("length"))
-    return context_limits(length_histogram(lengths))
+    # Stored, since the limits read it more than once and each reading would encode all texts again.
+    return context_limits(StoredTables(spark, "token-lengths").store(length_histogram(lengths)))
