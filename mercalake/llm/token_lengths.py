@@ -35,7 +35,8 @@ def encoded_length(spark: SparkSession, vocabulary: str, text: Column) -> Column
 
 def length_histogram(lengths: DataFrame) -> DataFrame:
     """(length, documents) of a column `length`, one row per length that occurs; nulls are left out."""
-    return lengths.where("length IS NOT NULL").groupBy("length").agg(F.count("*").alias("documents"))
+    # A filter on the length itself would move below its computation and encode every text once more.
+    return lengths.groupBy("length").agg(F.count("length").alias("documents")).where("documents > 0")
 
 
 def context_limits(histogram: DataFrame) -> DataFrame:
