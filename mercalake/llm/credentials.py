@@ -2,8 +2,9 @@
 
 Credentials found by the patterns are sorted into a prefix tree. States whose continuations are
 statistically alike are merged, which turns the tree into a small automaton that gives every string a
-likelihood. A second automaton learns ordinary long strings. A candidate that fits the credentials'
-format far better than the ordinary one is reported as well.
+likelihood. A second automaton learns the strings that many documents share and that are surely no
+credentials. A candidate that the credentials' format explains far better than the ordinary one is
+reported as well.
 """
 
 from __future__ import annotations
@@ -30,6 +31,8 @@ PATTERNS = {
 _QUICK = {"hex": re.compile(r"[0-9a-f]{16,}")}
 _CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
 _DIGIT = re.compile(r"[0-9]")
+# Strings that are surely no credentials: too short for one, or letters in the shape of words.
+_PLAIN = r"^(?:[A-Za-z0-9+/_=-]{1,11}|[A-Za-z][a-z]*(?:[-/_][A-Za-z][a-z]*)*)$"
 
 Span = tuple[str, int, int]
 
@@ -59,13 +62,19 @@ def _symbols(value: str) -> str:
 _CLASSES = {**{ord(c): "0" for c in "0123456789"}, **{ord(c): "a" for c in "abcdef"},
             **{ord(c): "g" for c in "ghijklmnopqrstuvwxyz"}, **{ord(c): "A" for c in "ABCDEF"},
             **{ord(c): "G" for c in "GHIJKLMNOPQRSTUVWXYZ"}}
-_RARE = 1e-4  # probability of a step that no training string takes
+_RARE = 1e-2  # probability that a string breaks off and starts anew, and of a start that was never seen
+_EVIDENCE = math.log(1e6)  # log-likelihood ratio that at most one in a million ordinary strings reaches
 
 
 class Automaton:
-    """A prefix tree of strings whose compatible states are merged (the ALERGIA method)."""
+    """A prefix tree of strings whose compatible states are merged (the ALERGIA method).
 
-    def __init__(self, strings: list[str], alpha: float = 0.05, least_seen: int = 8) -> None:
+    States seen too rarely to be judged go back to the start, as where words are joined. If strings are
+    `prefixed`, they stay with the state before them, so that what follows a prefix is learnt apart from it.
+    """
+
+    def __init__(self, strings: list[str], prefixed: bool = False, alpha: float = 0.05, least_seen: int = 8) -> None:
+        self.prefixed = prefixed
         self.ends, self.seen, self.next, self.taken = [0], [0], [{}], [{}]
         self.width, self.least_seen = math.sqrt(0.5 * math.log(2 / alpha)), least_seen
         for string in strings:
@@ -125,7 +134,8 @@ class Automaton:
                 target = self.next[state][symbol]
                 if target in known:
                     continue
-                same = next((other for other in kept if self._alike(other, target)), None)
+                others = [state, *kept] if self.prefixed else kept
+                same = next((other for other in others if self._alike(other, target)), None)
                 if same is None:
                     kept.append(target)
                     known.add(target)
@@ -135,28 +145,25 @@ class Automaton:
             place += 1
 
     def likelihood(self, string: str) -> float:
-        """Mean log-probability of the string's symbols and its end."""
-        state, total, symbols = 0, 0.0, _symbols(string)
-        for symbol in symbols:
-            if state is not None and symbol in self.taken[state]:
-                total += math.log(max(_RARE, self.taken[state][symbol] / self.seen[state]))
-                state = self.next[state][symbol]
-            else:
-                total, state = total + math.log(_RARE), None
-        ending = self.ends[state] / self.seen[state] if state is not None and self.seen[state] else 0
-        return (total + math.log(max(_RARE, ending))) / (len(symbols) + 1)
+        """Log-probability of the string; where no training string goes on like it, a new one starts."""
+        state, total = 0, 0.0
+        for symbol in _symbols(string):
+            if symbol not in self.taken[state]:
+                state, total = 0, total + math.log(_RARE)
+            total += math.log(max(_RARE, self.taken[state].get(symbol, 0) / max(1, self.seen[state])))
+            state = self.next[state].get(symbol, 0)
+        return total + math.log(max(_RARE, self.ends[state] / max(1, self.seen[state])))
 
 
 @dataclass
 class CredentialFormats:
-    """An automaton per kind of credential, one of ordinary strings, and the margin that tells them apart."""
+    """An automaton per kind of credential, and one of ordinary strings."""
 
     kinds: list[Automaton]
     ordinary: Automaton
-    margin: float
 
     def advantage(self, value: str) -> float:
-        """How much better some credential format explains a string than the ordinary one does."""
+        """Log-likelihood ratio of the best credential format to the ordinary one."""
         return max((kind.likelihood(value) for kind in self.kinds), default=-math.inf) - self.ordinary.likelihood(value)
 
     def spans(self, text: str | None) -> list[Span]:
@@ -164,7 +171,7 @@ class CredentialFormats:
         text = text or ""
         found = [span for span, _ in base_matches(text)]
         further = [("format", *match.span()) for match in candidates(text, found)
-                   if _DIGIT.search(match[0]) and self.advantage(match[0]) > self.margin]
+                   if _DIGIT.search(match[0]) and self.advantage(match[0]) > _EVIDENCE]
         order = [*PATTERNS, "format"]
         return sorted(found + further, key=lambda span: (span[1], order.index(span[0])))
 
@@ -172,40 +179,41 @@ class CredentialFormats:
 def learn_formats(labelled: list[tuple[str, str]]) -> CredentialFormats:
     """Learn from (kind, string) pairs; kind `ordinary` marks strings that are no credentials.
 
-    A quarter of the ordinary strings is kept back: the margin is above what any of them reaches.
-    Without credentials no string is ever reported.
+    Those are also learnt as they look in titles and in capitals. Without credentials no string is ever reported.
     """
     by_kind: dict[str, list[str]] = {}
     for kind, value in sorted(labelled):
         by_kind.setdefault(kind, []).append(value)
     ordinary = by_kind.pop("ordinary", [])
-    test = ordinary[::4]
-    formats = CredentialFormats([Automaton(values) for values in by_kind.values()],
-                                Automaton([value for at, value in enumerate(ordinary) if at % 4]), 0.0)
-    if formats.kinds:
-        formats.margin = max([1.0, *(formats.advantage(value) + 0.25 for value in test)])
-    return formats
+    ordinary = sorted({form for value in ordinary for form in (value, value.capitalize(), value.upper())})
+    return CredentialFormats([Automaton(values, prefixed=True) for values in by_kind.values()], Automaton(ordinary))
+
+
+def common_strings(docs: DataFrame, least_documents: int = 5) -> DataFrame:
+    """(kind, value) of the strings that are surely no credentials and stand in several distinct texts."""
+    strings = F.array_distinct(F.regexp_extract_all("text", F.lit("[A-Za-z0-9+/_=-]+"), F.lit(0)))
+    return (docs.select("text").distinct().select(F.explode(strings).alias("value")).where(F.col("value").rlike(_PLAIN))
+            .groupBy("value").count().where(F.col("count") >= least_documents)
+            .select(F.lit("ordinary").alias("kind"), "value"))
 
 
 def labelled_strings(docs: DataFrame, documents: int = 20_000, per_kind: int = 2_000) -> list[tuple[str, str]]:
-    """(kind, string) from about `documents` documents: what the patterns find, and other candidates.
+    """(kind, string) from about `documents` documents: what the patterns find, and common strings.
 
     Documents and then strings are picked by hash, so at most `per_kind` strings of a kind reach the
-    driver at any corpus size, and a rerun learns the same.
+    driver at any corpus size, and a rerun learns the same. Common strings need fewer documents.
     """
     @F.pandas_udf("array<struct<kind: string, value: string>>")
     def labelled(texts: pd.Series) -> pd.Series:
-        rows = []
-        for text in texts:
-            found = base_matches(text)
-            others = candidates(text, [span for span, _ in found])
-            rows.append([{"kind": span[0], "value": value} for span, value in found]
-                        + [{"kind": "ordinary", "value": match[0]} for match in others])
-        return pd.Series(rows)
-
-    share = min(1_000_000, documents * 1_000_000 // max(1, docs.count()))
-    chosen = docs.where(F.col("text").isNotNull() & (F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share))
-    strings = chosen.select(F.explode(labelled("text")).alias("found")).select("found.*").distinct()
+        return pd.Series([[{"kind": span[0], "value": value} for span, value in base_matches(text)] for text in texts])
+
+    def sample(size: int) -> DataFrame:
+        share = min(1_000_000, size * 1_000_000 // rows)
+        return docs.where(F.col("text").isNotNull() & (F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share))
+
+    rows = max(1, docs.count())
+    found = sample(documents).select(F.explode(labelled("text")).alias("found")).select("found.*").distinct()
+    strings = found.unionByName(common_strings(sample(documents // 4)))
     picked = top_k_per_group(strings, ["kind"], [F.xxhash64("value"), F.col("value")], per_kind)
     return [(row["kind"], row["value"]) for row in picked.collect()]
 

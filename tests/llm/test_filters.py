@@ -1,7 +1,9 @@
 """Searches and filters against plain Python, classifiers on held-out rows, archives by a round trip."""
 
 import hashlib
+import random
 import re
+import string
 from collections import Counter
 
 import numpy as np
@@ -135,6 +137,22 @@ def test_secrets_by_pattern_and_by_format():
     assert formats.spans(None) == [] and credentials.learn_formats([]).spans("x" * 30 + "1") == []
 
 
+def made_up_key(at, size, symbols=string.ascii_letters + string.digits):
+    """A random key made up for the tests."""
+    return "".join(random.Random(at).choices(symbols, k=size))
+
+
+def test_bare_credentials_of_a_learnt_format_are_found(spark, words):
+    pick = random.Random(7)
+    bare = [f"ghp_{made_up_key(at, 36)}" for at in range(100, 140)]
+    keys = [f"token=ghp_{made_up_key(at, 36)}" for at in range(100)] + [f"Bearer {key}" for key in bare]
+    docs = spark.createDataFrame(rows(*(" ".join([*pick.choices(words, k=80), key]) for key in keys)), SCHEMA)
+    formats = credentials.learn_formats(credentials.labelled_strings(docs))
+    clean = [join.join(pick.choices(words, k=4)) for join in ("", "", "-") for _ in range(100)]
+    assert [key for key in bare if formats.spans(f"Bearer {key}") != [("format", 7, 47)]] == []
+    assert [text for text in clean if formats.spans(text)] == []
+
+
 def test_archives_read_back_in_order(spark, tmp_path):
     cut = "line\r\n\r\nWARC/1.1\r\n\r\n" * 9
     pages = [(1, "http://b.example/ x", cut), (2, None, cut), (3, "a", None), (4, "", "\r\n"), (None, "u", "\r\n\r\n"),
