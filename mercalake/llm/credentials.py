@@ -29,8 +29,7 @@ PATTERNS = {
 }
 # The same matches as above, but without stopping at every short one.
 _QUICK = {"hex": re.compile(r"[0-9a-f]{16,}")}
-_CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
-_DIGIT = re.compile(r"[0-9]")
+_CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{12,}")  # as short as an assigned credential can be
 # Strings that are surely no credentials: too short for one, or letters in the shape of words.
 _PLAIN = r"^(?:[A-Za-z0-9+/_=-]{1,11}|[A-Za-z][a-z]*(?:[-/_][A-Za-z][a-z]*)*)$"
 
@@ -167,11 +166,11 @@ class CredentialFormats:
         return max((kind.likelihood(value) for kind in self.kinds), default=-math.inf) - self.ordinary.likelihood(value)
 
     def spans(self, text: str | None) -> list[Span]:
-        """All base spans and, as kind `format`, candidates with a digit whose format gives them away."""
+        """All base spans and, as kind `format`, candidates whose format gives them away."""
         text = text or ""
         found = [span for span, _ in base_matches(text)]
         further = [("format", *match.span()) for match in candidates(text, found)
-                   if _DIGIT.search(match[0]) and self.advantage(match[0]) > _EVIDENCE]
+                   if self.advantage(match[0]) > _EVIDENCE]
         order = [*PATTERNS, "format"]
         return sorted(found + further, key=lambda span: (span[1], order.index(span[0])))
 

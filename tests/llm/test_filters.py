@@ -153,6 +153,16 @@ def test_bare_credentials_of_a_learnt_format_are_found(spark, words):
     assert [text for text in clean if formats.spans(text)] == []
 
 
+def test_short_credentials_and_those_without_digits_are_found(words):
+    learnt = [("assign", made_up_key(at, 16)) for at in range(400)] + [("ordinary", word) for word in words]
+    formats = credentials.learn_formats(learnt)
+    short = [made_up_key(at, 12) for at in range(400, 600)]
+    letters = [made_up_key(at, 16, string.ascii_letters) for at in range(600, 800)]
+    for keys in short, letters:
+        assert sum(formats.spans(f"Bearer {key}") == [("format", 7, 7 + len(key))] for key in keys) > len(keys) / 2
+    assert [pair for pair in zip(words, words[1:]) if formats.spans("".join(pair))] == []
+
+
 def test_archives_read_back_in_order(spark, tmp_path):
     cut = "line\r\n\r\nWARC/1.1\r\n\r\n" * 9
     pages = [(1, "http://b.example/ x", cut), (2, None, cut), (3, "a", None), (4, "", "\r\n"), (None, "u", "\r\n\r\n"),
