@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from mercalake.llm.text import text_table
 from mercalake.session import StoredTables
 
-MOST_DOCUMENTS = 100     # a line in this many documents of a host, or more, is boilerplate
+HOST_PERCENT = 1         # a line in this share of a host's documents, or more, is boilerplate,
+MOST_DOCUMENTS = 5       # if it is in this many at least
 LEAST_KEPT_PERCENT = 30  # of its words that a document must keep
 
 _WORD = r"[^\x20\x09-\x0D]+"
@@ -60,22 +61,34 @@ def text_measures(docs: DataFrame) -> DataFrame:
 
 
 def host_lines(docs: DataFrame) -> DataFrame:
-    """(host, content, line, words): the words that each line gives each distinct text of a host."""
-    return (docs.select("host", F.xxhash64("text").alias("content"), F.explode(_lines(F.col("text"))).alias("text"))
-            .select("host", "content", _line_hash(F.col("text")).alias("line"), F.size(_words(F.col("text"))).alias("words"))
+    """(host, content, line, words): the words that each line gives each distinct text of a host.
+
+    Each text also has one row whose line is null, so that counting lines counts the host's texts as well.
+    """
+    lines = F.concat(_lines(F.col("text")), F.array(F.lit(None).cast("string")))
+    line = F.when(F.col("text").isNotNull(), _line_hash(F.col("text")))
+    return (docs.select("host", F.xxhash64("text").alias("content"), F.explode(lines).alias("text"))
+            .select("host", "content", line.alias("line"), F.size(_words(F.col("text"))).alias("words"))
             .groupBy("host", "content", "line").agg(F.sum("words").alias("words")))
 
 
-def frequent_lines(lines: DataFrame, most_documents: int = MOST_DOCUMENTS) -> DataFrame:
-    """(host, line, documents) for the lines in at least `most_documents` distinct texts of a host."""
-    return (lines.groupBy("host", "line").agg(F.count("*").alias("documents"))
-            .where(F.col("documents") >= most_documents))
+def frequent_lines(lines: DataFrame, most_documents: int = MOST_DOCUMENTS,
+                   host_percent: float = HOST_PERCENT) -> DataFrame:
+    """(host, line, documents) for the lines in at least `host_percent` of a host's distinct texts.
+
+    Lines in fewer than `most_documents` texts are left out, however small the host.
+    """
+    counts = lines.groupBy("host", "line").agg(F.count("*").alias("documents"))
+    hosts = counts.where(F.col("line").isNull()).select("host", F.col("documents").alias("host_documents"))
+    return (counts.where(F.col("line").isNotNull() & (F.col("documents") >= most_documents)).join(hosts, "host")
+            .where(100 * F.col("documents") >= host_percent * F.col("host_documents"))
+            .select("host", "line", "documents"))
 
 
 def remaining_words(lines: DataFrame, frequent: DataFrame) -> DataFrame:
     """(host, content, kept_percent, removed): what is left of each text, and the hashes of lines to remove."""
     removed = F.col("documents").isNotNull()
-    return (lines.join(frequent, ["host", "line"], "left").groupBy("host", "content")
+    return (lines.where(F.col("line").isNotNull()).join(frequent, ["host", "line"], "left").groupBy("host", "content")
             .agg((100 * F.sum(F.when(removed, 0).otherwise(F.col("words"))) / F.sum("words")).alias("kept_percent"),
                  F.collect_list(F.when(removed, F.col("line"))).alias("removed")))
 
@@ -87,7 +100,7 @@ def without_lines(text: Column, removed: Column) -> Column:
 
 
 def filter_lines(docs: DataFrame, most_documents: int = MOST_DOCUMENTS,
-                 least_kept_percent: float = LEAST_KEPT_PERCENT) -> DataFrame:
+                 least_kept_percent: float = LEAST_KEPT_PERCENT, host_percent: float = HOST_PERCENT) -> DataFrame:
     """Measures of every row of `docs` (doc_id, host, text), its cleaned text, and two verdicts.
 
     `base_failed` is for texts of under 50 words and those that repeat more than half of their words;
@@ -96,7 +109,7 @@ def filter_lines(docs: DataFrame, most_documents: int = MOST_DOCUMENTS,
     """
     docs = docs.withColumn("host", F.coalesce("host", F.lit("")))
     lines = StoredTables(docs.sparkSession, "lines").store(host_lines(docs))
-    left = remaining_words(lines, frequent_lines(lines, most_documents))
+    left = remaining_words(lines, frequent_lines(lines, most_documents, host_percent))
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     return (text_measures(docs).withColumn("content", F.xxhash64("text")).join(left, ["host", "content"], "left")
             .withColumn("base_failed", failed)

@@ -100,6 +100,20 @@ def test_line_filter_counts_and_verdicts(spark, odd_rows, no_docs):
     assert line_frequency.filter_lines(no_docs.withColumnRenamed("source", "host")).count() == 0
 
 
+def test_frequent_lines_depend_on_the_size_of_the_host(spark):
+    own = lambda doc: " ".join(f"w{'abcdefghij'[doc % 10]}{'abcdefghij'[doc // 10 % 10]}{doc // 100 * 'x'}y{'z' * word}"
+                               for word in range(60))
+    menu = " ".join("m" * size for size in range(1, 151)) + "\n"
+    small = [(doc, "small", menu + own(doc)) for doc in range(20)]
+    large = [(100 + doc, "large", (menu if doc < 6 else "") + own(doc)) for doc in range(700)]
+    docs = spark.createDataFrame(small + large, "doc_id bigint, host string, text string")
+    got = {row.doc_id: row for row in line_frequency.filter_lines(docs).collect()}
+    # All pages of the small host share the menu and hold little else; under 1 % of the large one do.
+    assert all(got[doc].clean_text == own(doc) and not got[doc].base_failed and not got[doc].kept
+               for doc in range(20))
+    assert all(got[doc_id].clean_text == text for doc_id, _, text in large)
+
+
 def test_classifiers_on_held_out_rows(spark, words, odd_docs, no_docs):
     pick = np.random.default_rng(6)
     texts, marks = [], []
