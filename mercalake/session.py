@@ -72,9 +72,11 @@ class StoredTables:
         self.spark = spark
         self.root = fresh_workspace(spark, label)
         self.written: list[tuple[DataFrame, str]] = []
+        self.count = 0
 
     def store(self, df: DataFrame) -> DataFrame:
-        path = f"{self.root}/{len(self.written):04d}"
+        path = f"{self.root}/{self.count:04d}"
+        self.count += 1
         df.write.parquet(path)
         stored = self.spark.read.schema(df.schema).parquet(path)
         self.written.append((stored, path))
@@ -82,6 +84,18 @@ class StoredTables:
 
     def drop(self, stored: DataFrame) -> None:
         """Remove a table that this object wrote and nothing reads any more."""
-        path = next(path for table, path in self.written if table is stored)
-        hadoop_path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-        hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(hadoop_path, True)
+        self._remove([path for table, path in self.written if table is stored])
+        self.written = [entry for entry in self.written if entry[0] is not stored]
+
+    def finish(self, result: DataFrame) -> DataFrame:
+        """Store the job's result and remove all tables it was made from."""
+        made_from = [path for _, path in self.written]
+        stored = self.store(result)
+        self._remove(made_from)
+        self.written = self.written[-1:]
+        return stored
+
+    def _remove(self, paths: list[str]) -> None:
+        for path in paths:
+            hadoop_path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+            hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(hadoop_path, True)
