@@ -2,15 +2,17 @@
 
 Equal passages must meet in one shard. Each window of 200 bytes has an anchor, the 48 bytes in it with the
 smallest hash, so equal windows have equal anchors. Anchors that occur once settle most of the text. Where
-all surroundings of an anchor are alike, nothing is left to compare either. Only surroundings that differ
+all that an anchor's windows cover is alike, nothing is left to compare either. Only stretches that differ
 are cut out, dealt into shards by anchor, and compared there: a suffix array puts equal windows side by
 side, and the prefix that neighbours share tells whether they are equal for 200 bytes.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
-from itertools import chain
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +26,7 @@ from mercalake.session import StoredTables
 LENGTH = 200
 _ANCHOR = 48
 _CHOICES = LENGTH - _ANCHOR + 1  # places an anchor can have in a window
+_STEP = 19  # windows whose anchors lie up to so many bytes apart are first compared together
 #: Text that a task puts into one suffix array.
 SHARD_BYTES = 4_000_000
 #: Different surroundings of one anchor that are compared in one task; with more, windows are counted by hash.
@@ -41,39 +44,63 @@ def _extreme(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
     return pick(values[:len(values) - width + reach], values[width - reach:])
 
 
-def anchors(data: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """Places and hashes of all anchors: for every window, its smallest hash, each time that it occurs there."""
+def anchors(data: bytes) -> tuple[np.ndarray, ...]:
+    """Hashes and places of all anchors, and the first and last start of the windows that each belongs to.
+
+    A window belongs to its smallest hash, at each place where that occurs in it.
+    """
     if len(data) < LENGTH:
-        return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.uint64)
+        return np.zeros(0, dtype=np.uint64), *np.zeros((3, 0), dtype=np.int64)
     eights = np.ndarray((len(data) - 7,), "<u8", data, strides=(1,))
     hashes = np.zeros(len(data) - _ANCHOR + 1, dtype=np.uint64)
     for at in range(0, _ANCHOR, 8):
         hashes ^= eights[at:at + len(hashes)]
         hashes *= np.uint64(0x9E3779B97F4A7C15)
         hashes ^= hashes >> np.uint64(29)
-    smallest = np.pad(_extreme(hashes, _CHOICES, np.minimum), _CHOICES - 1)
-    places = np.flatnonzero(_extreme(smallest, _CHOICES, np.maximum) == hashes)
-    return places, hashes[places]
-
-
-def _surroundings(place: int, size: int) -> tuple[int, int]:
-    """All windows around an anchor."""
-    return max(0, place + _ANCHOR - LENGTH), min(size, place + LENGTH)
+    smallest = _extreme(hashes, _CHOICES, np.minimum)
+    places = np.flatnonzero(_extreme(np.pad(smallest, _CHOICES - 1), _CHOICES, np.maximum) == hashes)
+    found = hashes[places]
+    # Windows with one smallest hash follow each other, and so do, in the same order, the places of these hashes.
+    ends = np.append(np.flatnonzero(smallest[1:] != smallest[:-1]), len(smallest) - 1)
+    run = np.cumsum(np.append(False, found[1:] != found[:-1]))
+    return (found, places, np.maximum(np.append(0, ends[:-1] + 1)[run], places - _CHOICES + 1), np.minimum(ends[run], places))
 
 
 def _anchor_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every anchor with the stretch (from first to past) that its windows cover, and a hash of that."""
     for batch in batches:
-        keys, found, hashes, around = [], [], [], []
+        columns, around = [], []
         for key, text in zip(batch["row_key"].to_pylist(), batch["text"].to_pylist()):
             data = utf8(text)
-            places, own = anchors(data)
-            keys.append(np.full(len(places), key, dtype=np.int64))
-            found.append(places)
-            hashes.append(own)
-            around += [xxhash.xxh3_64_intdigest(data[slice(*_surroundings(place, len(data)))]) for place in places.tolist()]
-        yield pa.RecordBatch.from_pydict({
-            "row_key": np.concatenate(keys), "place": np.concatenate(found).astype(np.int32),
-            "anchor": np.concatenate(hashes).view(np.int64), "around": np.array(around, dtype=np.uint64).view(np.int64)})
+            found, places, first, last = anchors(data)
+            columns.append((np.full(len(places), key, dtype=np.int64), first.astype(np.int32), (last + LENGTH).astype(np.int32),
+                            (places - first).astype(np.int32), found.view(np.int64)))
+            around += [xxhash.xxh3_64_intdigest(data[start:end]) for start, end in zip(first.tolist(), (last + LENGTH).tolist())]
+        yield pa.RecordBatch.from_arrays([*(pa.array(np.concatenate(column)) for column in zip(*columns)),
+                                          pa.array(np.array(around, dtype=np.uint64).view(np.int64))],
+                                         ["row_key", "first", "past", "lead", "anchor", "around"])
+
+
+def shared_parts(passages: list[tuple[int, int, int, bytes]]) -> dict[bytes, list[tuple[int, int]]]:
+    """The parts of one anchor's passages that may hold equal windows, each with where it stands (text's key, place).
+
+    A passage is given as key, place, place of the anchor in it, and bytes. Windows whose distances to the
+    anchor are nearly the same share a core around it; a core that occurs once rules them out.
+    """
+    steps = [range((lead - len(data) + LENGTH) // _STEP, lead // _STEP + 1) for _, _, lead, data in passages]
+    core = lambda lead, data, step: (step, data[lead - step * _STEP:lead - step * _STEP + LENGTH - _STEP])
+    seen = Counter(core(lead, data, step) for (_, _, lead, data), own in zip(passages, steps) for step in own)
+    parts: dict[bytes, list[tuple[int, int]]] = {}
+    for (key, start, lead, data), own in zip(passages, steps):
+        shared = [step for step in own if seen[core(lead, data, step)] > 1]
+        while shared:
+            low = high = shared.pop()
+            while shared and shared[-1] == low - 1:
+                low = shared.pop()
+            first = max(0, lead - high * _STEP - _STEP + 1)
+            part = data[first:min(len(data), lead - low * _STEP + LENGTH)]
+            parts.setdefault(part, []).append((key, start + first))
+    return parts
 
 
 def repeated_starts(passages: list[tuple[int, int, bytes]]) -> list[np.ndarray]:
@@ -103,46 +130,46 @@ def repeated_starts(passages: list[tuple[int, int, bytes]]) -> list[np.ndarray]:
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Spans of repeated windows within the passages of each anchor; the rows come sorted by anchor."""
-    def spans(passages: list[tuple[int, int, bytes]]) -> pa.RecordBatch:
-        found = [(key, start + int(run[0]), start + int(run[-1]) + LENGTH)
-                 for (key, start, _), starts in zip(passages, repeated_starts(passages)) if len(starts)
-                 for run in np.split(starts, np.flatnonzero(np.diff(starts) > LENGTH) + 1)]
-        keys, first, past = zip(*found) if found else ((), (), ())
-        return pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(first, pa.int32()), pa.array(past, pa.int32())],
-                                          ["row_key", "first", "past"])
-
-    passages, size, last = [], 0, None
-    for batch in batches:
-        for anchor, *passage in zip(*(batch[name].to_pylist() for name in ("anchor", "row_key", "start", "data"))):
-            if size >= SHARD_BYTES and anchor != last:
-                yield spans(passages)
-                passages, size = [], 0
-            passages.append(tuple(passage))
-            size += len(passage[2])
-            last = anchor
-    if passages:
-        yield spans(passages)
+    def ready(passages: list[tuple[int, int, bytes]], alike: list[tuple[int, int, int]]) -> Iterator[pa.RecordBatch]:
+        found = [(key, start, start + size) for key, start, size in alike]
+        found += [(key, start + int(run[0]), start + int(run[-1]) + LENGTH)
+                  for (key, start, _), starts in zip(passages, repeated_starts(passages) if passages else []) if len(starts)
+                  for run in np.split(starts, np.flatnonzero(np.diff(starts) > LENGTH) + 1)]
+        if found:
+            columns = map(pa.array, zip(*found), [pa.int64(), pa.int32(), pa.int32()])
+            yield pa.RecordBatch.from_arrays([*columns], ["row_key", "first", "past"])
+
+    rows = (row for batch in batches for row in zip(*(batch[name].to_pylist() for name in ("anchor", "row_key", "first", "lead", "data"))))
+    passages, size, alike = [], 0, []
+    for _, group in groupby(rows, key=itemgetter(0)):
+        parts = shared_parts([row[1:] for row in group])
+        alike += [(*spot, len(part)) for part, spots in parts.items() if len(spots) > 1 for spot in spots]
+        if len(parts) > 1:  # of equal parts, one is enough for the comparison with others
+            passages += [(*spots[0], part) for part, spots in parts.items()]
+            size += sum(map(len, parts))
+        if size >= SHARD_BYTES or len(alike) >= 100_000:
+            yield from ready(passages, alike)
+            passages, size, alike = [], 0, []
+    yield from ready(passages, alike)
 
 
 def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The surroundings of the given anchors of each text."""
+    """The stretches that the given anchors' windows cover in each text."""
     for batch in batches:
         found = []
         for key, text, wanted in zip(*(batch[name].to_pylist() for name in ("row_key", "text", "wanted"))):
             data = utf8(text)
-            for anchor in wanted:
-                start, end = _surroundings(anchor["place"], len(data))
-                found.append((anchor["anchor"], anchor["many"], key, start, data[start:end]))
-        columns = [*map(list, zip(*found))] or [[]] * 5
-        types = [pa.int64(), pa.bool_(), pa.int64(), pa.int32(), pa.binary()]
-        yield pa.RecordBatch.from_arrays([*map(pa.array, columns, types)], ["anchor", "many", "row_key", "start", "data"])
+            found += [(part["anchor"], part["many"], key, part["first"], part["lead"], data[part["first"]:part["past"]]) for part in wanted]
+        columns = [*map(list, zip(*found))] or [[]] * 6
+        types = [pa.int64(), pa.bool_(), pa.int64(), pa.int32(), pa.int32(), pa.binary()]
+        yield pa.RecordBatch.from_arrays([*map(pa.array, columns, types)], ["anchor", "many", "row_key", "first", "lead", "data"])
 
 
 def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Every window of each passage with its hash."""
     for batch in batches:
         found = [(key, start + at, xxhash.xxh3_128_digest(data[at:at + LENGTH]))
-                 for key, start, data in zip(*(batch[name].to_pylist() for name in ("row_key", "start", "data")))
+                 for key, start, data in zip(*(batch[name].to_pylist() for name in ("row_key", "first", "data")))
                  for at in range(len(data) - LENGTH + 1)]
         columns = [*map(list, zip(*found))] or [[]] * 3
         yield pa.RecordBatch.from_arrays([*map(pa.array, columns, [pa.int64(), pa.int32(), pa.binary()])], ["row_key", "first", "window"])
@@ -153,32 +180,31 @@ def repeated_spans(tables: StoredTables, texts: DataFrame, most_surroundings: in
 
     `texts` holds row_key and text.
     """
-    found = texts.select("row_key", "text").mapInArrow(_anchor_rows, "row_key bigint, place int, anchor bigint, around bigint")
+    found = texts.select("row_key", "text").mapInArrow(
+        _anchor_rows, "row_key bigint, first int, past int, lead int, anchor bigint, around bigint")
     several = (found.groupBy("anchor").agg(F.count("*").alias("n"), (F.min("around") == F.max("around")).alias("alike"))
                .where("n > 1").select("anchor", "alike"))
     # Only anchors that recur; all others are settled.
     recurring = tables.store(found.join(tables.store(several), "anchor"))
     differing = recurring.where("NOT alike")
-    kinds = tables.store(differing.groupBy("anchor", "around")
-                         .agg(F.count("*").alias("n"), F.first("row_key").alias("row_key"), F.first("place").alias("place")))
-    whole = (recurring.where("alike").select("row_key", "place")
+    place = ["row_key", "first", "past", "lead"]
+    kinds = tables.store(differing.groupBy("anchor", "around").agg(F.count("*").alias("n"), *(F.first(name).alias(name) for name in place)))
+    whole = (recurring.where("alike").select("row_key", "first", "past")
              .unionByName(differing.join(kinds.where("n > 1").select("anchor", "around"), ["anchor", "around"])
-                          .select("row_key", "place")))
-    # Of surroundings that are alike, one goes to the comparison, for the sake of those that differ.
+                          .select("row_key", "first", "past")))
+    # Of stretches that are alike, one goes to the comparison, for the sake of those that differ.
     crowds = kinds.groupBy("anchor").agg((F.count("*") > most_surroundings).alias("many"))
-    wanted = kinds.join(crowds, "anchor").groupBy("row_key").agg(F.collect_list(F.struct("place", "anchor", "many")).alias("wanted"))
+    wanted = (kinds.join(crowds, "anchor").groupBy("row_key")
+              .agg(F.collect_list(F.struct("anchor", "many", "first", "past", "lead")).alias("wanted")))
     passages = tables.store(texts.select("row_key", "text").join(wanted, "row_key").mapInArrow(
-        _cut_out, "anchor bigint, many boolean, row_key bigint, start int, data binary"))
-    compared = (passages.where("NOT many").repartition("anchor").sortWithinPartitions("anchor")
-                .select("anchor", "row_key", "start", "data").mapInArrow(_compare, SPAN))
+        _cut_out, "anchor bigint, many boolean, row_key bigint, first int, lead int, data binary"))
+    compared = passages.where("NOT many").repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_compare, SPAN)
     # An anchor in very many different surroundings would be too much for one task: count its windows instead.
-    windows = passages.where("many").select("row_key", "start", "data").mapInArrow(_windows, "row_key bigint, first int, window binary")
+    windows = passages.where("many").select("row_key", "first", "data").mapInArrow(_windows, "row_key bigint, first int, window binary")
     spot = F.xxhash64("row_key", "first")
     equal = windows.groupBy("window").agg((F.min(spot) != F.max(spot)).alias("elsewhere")).where("elsewhere").select("window")
     counted = windows.join(equal, "window").select("row_key", "first", (F.col("first") + LENGTH).alias("past"))
-    around = whole.select("row_key", F.greatest(F.lit(0), F.col("place") + _ANCHOR - LENGTH).alias("first"),
-                          (F.col("place") + LENGTH).alias("past"))
-    return around.unionByName(compared).unionByName(counted)
+    return whole.unionByName(compared).unionByName(counted)
 
 
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
