@@ -15,13 +15,12 @@ def rank_within(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
 
 
 def top_k_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
-                    k: int) -> DataFrame:
-    """At most `k` rows per group, the first by `order`.
+                    k: int, rank: str | None = None) -> DataFrame:
+    """At most `k` rows per group, the first by `order`; `rank` names a column for their place, from 1.
 
     The filter sits right on the row number, so Spark plans a group limit on both sides
     of the shuffle: each map task forwards at most `k` rows per group, even for a hot key.
     """
     window = Window.partitionBy(*keys).orderBy(*order)
-    return (df.withColumn("_pos", F.row_number().over(window))
-            .where(F.col("_pos") <= k)
-            .drop("_pos"))
+    first = df.withColumn("_pos", F.row_number().over(window)).where(F.col("_pos") <= k)
+    return first.withColumnRenamed("_pos", rank) if rank else first.drop("_pos")
