@@ -115,7 +115,7 @@ def pack_best_fit(docs: DataFrame, vocabulary: str, size: int = WINDOW, padding:
         waiting, tokens = [], 0
         for batch in batches:
             id_type = batch.schema.field("doc_id").type
-            for doc_id, data in zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"].to_pylist())):
+            for doc_id, data in zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"])):
                 ids = np.append(np.frombuffer(data, dtype="<u4"), END_OF_DOCUMENT).astype("<u2")
                 waiting += [(doc_id, start, ids[start:start + size]) for start in range(0, len(ids), size)]
                 tokens += len(ids)

@@ -137,7 +137,7 @@ def pack_online(docs: DataFrame, vocabulary: str, size: int = WINDOW) -> DataFra
 
         for batch in batches:
             id_column = batch.schema.field("doc_id").type
-            encoded = encoder.encode(batch["text"].to_pylist())
+            encoded = encoder.encode(batch["text"])
             full = (window for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoded)
                     for piece in _pieces(doc_id, ids + end, size) for window in packer.add(piece))
             if (ready := rows(full)).num_rows:

@@ -34,16 +34,28 @@ _INDEX = "lang string, vocabulary array<string>, before binary, after binary"
 
 
 def _order(ids: np.ndarray) -> np.ndarray:
-    """Places of a circular text by the eight words from there on, which tells all phrases apart."""
-    rank = ids.astype(np.int64)
-    for reach in (1, 2, 4):
-        pair = rank * (rank.max() + 1) + np.roll(rank, -reach)
-        order = np.argsort(pair, kind="stable")
+    """Places of a circular text by the words from there on, as many as tell all phrases apart."""
+    rank, reach = ids.astype(np.int64), 1
+    while reach <= LONGEST:
+        bits = max(1, int(rank.max()).bit_length())
+        key, parts = rank, 63 // bits
+        for part in range(1, parts):
+            key = key << bits | np.roll(rank, -reach * part)
+        order = np.argsort(key)
         rank = np.empty_like(rank)
-        rank[order] = np.cumsum(np.append(False, np.diff(pair[order]) > 0))
+        rank[order] = np.cumsum(np.append(False, np.diff(key[order]) > 0))
+        reach *= parts
     return order
 
 
+def _sorted_places(values: np.ndarray) -> np.ndarray:
+    """Places by value, then by place; sorting both packed into one number is the fastest way."""
+    bits = len(values).bit_length()
+    if len(values) and int(values.max()).bit_length() + bits > 63:
+        return np.argsort(values, kind="stable")
+    return np.sort(values.astype(np.int64) << bits | np.arange(len(values))) & ((1 << bits) - 1)
+
+
 def neighbour_columns(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The word before each place, in text order of what follows; and the same of the text read backwards."""
     narrow = ids.astype(np.min_scalar_type(int(ids.max())))
@@ -70,32 +82,36 @@ class PhraseIndex:
         self.columns = [before, after]
         self.totals = np.bincount(before)
         self.first = np.cumsum(self.totals) - self.totals
-        self.moved = []
-        for column in self.columns:
-            moved = np.empty(len(column), dtype=np.int64)
-            moved[np.argsort(column, kind="stable")] = np.arange(len(column))
-            self.moved.append(moved)
+        self._moved: dict[int, np.ndarray] = {}
 
     def words(self) -> Phrases:
         ids = np.arange(1, len(self.totals))
         return Phrases(ids[:, None], self.totals[1:], [self.first[1:], self.first[1:]])
 
-    def extend(self, phrases: Phrases, right: bool) -> tuple[Phrases, np.ndarray]:
-        """Every longer phrase with one more word on the given side, and that word."""
+    def moved(self, side: int) -> np.ndarray:
+        """Where each place comes when its text starts a word earlier: equal words keep their order."""
+        if side not in self._moved:
+            self._moved[side] = np.empty(len(self.columns[side]), dtype=np.int64)
+            self._moved[side][_sorted_places(self.columns[side])] = np.arange(len(self.columns[side]))
+        return self._moved[side]
+
+    def extend(self, phrases: Phrases, right: bool, last: bool = False) -> tuple[Phrases, np.ndarray]:
+        """Every longer phrase with one more word on the given side, and that word; the `last` ones can't be extended."""
         side = int(right)
         sizes = phrases.count
         of = np.repeat(np.arange(len(sizes)), sizes)
         inside = np.arange(len(of)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
         places = phrases.starts[side][of] + inside
         key = of * len(self.totals) + self.columns[side][places]
-        order = np.argsort(key, kind="stable")
+        order = _sorted_places(key)
         opens = np.flatnonzero(np.diff(key[order], prepend=-1))
         chosen = order[opens]  # the first place of each new phrase in its old range
         parent, word = of[chosen], self.columns[side][places[chosen]].astype(np.int64)
-        starts = [None, None]
-        starts[side] = self.moved[side][places[chosen]]
-        # In the other order the range is split by the new word, smaller words first.
-        starts[1 - side] = phrases.starts[1 - side][parent] + opens - (np.cumsum(sizes) - sizes)[parent]
+        starts = []
+        if not last:
+            # In the other order the range is split by the new word, smaller words first.
+            split = phrases.starts[1 - side][parent] + opens - (np.cumsum(sizes) - sizes)[parent]
+            starts = [self.moved(side)[places[chosen]], split][::1 - 2 * side]
         words = [phrases.words[parent], word[:, None]]
         longer = Phrases(np.hstack(words if right else words[::-1]), np.diff(opens, append=len(order)), starts)
         return longer.where(word > 0), word[word > 0]
@@ -155,7 +171,7 @@ def _counter(shortest: int, longest: int, words: Broadcast | None, pairs: Broadc
                 for length in range(1, longest + 1):
                     if length > 1:
                         right = length % 2 == 0  # to the right and to the left in turn
-                        found, added = index.extend(found, right)
+                        found, added = index.extend(found, right, length == longest)
                         keep = usual[added]
                         if pairs is not None:
                             keep &= may_be_frequent(pairs, keys_of(hashes, found.words[:, -2:] if right else found.words[:, :2]))

@@ -9,6 +9,8 @@ from __future__ import annotations
 import re
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer, pre_tokenizers
 
 #: Words a worker remembers before it starts afresh: some 200 MB at most.
@@ -31,14 +33,32 @@ class WordEncoder:
         self.ends_word[[at for token, at in self.whole.get_vocab().items() if token.endswith("</w>")]] = True
         self.known: dict[str, bytes] = {"": b""}
 
-    def encode(self, texts: list[str | None]) -> list[bytes]:
+    def encode(self, texts: pa.Array | list[str | None]) -> list[bytes]:
         """Ids of each text, four bytes an id; null is an empty text."""
-        split = [(text or "").replace("\n", " ").split(" ") for text in texts]
+        if not isinstance(texts, pa.Array):
+            texts = pa.array(texts, pa.string())
+        lines = pc.replace_substring(pc.fill_null(texts, ""), "\n", " ")
+        words = pc.split_pattern(lines, " ")
+        distinct = pc.list_flatten(words).dictionary_encode()
+        # Joined and cut again, since that is far faster than taking word after word out of an array.
+        joined = pc.binary_join(pa.ListArray.from_arrays([0, len(distinct.dictionary)], distinct.dictionary), "\n")
+        vocabulary = joined[0].as_py().split("\n") if len(distinct) else []
         if len(self.known) > REMEMBERED:
             self.known = {"": b""}
-        self._learn(set().union(*split) - self.known.keys())
-        ids = self.known.__getitem__
-        return [b"".join(map(ids, words)) for words in split]
+        # Each distinct word is looked up once; its ids are then copied to all places where it stands.
+        found = list(map(self.known.get, vocabulary))
+        if None in found:
+            self._learn({word for word, ids in zip(vocabulary, found) if ids is None})
+            found = list(map(self.known.get, vocabulary))
+        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        starts = np.cumsum(sizes) - sizes
+        at = distinct.indices.to_numpy(zero_copy_only=False)
+        sizes, starts = sizes[at], starts[at]
+        ends = np.concatenate([[0], np.cumsum(sizes)])
+        ids = np.frombuffer(b"".join(found), "<u4")[np.repeat(starts - ends[:-1], sizes) + np.arange(ends[-1])]
+        data = ids.tobytes()
+        bounds = (4 * ends[np.concatenate([[0], np.cumsum(pc.list_value_length(words).to_numpy())])]).tolist()
+        return [data[start:end] for start, end in zip(bounds, bounds[1:])]
 
     def _learn(self, words: set[str]) -> None:
         marked = {word: match.groups() for word in words if (match := _MARKED.fullmatch(word))}
