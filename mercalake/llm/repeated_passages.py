@@ -180,8 +180,8 @@ def repeated_spans(tables: StoredTables, texts: DataFrame, most_surroundings: in
 
     `texts` holds row_key and text.
     """
-    found = texts.select("row_key", "text").mapInArrow(
-        _anchor_rows, "row_key bigint, first int, past int, lead int, anchor bigint, around bigint")
+    found = tables.store(texts.select("row_key", "text").mapInArrow(
+        _anchor_rows, "row_key bigint, first int, past int, lead int, anchor bigint, around bigint"))
     several = (found.groupBy("anchor").agg(F.count("*").alias("n"), (F.min("around") == F.max("around")).alias("alike"))
                .where("n > 1").select("anchor", "alike"))
     # Only anchors that recur; all others are settled.

@@ -59,13 +59,13 @@ def _induce(text: np.ndarray, smaller: np.ndarray, starts: np.ndarray) -> np.nda
     """All suffixes in order, given some that are; from unordered starts, their pieces come out in order."""
     ends = np.cumsum(np.bincount(text))
     heads = np.concatenate([[0], ends[:-1]])
-    found = np.full(len(text), -1, dtype=np.int32)
+    found = np.zeros(len(text), dtype=np.int32)  # places still empty hold 0, before which nothing comes
     symbols = text[starts]
     by_symbol = _stable_order(symbols)
     found[_places(symbols[by_symbol], ends - np.bincount(symbols, minlength=len(ends)))] = starts[by_symbol]
     _scan(text, ~smaller, found, heads)
     # Smaller suffixes fill their symbol's places from the end; the same scan, seen from the other side.
-    found[smaller[found] & (found >= 0)] = -1
+    found[smaller[found]] = 0
     found[0] = len(text) - 1
     mirrored = found[::-1]
     _scan(text, smaller, mirrored, len(text) - ends)
@@ -90,42 +90,48 @@ def _scan(text: np.ndarray, wanted: np.ndarray, found: np.ndarray, free: np.ndar
     free = free.copy()
     changes = np.flatnonzero(np.concatenate([[True], text[1:] != text[:-1]]))
     alike = np.arange(len(text)) - np.repeat(changes, np.diff(changes, append=len(text)))  # equal symbols right before
+    # One number tells a suffix's symbol, and whether the next suffix has the same; -1 if it isn't wanted.
+    codes = np.full(len(text), -1, dtype=np.int32)
+    codes[:-1] = np.where(wanted[:-1], 2 * text[:-1].astype(np.int32) + (text[:-1] == text[1:]), -1)
     run_done = np.zeros(len(free), dtype=bool)
     at, step = 0, 1024
     while at < len(found):
         block = found[at:at + step]
+        taken = len(block)
         before = block - 1
-        which = np.flatnonzero((block > 0) & wanted[before])
+        code = codes[before]
+        which = np.flatnonzero(code >= 0)
         if len(which):
-            before = before[which]
-            symbols = text[before]
-            within = alike[before + 1] > 0
+            code, before = code[which], before[which]
+            symbols = code >> 1
+            within = (code & 1).astype(bool)
             if within.any():
                 # Places under the own symbol: all that a run of it leads to is placed at once, when its turn comes.
                 waiting = np.flatnonzero(within & ~run_done[symbols])
                 if len(waiting):
-                    first = int(which[waiting[0]])
-                    if first == 0:
+                    keep = int(waiting[0])
+                    taken = int(which[keep])
+                    if taken == 0:
                         symbol = symbols[0]
                         run_done[symbol] = True
                         free[symbol] = _place_runs(found, at, int(free[symbol]), alike)
                         continue
-                    keep = int(waiting[0])
-                    before, symbols, within, which, block = before[:keep], symbols[:keep], within[:keep], which[:keep], block[:first]
-                before, symbols, which = before[~within], symbols[~within], which[~within]
+                    before, symbols, within, which = before[:keep], symbols[:keep], within[:keep], which[:keep]
+                others = ~within
+                before, symbols, which = before[others], symbols[others], which[others]
         if len(which):
             # Stop before the first place that this block fills itself.
             limit = int(free[symbols].min()) - at
-            if limit < len(block):
+            if limit < taken:
                 keep = int(np.searchsorted(which, limit))
-                before, symbols, block = before[:keep], symbols[:keep], block[:limit]
-            order = _stable_order(symbols)
+                before, symbols, taken = before[:keep], symbols[:keep], limit
+            order = _stable_order(symbols.astype(text.dtype))
             ordered = symbols[order]
             places = _places(ordered, free)
             found[places] = before[order]
             free[ordered] = places + 1  # of equal symbols the last one counts
-        at += len(block)
-        step = min(1 << 16, 2 * step) if len(block) == step else max(256, step // 2) if len(block) < step // 8 else step
+        at += taken
+        step = min(1 << 16, 2 * step) if taken == step else max(256, step // 2) if taken < step // 8 else step
 
 
 def _place_runs(found: np.ndarray, at: int, free: int, alike: np.ndarray) -> int:
