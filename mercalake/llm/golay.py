@@ -8,7 +8,6 @@ similar values meet.
 
 from __future__ import annotations
 
-from functools import cache
 from itertools import combinations
 
 import numpy as np
@@ -17,7 +16,6 @@ LENGTH = 23
 _GENERATOR = 0b101011100011  # x^11 + x^9 + x^7 + x^6 + x^5 + x + 1
 
 
-@cache
 def _syndromes() -> np.ndarray:
     """Remainder by the generator polynomial of every power of x below 23."""
     remainders, value = [], 1
@@ -29,15 +27,17 @@ def _syndromes() -> np.ndarray:
     return np.array(remainders, dtype=np.uint32)
 
 
+_SYNDROMES = _syndromes()
+
+
 def syndrome(values: np.ndarray) -> np.ndarray:
     """11-bit remainder; zero for code words, and the same for values that differ by a code word."""
     result = np.zeros(len(values), dtype=np.uint32)
-    for bit, remainder in enumerate(_syndromes()):
+    for bit, remainder in enumerate(_SYNDROMES):
         result ^= np.where(values >> bit & 1, remainder, 0).astype(np.uint32)
     return result
 
 
-@cache
 def _errors() -> np.ndarray:
     """For each syndrome the up to six errors of at most 4 bits that lead to it, the lightest first.
 
@@ -51,10 +51,13 @@ def _errors() -> np.ndarray:
     return np.array([row + row[:1] * (6 - len(row)) for row in table], dtype=np.uint32)
 
 
+_ERRORS = _errors()
+
+
 def near_words(values: np.ndarray) -> np.ndarray:
     """Numbers (0 to 4095) of the code words within 4 bits of each 23-bit value, the nearest first.
 
     Six columns; rows with fewer code words repeat the first.
     """
-    words = values.astype(np.uint32)[:, None] ^ _errors()[syndrome(values)]
+    words = values.astype(np.uint32)[:, None] ^ _ERRORS[syndrome(values)]
     return words >> 11  # the code is cyclic: the upper 12 bits tell the code word

@@ -133,7 +133,8 @@ def fingerprint_links(fingerprints: DataFrame, max_bits: int = 4) -> DataFrame:
         raise ValueError("the keys find differences of at most 4 bits")
     # Each small row becomes a hundred, so the rows are spread out before and not by their size.
     tasks = int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    filed = (fingerprints.select("fingerprint").distinct().repartition(tasks, "fingerprint")
+    # A hash of them, since rows that `distinct` dealt by the fingerprint itself would stay where they are.
+    filed = (fingerprints.select("fingerprint").distinct().repartition(tasks, F.xxhash64("fingerprint"))
              .mapInArrow(_file, "key bigint, fingerprint bigint"))
     # A key's fingerprints are dealt into blocks, and every two blocks meet in one group of rows.
     blocks = (filed.groupBy("key").count().where("count > 1")
