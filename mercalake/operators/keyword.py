@@ -56,13 +56,14 @@ def match_keys(docs: DataFrame, doc_tokens: str, keys: DataFrame, key_cols: Sequ
 
 
 def newest_matches(docs: DataFrame, doc_tokens: str, keys: DataFrame, key_cols: Sequence[str],
-                   key_tokens: str, newest: Sequence[str], k: int) -> DataFrame:
+                   key_tokens: str, newest: Sequence[str], k: int, tables: StoredTables | None = None) -> DataFrame:
     """At most `k` matching docs per key, those greatest in the columns `newest` (say time, then id).
 
     `newest` must tell all docs apart. Keys with the same words share one search. Both inputs are
-    stored first, so that words are cut once and texts are only read for the docs that are kept.
+    stored first, so that words are cut once and texts are only read for the docs that are kept. With
+    `tables`, the caller can remove what was stored once the matches are read.
     """
-    tables = StoredTables(docs.sparkSession, "keyword-search")
+    tables = tables or StoredTables(docs.sparkSession, "keyword-search")
     docs = tables.store(docs)
     keys = tables.store(keys.select(*key_cols, F.sort_array(F.array_distinct(key_tokens)).alias("_set")))
     matched = _match_sets(docs.select(*newest, doc_tokens), doc_tokens, keys.select("_set").distinct())

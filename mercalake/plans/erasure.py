@@ -11,6 +11,7 @@ from mercalake.plans.posts import silver_posts_from_hits
 from mercalake.plans.sales import lake_for, line_month_totals
 from mercalake.plans.sentiment import gold_posts_rows
 from mercalake.plans.top_line import posts_about_best_line
+from mercalake.session import StoredTables
 from mercalake.sources.tables import Lakehouse
 
 LAYER = "erased"
@@ -48,8 +49,10 @@ def erase_author(spark: SparkSession, tables_dir: str, screen_name: str = "ofert
     """
     read = lambda name: input_table(spark, tables_dir, name)
     tables = {name: read(name) for name in ("posts", "search_hits", "scorer_replies", "sentiment_labels")}
+    found = StoredTables(spark, "erasure")
     tables |= {"silver_tweets": silver_posts_from_hits(tables["search_hits"]),
                "gold_tweets": gold_posts_rows(spark, tables_dir),
                "tweets_linhas_mais_vendidas": posts_about_best_line(line_month_totals(spark, tables_dir), tables["posts"],
-                                                                    "Lumiara", 2019, 12)}
-    return erase_posts(lake_for(spark, lake, "erasure"), tables, author_posts(tables["posts"], screen_name))
+                                                                    "Lumiara", 2019, 12, tables=found)}
+    # The counts are stored and everything else that was stored on the way is removed, the author's posts with it.
+    return found.finish(erase_posts(lake_for(spark, lake, "erasure"), tables, author_posts(tables["posts"], screen_name)))

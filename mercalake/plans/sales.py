@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from mercalake import schemas
 from mercalake.functions import composite_key, lenient_date, lenient_int, strip_spaces
-from mercalake.operators import first_batch_rows, insert_missing, keep_max, rank_within
+from mercalake.operators import first_batch_rows, insert_missing, rank_within, top_k_per_group
 from mercalake.operators.packed import decode_first, time_then_int_first
 from mercalake.plans.inputs import input_table
 from mercalake.session import StoredTables, fresh_workspace
@@ -63,14 +63,19 @@ def files_loaded_again(batches: DataFrame, stored: DataFrame | None) -> DataFram
     return loads.where("_again").select(F.col("arquivo_origem").alias("file"))
 
 
-def merge_bronze_sales(lake: Lakehouse, batches: DataFrame) -> DataFrame:
+def merge_bronze_sales(lake: Lakehouse, batches: DataFrame, once: str | None = None) -> DataFrame:
     """Insert-only merge of one or more load batches into bronze `vendas`.
 
     Creates the table from the first run. Rerunning a merged batch adds nothing, because
     every one of its keys is already stored. The key holds the file, so only files that are
     loaded again are compared, with stored rows of the same files; all others pass without
     a shuffle. Returns the inserted rows.
+
+    A stream may bring one load in several pieces. With a label `once` that names the piece, rows are
+    compared with earlier loads only, not with the load's other pieces, and a piece is added once.
     """
+    if once is not None and lake.appended("bronze", "vendas", once):
+        return lake.read("bronze", "vendas").limit(0)
     batches = batches.select(*LANDED_COLUMNS).where("data_carga IS NOT NULL")
     stored = lake.read("bronze", "vendas")
     # Stored first, so that Spark knows its real size when it plans the joins.
@@ -79,10 +84,16 @@ def merge_bronze_sales(lake: Lakehouse, batches: DataFrame) -> DataFrame:
     def of_files(rows: DataFrame, how: str) -> DataFrame:
         return rows.join(again, F.col("arquivo_origem").eqNullSafe(F.col("file")), how)
 
-    compared = insert_missing(None if stored is None else of_files(stored, "left_semi"),
-                              bronze_sales_rows(of_files(batches, "left_semi")), BRONZE_KEY)
+    known = None if stored is None else of_files(stored, "left_semi").select(*LANDED_COLUMNS)
+    repeated = bronze_sales_rows(of_files(batches, "left_semi"))
+    if once is None or known is None:
+        compared = insert_missing(known, repeated, BRONZE_KEY)
+    else:
+        # Stored rows take part as the loads they came with; what was not stored yet is new.
+        both = known.withColumn("_new", F.lit(False)).unionByName(repeated.withColumn("_new", F.lit(True)))
+        compared = first_batch_rows(both, BRONZE_KEY, "data_carga").where("_new").drop("_new")
     new_rows = of_files(batches, "left_anti").unionByName(compared)
-    lake.append(new_rows, "bronze", "vendas")
+    lake.append(new_rows, "bronze", "vendas", once)
     return new_rows
 
 
@@ -110,8 +121,8 @@ def latest_raw_sales(rows: DataFrame) -> DataFrame:
     one brand, line and day are duplicates: one is kept, not summed. Returns the raw key,
     `arquivo_origem`, `data_carga` and `int_qtd_venda` of the kept row.
     """
-    return keep_max(first_file_loads(rows), RAW_KEY,
-                    [F.col("data_carga"), F.col("arquivo_origem"), F.col("int_qtd_venda")])
+    best = [F.col(name).desc() for name in ("data_carga", "arquivo_origem", "int_qtd_venda")]
+    return top_k_per_group(first_file_loads(rows), RAW_KEY, best, 1)
 
 
 def type_sales(raw: DataFrame) -> DataFrame:

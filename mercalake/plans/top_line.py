@@ -10,13 +10,15 @@ from mercalake.plans.inputs import input_table
 from mercalake.plans.posts import NEWEST, SEARCH_LIMIT, searchable_posts
 from mercalake.plans.sales import best_lines, lake_for, line_month_totals
 from mercalake.plans.sentiment import normalized_lexicon, score_text
+from mercalake.session import StoredTables
 from mercalake.sources.tables import Lakehouse
 
 TOP_LINE_COLUMNS = ["id", "usuario", "msg", "dt_tweet", "str_linha"]
 
 
 def posts_about_best_line(line_month: DataFrame, posts: DataFrame, keyword: str, year: int,
-                          month: int, k: int = SEARCH_LIMIT, lang: str = "pt") -> DataFrame:
+                          month: int, k: int = SEARCH_LIMIT, lang: str = "pt",
+                          tables: StoredTables | None = None) -> DataFrame:
     """The `k` newest posts holding every token of `keyword` and the month's best line.
 
     The best line stays a one-row DataFrame and becomes the key table of the keyword
@@ -26,7 +28,7 @@ def posts_about_best_line(line_month: DataFrame, posts: DataFrame, keyword: str,
     keys = best.select(F.col("str_linha"),
                        tokens(search_phrase(F.lit(keyword), F.col("str_linha"))).alias("_kw"))
     found = newest_matches(searchable_posts(posts, lang), "_words", keys, ["str_linha"], "_kw",
-                           NEWEST, k)
+                           NEWEST, k, tables)
     return found.select("id", "usuario", flatten_newlines(F.col("mensagem")).alias("msg"),
                         F.to_date("data").alias("dt_tweet"), "str_linha")
 

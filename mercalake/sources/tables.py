@@ -5,19 +5,21 @@ overwrite writes the next version beside the current one and becomes current onl
 Spark marks it complete (`_SUCCESS`), so a failed write leaves the old version readable
 and a job may overwrite a table it is reading. Readers see only the current version,
 never files of earlier ones. Rows are appended as a further folder beside the version,
-which counts once it is complete. One writer per table is assumed; this is not ACID.
+which counts once it is complete. A version may also take over partitions of earlier ones,
+named in a list beside it. One writer per table is assumed; this is not ACID.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, types as T
+from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from mercalake import schemas
 
 _VERSION_PREFIX = "v"
 _VERSION_DIGITS = 8
+_TAKEN_OVER = "-taken-over.txt"
 
 
 def _hadoop_path(spark: SparkSession, path: str):
@@ -114,7 +116,46 @@ class Lakehouse:
         if schema is not None:
             reader = reader.schema(schema)
         added = [folder for folder in self._additions(layer, name, path) if path_exists(self.spark, f"{folder}/_SUCCESS")]
-        return reader.load([path, *added])
+        found = reader.load([path, *added])
+        for root, parts in self._taken_over(path).items():
+            found = found.unionByName(reader.option("basePath", root).load([f"{root}/{part}" for part in parts]))
+        return found
+
+    def _taken_over(self, version_path: str) -> dict[str, list[str]]:
+        """Partition folders that a version takes over, by the older version's folder that holds them."""
+        hpath, fs = _hadoop_path(self.spark, f"{version_path}{_TAKEN_OVER}")
+        if not fs.exists(hpath):
+            return {}
+        found: dict[str, list[str]] = {}
+        for line in (row["value"] for row in self.spark.read.text(f"{version_path}{_TAKEN_OVER}").collect()):
+            version, part = line.split("/", 1)
+            found.setdefault(f"{version_path.rsplit('/', 1)[0]}/{version}", []).append(part)
+        return found
+
+    def replace_partitions(self, df: DataFrame, layer: str, name: str, column: str) -> str:
+        """Replace the partitions whose values of `column` occur in `df`; all others stay where they are.
+
+        The table must be partitioned by that column alone. Only the new partitions are written. Rows
+        appended since the last version are not supported.
+        """
+        current = self.current_path(layer, name)
+        if current is None:
+            return self.overwrite(df, layer, name, partition_by=[column])
+        if self._additions(layer, name, current):
+            raise ValueError(f"{layer}/{name} has appended rows; overwrite it first")
+        version = self._versions(layer, name)[-1] + 1
+        path = self._version_path(layer, name, version)
+        # One value per partition, so this list is short.
+        values = {row[0] for row in df.select(F.col(column).cast("string")).distinct().collect()}
+        replaced = {f"{column}={'__HIVE_DEFAULT_PARTITION__' if value is None else value}" for value in values}
+        held = {current: [part for part in list_names(self.spark, current) if part.startswith(f"{column}=")]} | self._taken_over(current)
+        kept = [f"{root.rsplit('/', 1)[1]}/{part}" for root, parts in held.items() for part in parts if part not in replaced]
+        hpath, fs = _hadoop_path(self.spark, f"{path}{_TAKEN_OVER}")
+        out = fs.create(hpath, True)  # counts once the version itself is complete
+        out.write(bytearray("\n".join(kept).encode()))
+        out.close()
+        df.write.format(self.fmt).mode("errorifexists").partitionBy(column).save(path)
+        return path
 
     def read_or_empty(self, layer: str, name: str, schema: T.StructType) -> DataFrame:
         """The current snapshot, or no rows when the table does not exist yet."""
@@ -158,17 +199,28 @@ class Lakehouse:
             self.spark.createDataFrame([], df.schema).write.format(self.fmt).mode("errorifexists").save(path)
         return path
 
-    def append(self, df: DataFrame, layer: str, name: str) -> str:
+    def append(self, df: DataFrame, layer: str, name: str, once: str | None = None) -> str:
         """Add rows to the current version in one step; the first append creates the table.
 
-        Rows of a write that was cut short are never read, so the same append can run again.
+        Rows of a write that was cut short are never read, so the same append can run again. With a label
+        `once`, rows are added only if none were added to this version under that label.
         """
         path = self.current_path(layer, name)
         if path is None:
-            return self.overwrite(df, layer, name)
+            if once is None:
+                return self.overwrite(df, layer, name)
+            path = self.overwrite(self.spark.createDataFrame([], df.schema), layer, name)
+        if once is not None and self.appended(layer, name, once):
+            return path
         current = self.read(layer, name)
         earlier = self._additions(layer, name, path)
-        number = int(earlier[-1].rsplit(".", 1)[1]) + 1 if earlier else 1
-        added = f"{path}.{number:0{_VERSION_DIGITS}d}"
+        number = int(earlier[-1].rsplit(".", 1)[1].split("-")[0]) + 1 if earlier else 1
+        added = f"{path}.{number:0{_VERSION_DIGITS}d}" + (f"-{once}" if once else "")
         df.select(*current.columns).write.format(self.fmt).mode("errorifexists").save(added)
         return added
+
+    def appended(self, layer: str, name: str, once: str) -> bool:
+        """Whether rows were added to the current version under this label."""
+        path = self.current_path(layer, name)
+        return path is not None and any(folder.endswith(f"-{once}") and path_exists(self.spark, f"{folder}/_SUCCESS")
+                                        for folder in self._additions(layer, name, path))

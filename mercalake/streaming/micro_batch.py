@@ -10,6 +10,7 @@ depends on earlier batches reads only partitions with a smaller id. Nothing is d
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -61,6 +62,12 @@ class BatchTable:
         return df if with_batch else df.drop(BATCH_COLUMN)
 
 
+def piece_label(spark: SparkSession, checkpoint: str, batch_id: int) -> str:
+    """A name for a micro-batch that no other stream shares; a replay of it has the same name."""
+    started = spark.read.text(f"{checkpoint}/metadata").first()["value"]  # holds the stream's own id
+    return f"{json.loads(started)['id']}_{batch_id}"
+
+
 def run_available(stream: DataFrame, handle: Callable[[DataFrame, int], None],
                   checkpoint: str, name: str | None = None) -> StreamingQuery:
     """Process everything the source holds now, in micro-batches, then stop.

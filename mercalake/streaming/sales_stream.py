@@ -8,7 +8,7 @@ from mercalake import schemas
 from mercalake.plans.posts import merge_bronze_posts
 from mercalake.plans.sales import merge_bronze_sales
 from mercalake.sources.tables import Lakehouse
-from mercalake.streaming.micro_batch import run_available
+from mercalake.streaming.micro_batch import piece_label, run_available
 
 
 def landed_stream(spark: SparkSession, source_dir: str, schema, fmt: str = "parquet",
@@ -26,12 +26,12 @@ def ingest_sales(spark: SparkSession, source_dir: str, lake: Lakehouse, checkpoi
                  fmt: str = "parquet") -> None:
     """Merge every landed-sales file not yet processed into bronze `vendas`, then stop.
 
-    Each micro-batch runs the insert-only merge, which is idempotent: a micro-batch
-    replayed after a failure finds its keys stored and adds nothing. Files must arrive in
-    ascending load time, as loads do.
+    Each micro-batch runs the insert-only merge once, also when it is replayed after a failure. A load
+    may come in several files, over several micro-batches; loads must arrive in ascending load time.
     """
     stream = landed_stream(spark, source_dir, schemas.LANDED_SALES, fmt)
-    run_available(stream, lambda batch, _id: merge_bronze_sales(lake, batch), checkpoint)
+    run_available(stream, lambda batch, number: merge_bronze_sales(lake, batch, piece_label(spark, checkpoint, number)),
+                  checkpoint)
 
 
 def ingest_search_results(spark: SparkSession, source_dir: str, lake: Lakehouse, checkpoint: str,
@@ -52,8 +52,8 @@ def ingest_sales_incremental(spark: SparkSession, source_dir: str, lake: Lakehou
     """
     from mercalake.plans.refresh import bronze_rows_of, upsert_silver_sales
 
-    def handle(batch: DataFrame, _id: int) -> None:
-        merge_bronze_sales(lake, batch)
+    def handle(batch: DataFrame, number: int) -> None:
+        merge_bronze_sales(lake, batch, piece_label(spark, checkpoint, number))
         upsert_silver_sales(lake, bronze_rows_of(lake, batch))
 
     run_available(landed_stream(spark, source_dir, schemas.LANDED_SALES, fmt), handle, checkpoint)

@@ -14,6 +14,7 @@ from mercalake.functions import lenient_int
 from mercalake.operators import insert_missing
 from mercalake.plans import refresh
 from mercalake.plans.inputs import input_table
+from mercalake.session import fresh_workspace
 from mercalake.sources.tables import Lakehouse
 
 
@@ -138,3 +139,24 @@ def test_row_order_and_partitioning_do_not_change_results(spark, small_dir):
     c = posts.search_posts(raw_posts, keys)
     d = posts.search_posts(raw_posts.repartition(5).orderBy(F.rand(3)), keys)
     assert c.exceptAll(d).isEmpty() and d.exceptAll(c).isEmpty()
+
+
+def test_upsert_writes_only_the_years_it_touches(spark, small_dir):
+    lake = Lakehouse(spark, fresh_workspace(spark, "upsert-test"))
+    landed = input_table(spark, small_dir, "landed_sales")
+    refresh.upsert_silver_sales(lake, landed)
+    before = lake.read("silver", "vendas").select(*schemas.SILVER_SALES.fieldNames())
+    old_files = set(before.inputFiles())
+    late = before.where("ano = 2018").agg(F.max("data_carga")).first()[0]
+    again = (landed.where("DATA_VENDA LIKE '2018-0%'").withColumn("QTD_VENDA", F.lit("77"))
+             .withColumn("arquivo_origem", F.lit("later")).withColumn("data_carga", F.lit(late) + F.expr("INTERVAL 900 DAYS")))
+    before = {tuple(row) for row in before.collect()}
+    for _ in range(2):  # the second time changes nothing
+        refresh.upsert_silver_sales(lake, again)
+        after = lake.read("silver", "vendas").select(*schemas.SILVER_SALES.fieldNames())
+        new_files = set(after.inputFiles()) - old_files
+        assert new_files and all("ano=2018" in name for name in new_files)
+        rows = {tuple(row) for row in after.collect()}
+        assert {row for row in rows if row[5] != 2018} == {row for row in before if row[5] != 2018}
+        changed = [row for row in rows if row[5] == 2018 and row[6] < 10 and row[8] == 77]
+        assert changed and len({row[:8] for row in rows}) == len({row[:8] for row in before})

@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+import glob
 import tempfile
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from mercalake.plans.erasure import author_posts, erase_posts
+from mercalake.plans.erasure import author_posts, erase_author, erase_posts
 from mercalake.plans.forecast import forecast_quantities
 from mercalake.plans.inputs import input_table
 from mercalake.plans.pending_scores import batch_scorer, score_pending_posts
 from mercalake.plans.sales import line_month_totals, merge_bronze_sales
 from mercalake.plans.sales_changes import retract_sales_load
+from mercalake.session import shared_dir
 from mercalake.sources.tables import Lakehouse
 
 
@@ -70,3 +73,22 @@ def test_second_erasure_removes_nothing(spark, small_dir, lake):
     ids = author_posts(posts, posts.first()["user"]["screen_name"])
     assert erase_posts(lake, {"posts": posts}, ids).first()["removed"] > 0
     assert erase_posts(lake, {"posts": lake.read("erased", "posts")}, ids).first()["removed"] == 0
+
+
+def test_no_file_holds_an_erased_authors_posts(spark, small_dir):
+    before = set(_files_under(shared_dir(spark)))
+    author = "ofertas_relampago_br"
+    counts = {row.table_name: row.removed for row in erase_author(spark, small_dir, author).collect()}
+    assert len(counts) == 7 and counts["posts"] > 0
+    posts = input_table(spark, small_dir, "posts")
+    ids = {row[0] for row in author_posts(posts, author).collect()}
+    new = [path for path in _files_under(shared_dir(spark)) if path not in before]
+    assert new
+    for path in new:
+        table = pq.ParquetFile(path).read()
+        assert "id" in table.column_names or not {"mensagem", "msg", "text"} & set(table.column_names), path
+        assert "id" not in table.column_names or not ids & set(table["id"].to_pylist()), path
+
+
+def _files_under(folder):
+    return glob.glob(f"{folder.removeprefix('file:')}/**/*.parquet", recursive=True)

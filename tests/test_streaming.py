@@ -49,6 +49,22 @@ def tables(request, small_dir, odd_dir):
     return small_dir if request.param == "small" else odd_dir
 
 
+def test_a_load_may_arrive_in_pieces(spark, small_dir):
+    work = _workspace()
+    lake = Lakehouse(spark, f"{work}/lake")
+    landed = input_table(spark, small_dir, "landed_sales")
+    # Of a load that holds a sale several times, half of the rows come a micro-batch later, after a restart.
+    cut = (landed.groupBy(*sales.BRONZE_KEY, "data_carga").agg(F.count_distinct("QTD_VENDA").alias("n")).where("n > 1")
+           .agg(F.max("data_carga")).first()[0])
+    first = (F.col("data_carga") < F.lit(cut)) | ((F.col("data_carga") == F.lit(cut)) & (F.coalesce(F.crc32("QTD_VENDA"), F.lit(0)) % 2 == 0))
+    for name, rows in (("a", landed.where(first)), ("b", landed.where(~first))):
+        rows.write.parquet(f"{work}/landing/chunk={name}")
+        sales_stream.ingest_sales(spark, f"{work}/landing", lake, f"{work}/checkpoint")
+    expected = sales.bronze_sales_rows(landed)
+    streamed = lake.read("bronze", "vendas").select(*expected.columns)
+    assert streamed.exceptAll(expected).isEmpty() and expected.exceptAll(streamed).isEmpty()
+
+
 def test_sales_stream_equals_batch_load(spark, tables):
     work = _workspace()
     lake = Lakehouse(spark, f"{work}/lake")
