@@ -24,7 +24,7 @@ from mercalake.session import StoredTables
 
 LONGEST = 5
 #: Words of one language that share an index.
-SHARD_WORDS = 400_000
+SHARD_WORDS = 250_000
 #: Bits of the table that tells which words and pairs may be frequent; 8 MB at any corpus size.
 #: The fuller it is, the more rare phrases are counted in vain.
 FILTER_BITS = 1 << 26

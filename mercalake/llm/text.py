@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from mercalake.plans.inputs import input_table
 
-# Rows per Arrow batch: with texts of up to some hundred kilobytes a batch stays in tens of megabytes.
-BATCH_ROWS = "1000"
+# Rows and bytes per Arrow batch. Rows of some megabytes, such as stored indexes, come a few at a time.
+BATCH_ROWS, BATCH_BYTES = "1000", "8m"
 
 # Bytes of UTF-8 text to bytes of words: A-Z lower-cased, other ASCII but 0-9 and a-z to a space.
 _WORD_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or 48 <= b <= 57 or 97 <= b <= 122 else 32
@@ -19,6 +19,7 @@ _WORD_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or 48 <= b <= 57
 def text_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Input table `name`, with Arrow batches bounded for long texts."""
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
     return input_table(spark, tables_dir, name)
 
 
