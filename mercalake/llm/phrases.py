@@ -203,8 +203,9 @@ def phrase_counts(tables: StoredTables, docs: DataFrame, least: int) -> tuple[Da
     indexes = tables.store(docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text").mapInArrow(_index_rows, _INDEX))
 
     def counted(*limits) -> DataFrame:
+        # Every index names a phrase once, so adding up before the shuffle would only fill memory.
         return (indexes.mapInArrow(_counter(*limits), "lang string, phrase string, key bigint, n bigint")
-                .groupBy("lang", "phrase", "key").agg(F.sum("n").alias("n")))
+                .repartition("lang", "phrase").groupBy("lang", "phrase", "key").agg(F.sum("n").alias("n")))
 
     frequent = F.col("n") >= least
     words = tables.store(counted(1, 1, None, None))
