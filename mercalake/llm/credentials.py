@@ -47,9 +47,9 @@ def base_matches(text: str) -> list[tuple[Span, str]]:
 
 
 def candidates(text: str, taken: list[Span]) -> Iterator[re.Match]:
-    """Long unbroken strings that touch no span already found."""
+    """Long unbroken strings, but for those that a span already found covers whole."""
     for match in _CANDIDATE.finditer(text):
-        if all(match.end() <= start or end <= match.start() for _, start, end in taken):
+        if not any(start <= match.start() and match.end() <= end for _, start, end in taken):
             yield match
 
 

@@ -177,6 +177,17 @@ def test_short_credentials_and_those_without_digits_are_found(words):
     assert [pair for pair in zip(words, words[1:]) if formats.spans("".join(pair))] == []
 
 
+def test_a_key_goes_whole_when_a_pattern_finds_a_part_of_it():
+    digits = lambda at, size: hashlib.sha256(str(at).encode()).hexdigest()[:size]
+    learnt = [("assign", f"key-{digits(at, 20)}{made_up_key(at, 16)}") for at in range(300)]
+    learnt += [("ordinary", word) for word in ("thering", "station", "plenty", "another") for _ in range(5)]
+    formats = credentials.learn_formats(learnt)
+    key = f"key-{digits(900, 20)}Zq{made_up_key(900, 14)}"
+    spans = formats.spans(f"Bearer {key} and more")
+    assert ("format", 7, 7 + len(key)) in spans and any(kind == "hex" for kind, *_ in spans)
+    assert credentials.without_secrets(f"Bearer {key} and more", spans) == "Bearer [removed] and more"
+
+
 def test_archives_read_back_in_order(spark, tmp_path):
     cut = "line\r\n\r\nWARC/1.1\r\n\r\n" * 9
     pages = [(1, "http://b.example/ x", cut), (2, None, cut), (3, "a", None), (4, "", "\r\n"), (None, "u", "\r\n\r\n"),
