@@ -15,6 +15,9 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # Keyed stream state lives on the executors' disks, not in their memory.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -34,9 +37,9 @@ def build_session(app_name: str = "mercalake", master: str | None = None,
 
 
 def apply_job_conf(spark: SparkSession) -> None:
-    """Pin the runtime settings that change results (time zone, ANSI casts)."""
-    for key in ("spark.sql.session.timeZone", "spark.sql.ansi.enabled",
-                "spark.sql.sources.partitionOverwriteMode"):
+    """Pin the runtime settings that change results (time zone, ANSI casts) or where stream state is kept."""
+    for key in ("spark.sql.session.timeZone", "spark.sql.ansi.enabled", "spark.sql.sources.partitionOverwriteMode",
+                "spark.sql.streaming.stateStore.providerClass"):
         spark.conf.set(key, DEFAULT_CONF[key])
 
 

@@ -61,6 +61,10 @@ class BatchTable:
               if paths else self.spark.createDataFrame([], full))
         return df if with_batch else df.drop(BATCH_COLUMN)
 
+    def read_batch(self, batch_id: int) -> DataFrame:
+        """The rows of one micro-batch that is complete."""
+        return self.spark.read.schema(self.schema).parquet(self.complete(self.partition(batch_id)))
+
 
 def piece_label(spark: SparkSession, checkpoint: str, batch_id: int) -> str:
     """A name for a micro-batch that no other stream shares; a replay of it has the same name."""
@@ -69,12 +73,12 @@ def piece_label(spark: SparkSession, checkpoint: str, batch_id: int) -> str:
 
 
 def run_available(stream: DataFrame, handle: Callable[[DataFrame, int], None],
-                  checkpoint: str, name: str | None = None) -> StreamingQuery:
+                  checkpoint: str, name: str | None = None, mode: str = "append") -> StreamingQuery:
     """Process everything the source holds now, in micro-batches, then stop.
 
     Progress is checkpointed; the next call resumes after the last committed micro-batch.
     """
-    writer = (stream.writeStream.foreachBatch(handle)
+    writer = (stream.writeStream.foreachBatch(handle).outputMode(mode)
               .option("checkpointLocation", checkpoint)
               .trigger(availableNow=True))
     if name:

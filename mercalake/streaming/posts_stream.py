@@ -1,10 +1,10 @@
 """The collector's post stream: deduplication, scoring, mention windows and author sessions.
 
-Every job shares one front end: each micro-batch keeps the first delivery of each post id
-(smallest arrival, then greatest text, then greatest user name), drops ids an earlier
-micro-batch already landed, and appends the rest to the raw post table. Copies are thus
-recognised however late they arrive, across restarts too. The job-specific step then
-works on the newly landed posts only, and writes to its own micro-batch partition.
+Every job shares one front end: the stream keeps the first delivery of each post id (smallest
+arrival, then greatest text, then greatest user name) in its state store and appends posts not
+seen in an earlier micro-batch to the raw post table. Copies are thus recognised however late
+they arrive, across restarts too, and no micro-batch reads posts landed before. The job-specific
+step then works on the newly landed posts only, and writes to its own micro-batch partition.
 """
 
 from __future__ import annotations
@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from mercalake import schemas
 from mercalake.functions import tokens
 from mercalake.operators.keyword import match_keys
-from mercalake.plans.posts import first_deliveries
 from mercalake.plans.sentiment import score_text
 from mercalake.schemas import struct
 from mercalake.streaming.micro_batch import BATCH_COLUMN, BatchTable, run_available
@@ -38,18 +37,20 @@ LATE_BOUND = "INTERVAL 2 HOURS"
 SESSION_GAP = "INTERVAL 30 MINUTES"
 
 
-def land_first_deliveries(raw: BatchTable, batch: DataFrame, batch_id: int) -> DataFrame:
-    """Land the first delivery of each post id not landed before; returns the new posts."""
-    if raw.committed(batch_id):
-        return raw.read(with_batch=True).where(F.col(BATCH_COLUMN) == batch_id).drop(BATCH_COLUMN)
-    first = first_deliveries(batch)
-    landed_before = raw.read(before=batch_id).select("id")
-    new = (first.join(landed_before, "id", "left_anti")
-           .select("id", F.col("user.name").alias("usuario"), F.col("text").alias("mensagem"),
-                   F.col("created_at").alias("data"), "lang", "received_at",
-                   F.col("user.screen_name").alias("screen_name")))
-    raw.write(new, batch_id)
-    return raw.read(with_batch=True).where(F.col(BATCH_COLUMN) == batch_id).drop(BATCH_COLUMN)
+def first_seen(stream: DataFrame) -> DataFrame:
+    """The first delivery of each post id, in the micro-batch that brings the id for the first time.
+
+    To be run in update mode: state is kept by id and never expires, and only the state of ids that a
+    micro-batch holds is looked up. Copies combine before the shuffle. An id is new as long as all its
+    deliveries came in one micro-batch, which Spark stamps with one time, the same when it is replayed.
+    """
+    order = F.struct((-F.unix_micros("received_at")).alias("early"), F.col("text"), F.col("user.name").alias("usuario"),
+                     F.col("created_at"), F.col("lang"), F.col("user.screen_name").alias("screen_name"), F.col("received_at"))
+    return (stream.withColumn("_taken", F.current_timestamp()).groupBy("id")
+            .agg(F.max(order).alias("_first"), F.min("_taken").alias("_since"), F.max("_taken").alias("_last"))
+            .where(F.col("_since") == F.col("_last"))
+            .select("id", "_first.usuario", F.col("_first.text").alias("mensagem"), F.col("_first.created_at").alias("data"),
+                    "_first.lang", "_first.received_at", "_first.screen_name"))
 
 
 def run_post_stream(spark: SparkSession, source_dir: str, workspace: str,
@@ -58,13 +59,15 @@ def run_post_stream(spark: SparkSession, source_dir: str, workspace: str,
     """Consume every post file not yet processed; returns the raw (deduplicated) post table."""
     raw = BatchTable(spark, f"{workspace}/raw_posts", RAW_POSTS)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        new = land_first_deliveries(raw, batch, batch_id)
+    def handle(new: DataFrame, batch_id: int) -> None:
+        if raw.committed(batch_id):
+            new.write.format("noop").mode("overwrite").save()  # a replay must still bring the state up to date
+        raw.write(new, batch_id)
         if process is not None:
-            process(new, batch_id)
+            process(raw.read_batch(batch_id), batch_id)
 
-    stream = landed_stream(spark, source_dir, schemas.POSTS, fmt)
-    run_available(stream, handle, f"{workspace}/checkpoints/{name}")
+    stream = first_seen(landed_stream(spark, source_dir, schemas.POSTS, fmt))
+    run_available(stream, handle, f"{workspace}/checkpoints/{name}", mode="update")
     return raw
 
 

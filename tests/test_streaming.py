@@ -4,12 +4,14 @@ equal the batch rules computed in plain Python over the whole table."""
 from __future__ import annotations
 
 import datetime as dt
+import shutil
 import tempfile
 from collections import defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
+from mercalake import schemas
 from mercalake.plans import sales
 from mercalake.plans.inputs import input_table
 from mercalake.plans.sentiment import normalized_lexicon
@@ -99,6 +101,41 @@ def test_post_stream_keeps_first_delivery(spark, tables):
     assert got == expected
 
 
+def _post(number, minute, text):
+    time = dt.datetime(2024, 5, 1, 12, minute)
+    return (number, time, ("Ana", "ana"), text, "pt", time)
+
+
+def _raw_rows(spark, landed, workspace):
+    """The raw post table after a run of the stream, and the ids that the run handed on."""
+    handed_on = []
+    raw = posts_stream.run_post_stream(spark, f"{landed}/landing", workspace,
+                                       lambda new, _id: handed_on.extend(r["id"] for r in new.collect()))
+    return [(r["id"], r["mensagem"]) for r in raw.read().collect()], handed_on
+
+
+def test_known_posts_are_told_by_state_alone(spark):
+    """Later micro-batches find copies without the posts landed before, and a replay adds nothing."""
+    work = _workspace()
+    first = spark.createDataFrame([_post(1, 3, "b"), _post(1, 3, "c"), _post(1, 4, "d"), _post(2, 5, None)], schemas.POSTS)
+    first.write.parquet(f"{work}/landing/chunk=0")
+    raw = posts_stream.run_post_stream(spark, f"{work}/landing", work)
+    assert sorted((r["id"], r["mensagem"]) for r in raw.read().collect()) == [(1, "c"), (2, None)]
+    # The stream goes on beside an empty raw table, from a copy of its checkpoint.
+    # One copy claims an earlier arrival than the delivery that was landed; it is a copy all the same.
+    second = spark.createDataFrame([_post(1, 1, "a"), _post(2, 9, "x"), _post(3, 9, "new")], schemas.POSTS)
+    second.write.parquet(f"{work}/landing/chunk=1")
+    alone, cut_short = f"{work}/alone", f"{work}/cut_short"
+    shutil.copytree(f"{work}/checkpoints", f"{alone}/checkpoints")
+    assert _raw_rows(spark, work, alone) == ([(3, "new")], [3])
+    # Without its commit, Spark takes the last micro-batch for one that was cut short.
+    shutil.copytree(alone, cut_short, ignore=lambda folder, names: {"1", ".1.crc"} if folder.endswith("/commits") else set())
+    assert _raw_rows(spark, work, cut_short) == ([(3, "new")], [3])
+    third = spark.createDataFrame([_post(3, 10, "copy")], schemas.POSTS)
+    third.write.parquet(f"{work}/landing/chunk=2")
+    assert _raw_rows(spark, work, cut_short) == ([(3, "new")], [])
+
+
 def test_stream_scoring_scores_each_post_once(spark, small_dir):
     work = _workspace()
     posts = input_table(spark, small_dir, "posts")
