@@ -44,6 +44,21 @@ def test_online_packing_loses_no_token(odd_docs, vocabulary, expected):
     assert counted == Counter((doc_id, at, token) for doc_id, ids in expected for at, token in enumerate([*ids, 1]))
 
 
+def test_documents_go_where_the_sum_of_squares_is_smallest():
+    pick = np.random.default_rng(3)
+    for _ in range(300):
+        packer = online_packing.LevelPacker(size=12)
+        packer.counts[1:12] = pick.integers(0, 4, 11)
+        length = int(pick.integers(1, 13))
+        sums = {}
+        for level in [0, *(level for level in range(1, 13 - length) if packer.counts[level])]:
+            after = packer.counts.copy()
+            after[level] -= level > 0
+            after[level + length] += 1
+            sums[level] = int((after[1:12] ** 2).sum())  # full windows are no longer open
+        assert sums[packer.level_for(length)] == min(sums.values())
+
+
 def test_open_windows_stay_few():
     packer = online_packing.LevelPacker(size=10, most_open=4)
     full = [window for at in range(200) for window in packer.add((at, 0, bytes(24), 6))]
