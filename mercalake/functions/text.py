@@ -43,6 +43,16 @@ def tokens(col: Column, already_normalized: bool = False) -> Column:
     return F.regexp_extract_all(text, F.lit(TOKEN_PATTERN), 0)
 
 
+@F.pandas_udf(T.StringType())
+def _nfd(texts: pd.Series) -> pd.Series:
+    return pd.Series([t if t is None or t.isascii() else unicodedata.normalize("NFD", t) for t in texts], dtype=object)
+
+
+def folded_tokens(col: Column) -> Column:
+    """Words of a text in lower case and without accents; null text gives a null array."""
+    return F.regexp_extract_all(F.regexp_replace(_nfd(F.lower(col)), r"\p{M}+", ""), F.lit(TOKEN_PATTERN), 0)
+
+
 def strip_spaces(col: Column) -> Column:
     """Remove leading and trailing spaces only; tabs and other white space stay."""
     return F.trim(col)
