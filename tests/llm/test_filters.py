@@ -72,6 +72,14 @@ def test_near_duplicate_groups_match_all_pairs(odd_rows, odd_docs, no_docs):
     assert simhash.near_duplicate_groups(no_docs).count() == 0
 
 
+def test_tables_with_a_row_per_text_are_not_broadcast(odd_docs, capsys):
+    links = simhash.fingerprint_links(odd_docs.select(F.xxhash64("text").alias("fingerprint")))
+    for table in (links, simhash.near_duplicate_groups(odd_docs)):
+        table.explain()
+        plan = capsys.readouterr().out
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_golay_keys_meet_within_four_bits():
     pick = np.random.default_rng(2)
     values = pick.integers(0, 2**63, 2000, dtype=np.uint64)
