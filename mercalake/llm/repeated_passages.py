@@ -47,7 +47,8 @@ def _extreme(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
 def anchors(data: bytes) -> tuple[np.ndarray, ...]:
     """Hashes and places of all anchors, and the first and last start of the windows that each belongs to.
 
-    A window belongs to its smallest hash, at each place where that occurs in it.
+    A window belongs to its smallest hash, at each place where that occurs in it. Of places with the same
+    windows only the first counts, since those windows stand there once.
     """
     if len(data) < LENGTH:
         return np.zeros(0, dtype=np.uint64), *np.zeros((3, 0), dtype=np.int64)
@@ -63,7 +64,9 @@ def anchors(data: bytes) -> tuple[np.ndarray, ...]:
     # Windows with one smallest hash follow each other, and so do, in the same order, the places of these hashes.
     ends = np.append(np.flatnonzero(smallest[1:] != smallest[:-1]), len(smallest) - 1)
     run = np.cumsum(np.append(False, found[1:] != found[:-1]))
-    return (found, places, np.maximum(np.append(0, ends[:-1] + 1)[run], places - _CHOICES + 1), np.minimum(ends[run], places))
+    first, last = np.maximum(np.append(0, ends[:-1] + 1)[run], places - _CHOICES + 1), np.minimum(ends[run], places)
+    new = np.append(True, (first[1:] != first[:-1]) | (last[1:] != last[:-1]))
+    return found[new], places[new], first[new], last[new]
 
 
 def _anchor_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -143,7 +146,8 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     passages, size, alike = [], 0, []
     for _, group in groupby(rows, key=itemgetter(0)):
         parts = shared_parts([row[1:] for row in group])
-        alike += [(*spot, len(part)) for part, spots in parts.items() if len(spots) > 1 for spot in spots]
+        # A part may come twice from one spot, by two places of the anchor in it.
+        alike += [(*spot, len(part)) for part, spots in parts.items() if len(set(spots)) > 1 for spot in spots]
         if len(parts) > 1:  # of equal parts, one is enough for the comparison with others
             passages += [(*spots[0], part) for part, spots in parts.items()]
             size += sum(map(len, parts))
