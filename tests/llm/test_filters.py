@@ -74,7 +74,7 @@ def test_near_duplicate_groups_match_all_pairs(odd_rows, odd_docs, no_docs):
 
 def test_tables_with_a_row_per_text_are_not_broadcast(odd_docs, capsys):
     links = simhash.fingerprint_links(odd_docs.select(F.xxhash64("text").alias("fingerprint")))
-    for table in (links, simhash.near_duplicate_groups(odd_docs)):
+    for table in (links, simhash.near_duplicate_groups(odd_docs), simhash.without_near_duplicates(odd_docs)):
         table.explain()
         plan = capsys.readouterr().out
         assert "SortMergeJoin" in plan and "Broadcast" not in plan
