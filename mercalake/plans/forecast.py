@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from mercalake.plans.sales import line_month_totals
+from mercalake.session import StoredTables
 
 RECENT = 6  # months whose total gives a line's present level
 
@@ -41,4 +42,6 @@ def forecast_quantities(line_month: DataFrame, year: int, month: int, months: in
 def forecast_line_sales(spark: SparkSession, tables_dir: str, year: int = 2020, month: int = 10,
                         months: int = 3) -> DataFrame:
     """Forecast each line's monthly quantity for the coming quarter, for stock planning."""
-    return forecast_quantities(line_month_totals(spark, tables_dir), year, month, months)
+    # The forecast reads the totals several times; the sales behind them are deduplicated once.
+    totals = StoredTables(spark, "forecast").store(line_month_totals(spark, tables_dir))
+    return forecast_quantities(totals, year, month, months)

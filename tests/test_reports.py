@@ -5,9 +5,10 @@ from __future__ import annotations
 import math
 from collections import Counter, defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
-from mercalake.plans import classifier, posts as P, sales, sales_reports
+from mercalake.plans import classifier, forecast, posts as P, sales, sales_reports
 from mercalake.plans.inputs import input_table
 from tests import brute
 
@@ -143,8 +144,7 @@ def test_line_sales_beside_mentions_keeps_both_sides(spark, small_dir):
 def test_period_filter_reaches_the_stored_gold_scan(spark, small_dir):
     import tempfile
 
-    from mercalake.sources.tables import Lakehouse
-
+    
     lake = Lakehouse(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
     sales.sales_by_line_month(spark, small_dir, lake=lake)
     month = sales.best_lines(lake.read("gold", "tabela4_linha_ano_mes"), 2019, 12)
@@ -152,3 +152,10 @@ def test_period_filter_reaches_the_stored_gold_scan(spark, small_dir):
     scan = next(line for line in _plan(month).splitlines() if "FileScan parquet" in line)
     assert "PushedFilters:" in scan and "EqualTo(ano,2019)" in scan and "EqualTo(mes,12)" in scan
     assert "ReadSchema: struct<str_linha:string,ano:int,mes:int,qtd:bigint>" in scan
+
+
+@pytest.mark.parametrize("report", [forecast.forecast_line_sales])
+def test_reports_deduplicate_sales_once(spark, small_dir, report, capsys):
+    report(spark, small_dir).explain()
+    plan = capsys.readouterr().out
+    assert "FileScan" in plan and "QTD_VENDA" not in plan  # landed sales are not read again
