@@ -8,8 +8,9 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from mercalake.plans import classifier, forecast, posts as P, sales, sales_reports
+from mercalake.plans import classifier, export, forecast, posts as P, sales, sales_reports
 from mercalake.plans.inputs import input_table
+from mercalake.sources.tables import Lakehouse
 from tests import brute
 
 
@@ -144,7 +145,8 @@ def test_line_sales_beside_mentions_keeps_both_sides(spark, small_dir):
 def test_period_filter_reaches_the_stored_gold_scan(spark, small_dir):
     import tempfile
 
-    
+    from mercalake.sources.tables import Lakehouse
+
     lake = Lakehouse(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
     sales.sales_by_line_month(spark, small_dir, lake=lake)
     month = sales.best_lines(lake.read("gold", "tabela4_linha_ano_mes"), 2019, 12)
@@ -159,3 +161,16 @@ def test_reports_deduplicate_sales_once(spark, small_dir, report, capsys):
     report(spark, small_dir).explain()
     plan = capsys.readouterr().out
     assert "FileScan" in plan and "QTD_VENDA" not in plan  # landed sales are not read again
+
+
+def test_both_overwrites_of_a_snapshot_share_one_summary(spark, small_dir, monkeypatch, capsys):
+    write = Lakehouse.overwrite
+
+    def overwrite(self, df, *args, **kwargs):
+        df.explain()
+        return write(self, df, *args, **kwargs)
+
+    monkeypatch.setattr(Lakehouse, "overwrite", overwrite)
+    export.read_current_snapshot(spark, small_dir)
+    plans = capsys.readouterr().out
+    assert plans.count("== Physical Plan ==") == 2 and "QTD_VENDA" not in plans
