@@ -10,8 +10,9 @@ from mercalake.functions.sentiment import (FLAG_OF_POLARITY, NEGATIVE, NEGATOR,
 from mercalake.operators import insert_missing
 from mercalake.plans.inputs import input_table
 from mercalake.plans.posts import latest_copies, silver_posts_from_hits
-from mercalake.plans.sales import (SUMMARIES, brand_line_dimension_rows, lake_for,
+from mercalake.plans.sales import (DIMENSION_COLUMNS, SUMMARIES, brand_line_dimension_rows, lake_for,
                                    silver_sales_from_landed, sum_quantity)
+from mercalake.session import StoredTables
 from mercalake.sources.tables import Lakehouse
 
 GOLD_POST_KEY = ["chave", "id", "usuario", "msg", "dt_tweet"]
@@ -209,12 +210,18 @@ def brand_sentiment_and_sales(brand_line: DataFrame, gold: DataFrame, dimension:
                                           ("posts", "positive", "negative", "mixed", "neutral")]))
 
 
+def _dimension_months(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly quantity of each dimension row, stored: totals and dimension both come from this small table."""
+    silver = silver_sales_from_landed(input_table(spark, tables_dir, "landed_sales"))
+    return StoredTables(spark, "dimension-months").store(sum_quantity(silver, [*DIMENSION_COLUMNS, "ano", "mes"]))
+
+
 def brand_sentiment_vs_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each brand's total quantity sold beside the sentiment of posts about it."""
-    silver = silver_sales_from_landed(input_table(spark, tables_dir, "landed_sales"))
-    brand_line = sum_quantity(silver, SUMMARIES["tabela2_marca_linha"])
+    months = _dimension_months(spark, tables_dir)
+    brand_line = sum_quantity(months, SUMMARIES["tabela2_marca_linha"], "qtd")
     return brand_sentiment_and_sales(brand_line, gold_posts_rows(spark, tables_dir),
-                                     brand_line_dimension_rows(silver))
+                                     brand_line_dimension_rows(months))
 
 
 def label_disagreements(labels: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from mercalake.plans import classifier, export, forecast, posts as P, sales, sales_reports
+from mercalake.plans import classifier, export, forecast, posts as P, sales, sales_reports, sentiment
 from mercalake.plans.inputs import input_table
 from mercalake.sources.tables import Lakehouse
 from tests import brute
@@ -156,7 +156,7 @@ def test_period_filter_reaches_the_stored_gold_scan(spark, small_dir):
     assert "ReadSchema: struct<str_linha:string,ano:int,mes:int,qtd:bigint>" in scan
 
 
-@pytest.mark.parametrize("report", [forecast.forecast_line_sales])
+@pytest.mark.parametrize("report", [forecast.forecast_line_sales, sentiment.brand_sentiment_vs_sales])
 def test_reports_deduplicate_sales_once(spark, small_dir, report, capsys):
     report(spark, small_dir).explain()
     plan = capsys.readouterr().out
