@@ -255,7 +255,7 @@ def sales_beside_mentions(line_month: DataFrame, gold: DataFrame, dimension: Dat
 
 def line_sales_and_mentions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each product line's monthly quantity sold beside the posts about it that month."""
-    silver = silver_sales_from_landed(input_table(spark, tables_dir, "landed_sales"))
-    line_month = sum_quantity(silver, SUMMARIES["tabela4_linha_ano_mes"])
+    months = _dimension_months(spark, tables_dir)
+    line_month = sum_quantity(months, SUMMARIES["tabela4_linha_ano_mes"], "qtd")
     return sales_beside_mentions(line_month, gold_posts_rows(spark, tables_dir),
-                                 brand_line_dimension_rows(silver))
+                                 brand_line_dimension_rows(months))

@@ -156,7 +156,8 @@ def test_period_filter_reaches_the_stored_gold_scan(spark, small_dir):
     assert "ReadSchema: struct<str_linha:string,ano:int,mes:int,qtd:bigint>" in scan
 
 
-@pytest.mark.parametrize("report", [forecast.forecast_line_sales, sentiment.brand_sentiment_vs_sales])
+@pytest.mark.parametrize("report", [forecast.forecast_line_sales, sentiment.brand_sentiment_vs_sales,
+                                    sentiment.line_sales_and_mentions])
 def test_reports_deduplicate_sales_once(spark, small_dir, report, capsys):
     report(spark, small_dir).explain()
     plan = capsys.readouterr().out
