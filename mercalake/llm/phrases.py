@@ -30,7 +30,10 @@ SHARD_WORDS = 250_000
 FILTER_BITS = 1 << 26
 
 _BREAK = "."  # stands for a break between pieces; no word holds it
-_INDEX = "lang string, vocabulary array<string>, before binary, after binary"
+# An index takes some megabytes. Parquet usually looks at sizes only every hundred rows, and would put a whole
+# file of them into one page, which readers and writers hold in memory at once.
+_FEW_ROWS = {"parquet.page.size.row.check.min": 1, "parquet.block.size.row.check.min": 1, "parquet.block.size": 4 << 20}
+_INDEX = "lang string, words bigint, vocabulary array<string>, before binary, after binary"
 
 
 def _order(ids: np.ndarray) -> np.ndarray:
@@ -131,8 +134,8 @@ def _index_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids = ids[(ids > 0) | (np.roll(ids, 1) > 0)] if ids.any() else ids[:1]
         columns = [column.astype("<u4").tobytes() for column in neighbour_columns(ids)]
         return pa.RecordBatch.from_arrays(
-            [pa.array([lang]), pa.array([vocabulary[1:]], pa.list_(pa.string())), *(pa.array([column], pa.binary()) for column in columns)],
-            ["lang", "vocabulary", "before", "after"])
+            [pa.array([lang]), pa.array([np.count_nonzero(ids)]), pa.array([vocabulary[1:]], pa.list_(pa.string())), *(pa.array([column], pa.binary()) for column in columns)],
+            ["lang", "words", "vocabulary", "before", "after"])
 
     for batch in batches:
         text = pc.ascii_lower(pc.fill_null(batch["text"], ""))
@@ -146,11 +149,17 @@ def _index_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield index(lang)
 
 
-def _counter(shortest: int, longest: int, words: Broadcast | None, pairs: Broadcast | None):
-    """Counts phrases of the given lengths in every index, leaving out those with a word or pair surely too rare."""
-    def may_be_frequent(table: Broadcast, keys: np.ndarray) -> np.ndarray:
+def _counter(shortest: int, longest: int, filters: list[Broadcast], named: bool):
+    """Counts phrases of the given lengths in every index, leaving out those with a word or pair surely too rare.
+
+    `filters` tell which words, and which pairs, may be frequent. Phrases come by name, or else by a number of
+    32 bits that few of them share.
+    """
+    def may_be_frequent(length: int, keys: np.ndarray) -> np.ndarray:
+        if len(filters) < length:
+            return np.ones(len(keys), dtype=bool)
         at = keys % np.uint64(FILTER_BITS)
-        return (table.value[at >> np.uint64(6)] >> (at & np.uint64(63)) & np.uint64(1)).astype(bool)
+        return (filters[length - 1].value[at >> np.uint64(6)] >> (at & np.uint64(63)) & np.uint64(1)).astype(bool)
 
     def keys_of(hashes: np.ndarray, phrases: np.ndarray) -> np.ndarray:
         keys = np.zeros(len(phrases), dtype=np.uint64)
@@ -166,54 +175,53 @@ def _counter(shortest: int, longest: int, words: Broadcast | None, pairs: Broadc
                 hashes = np.array([0] + [xxhash.xxh64_intdigest(f"{lang} {word}") for word in vocabulary.to_pylist()], dtype=np.uint64)
                 index = PhraseIndex(*(np.frombuffer(batch[name][at].as_buffer(), "<u4") for name in ("before", "after")))
                 found = index.words()
-                usual = np.ones(len(hashes), dtype=bool) if words is None else may_be_frequent(words, keys_of(hashes, np.arange(len(hashes))[:, None]))
+                usual = may_be_frequent(1, keys_of(hashes, np.arange(len(hashes))[:, None]))
                 found = found.where(usual[found.words[:, 0]])
                 for length in range(1, longest + 1):
                     if length > 1:
                         right = length % 2 == 0  # to the right and to the left in turn
                         found, added = index.extend(found, right, length == longest)
-                        keep = usual[added]
-                        if pairs is not None:
-                            keep &= may_be_frequent(pairs, keys_of(hashes, found.words[:, -2:] if right else found.words[:, :2]))
-                        found = found.where(keep)
-                    if length >= shortest and len(found.count):
+                        found = found.where(usual[added] & may_be_frequent(2, keys_of(hashes, found.words[:, -2:] if right else found.words[:, :2])))
+                    if length < shortest or not len(found.count):
+                        continue
+                    if named:
                         texts = [vocabulary.take(pa.array(column - 1)) for column in found.words.T]
-                        yield pa.RecordBatch.from_arrays(
-                            [pa.repeat(pa.scalar(lang), len(found.count)), texts[0] if length == 1 else pc.binary_join_element_wise(*texts, " "),
-                             pa.array(keys_of(hashes, found.words).view(np.int64)), pa.array(found.count.astype(np.int64))],
-                            ["lang", "phrase", "key", "n"])
+                        names = {"lang": pa.repeat(pa.scalar(lang), len(found.count)),
+                                 "phrase": texts[0] if length == 1 else pc.binary_join_element_wise(*texts, " ")}
+                    else:
+                        names = {"number": pa.array(keys_of(hashes, found.words).astype(np.uint32).view(np.int32))}
+                    yield pa.RecordBatch.from_pydict({**names, "n": pa.array(found.count.astype(np.int64))})
     return count
 
 
-def _filter(frequent: DataFrame) -> Broadcast:
-    """FILTER_BITS bits, of which one is set for each phrase; only this table of fixed size reaches the driver."""
-    bit = F.pmod(F.conv(F.hex("key"), 16, 10).cast("decimal(20,0)"), F.lit(FILTER_BITS)).cast("int")
-    parts = (frequent.select(bit.alias("bit")).groupBy(F.expr("bit div 64").alias("at"))
+def _filter(numbers: DataFrame) -> Broadcast:
+    """FILTER_BITS bits, of which one is set for each number; only this table of fixed size reaches the driver."""
+    parts = (numbers.select(F.pmod("number", F.lit(FILTER_BITS)).alias("bit")).groupBy(F.expr("bit div 64").alias("at"))
              .agg(F.expr("bit_or(shiftleft(1L, bit % 64))").alias("bits")).toArrow())
     table = np.zeros(FILTER_BITS // 64, dtype=np.uint64)
     table[parts["at"].to_numpy()] = parts["bits"].to_numpy().view(np.uint64)
-    return frequent.sparkSession.sparkContext.broadcast(table)
+    return numbers.sparkSession.sparkContext.broadcast(table)
 
 
 def phrase_counts(tables: StoredTables, docs: DataFrame, least: int) -> tuple[DataFrame, DataFrame]:
     """(lang, phrase, n) of all phrases of up to five words that occur at least `least` times, and the words per lang.
 
     A piece of text ends at each of `.,;:!?` and at line ends; phrases lie within pieces. A missing lang is `und`.
+    Most words and pairs are rare. They are first counted under short numbers; what shares its number with
+    others can only seem too frequent. The exact counts then need the names of the likely phrases alone.
     """
-    indexes = tables.store(docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text").mapInArrow(_index_rows, _INDEX))
+    indexes = tables.store(docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text").mapInArrow(_index_rows, _INDEX), **_FEW_ROWS)
 
-    def counted(*limits) -> DataFrame:
+    def counted(names: list[str], columns: str, *limits) -> DataFrame:
         # Every index names a phrase once, so adding up before the shuffle would only fill memory.
-        return (indexes.mapInArrow(_counter(*limits), "lang string, phrase string, key bigint, n bigint")
-                .repartition("lang", "phrase").groupBy("lang", "phrase", "key").agg(F.sum("n").alias("n")))
-
-    frequent = F.col("n") >= least
-    words = tables.store(counted(1, 1, None, None))
-    usual = _filter(words.where(frequent))
-    pairs = tables.store(counted(2, 2, usual, None).where(frequent))
-    longer = tables.store(counted(3, LONGEST, usual, _filter(pairs)).where(frequent))
-    found = words.where(frequent).unionByName(pairs).unionByName(longer)
-    return found.select("lang", "phrase", "n"), words.groupBy("lang").agg(F.sum("n").alias("total"))
+        return (indexes.mapInArrow(_counter(*limits), f"{columns}, n bigint").repartition(*names)
+                .groupBy(*names).agg(F.sum("n").alias("n")).where(F.col("n") >= least))
+
+    filters: list[Broadcast] = []
+    for length in (1, 2):
+        filters.append(_filter(counted(["number"], "number int", length, length, list(filters), False)))
+    found = counted(["lang", "phrase"], "lang string, phrase string", 1, LONGEST, filters, True)
+    return found, indexes.groupBy("lang").agg(F.sum("words").alias("total"))
 
 
 def collocations(tables: StoredTables, docs: DataFrame, least: int = 100, most: int = 2000) -> DataFrame:

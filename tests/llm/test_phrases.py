@@ -4,6 +4,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow.parquet as pq
 
 from mercalake.llm import phrases
 from mercalake.llm.phrases import PhraseIndex, collocations, neighbour_columns
@@ -57,3 +58,14 @@ def test_ranges_of_both_directions_agree():
         size = found.words.shape[1]
         windows = Counter(map(tuple, np.lib.stride_tricks.sliding_window_view(text, size).tolist()))
         assert dict(zip(map(tuple, found.words.tolist()), found.count.tolist())) == {w: n for w, n in windows.items() if 0 not in w}
+
+
+def test_stored_indexes_are_read_a_few_at_a_time(spark, monkeypatch):
+    monkeypatch.setattr(phrases, "SHARD_WORDS", 120_000)
+    rng = np.random.default_rng(3)
+    docs = [(at, " ".join(map(str, rng.integers(0, 60_000, 120_000))), f"x{at}") for at in range(8)]
+    tables = StoredTables(spark, "phrases-test")
+    phrases.phrase_counts(tables, spark.createDataFrame(docs, "doc_id int, text string, lang string").coalesce(1), 100)
+    files = [file.removeprefix("file:") for file in tables.written[0][0].inputFiles()]
+    groups = [pq.ParquetFile(file).metadata.row_group(at) for file in files for at in range(pq.ParquetFile(file).metadata.num_row_groups)]
+    assert sum(group.num_rows for group in groups) >= 8 and max(group.total_byte_size for group in groups) < 8 << 20
