@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 import tempfile
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -191,3 +192,11 @@ def test_empty_partitioned_overwrite_stays_readable(spark):
     full = sales.silver_sales(_frame(spark, FILE_A))
     lake.overwrite(full, "silver", "vendas", partition_by=["ano"])
     assert lake.read("silver", "vendas").count() == 6
+
+
+def test_files_loaded_once_pass_without_a_comparison(spark):
+    edited = [row[:5] + ("99", A, dt.datetime(2022, 6, 3)) for row in FILE_A]
+    once, again = sales.by_repeated_loads(_frame(spark, FILE_A + FILE_B + edited))
+    assert Counter(once.collect()) == Counter(_frame(spark, FILE_B).collect())
+    assert Counter(again.collect()) == Counter(_frame(spark, FILE_A + edited).collect())
+    assert "hashpartitioning" not in once._jdf.queryExecution().toString()
