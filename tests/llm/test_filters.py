@@ -175,6 +175,16 @@ def test_bare_credentials_of_a_learnt_format_are_found(spark, words):
     assert [text for text in clean if formats.spans(text)] == []
 
 
+def test_formats_are_learnt_from_the_credentials_of_all_documents(spark):
+    keys = [made_up_key(at, 20) for at in range(2500)]
+    docs = spark.createDataFrame(rows(*(f"token={key}" for key in keys), None, ""), SCHEMA)
+    got = credentials.learn_formats(credentials.labelled_strings(docs)).kinds
+    expected = credentials.learn_formats([("assign", key) for key in keys]).kinds
+    assert [(kind.taken, kind.ends) for kind in got] == [(kind.taken, kind.ends) for kind in expected]
+    no_docs = credentials.labelled_strings(docs.limit(0))
+    assert credentials.learn_formats(no_docs).spans("x" * 30 + "1") == []
+
+
 def test_short_credentials_and_those_without_digits_are_found(words):
     learnt = [("assign", made_up_key(at, 16)) for at in range(400)] + [("ordinary", word) for word in words]
     formats = credentials.learn_formats(learnt)
