@@ -19,21 +19,23 @@ from mercalake.operators.topk import top_k_per_group
 from mercalake.session import StoredTables
 
 
-def _match_sets(docs: DataFrame, doc_tokens: str, sets: DataFrame) -> DataFrame:
+def _match_sets(docs: DataFrame, doc_tokens: str, sets: DataFrame, tables: StoredTables) -> DataFrame:
     """The docs with a column `_set` for each of the distinct word sets `_set` that they hold.
 
-    `sets` should be a stored table: whether it holds the empty set, which all docs with a token
-    array match, is looked up first. Docs and sets that are null match nothing.
+    The sets and their anchors are stored, so that Spark knows their real size: a few names are sent to
+    the docs, instead of every doc being shuffled once per word. All docs with a token array match the
+    empty set. Docs and sets that are null match nothing.
     """
+    sets = tables.store(sets)
     exploded = docs.select("*", F.explode(F.array_distinct(doc_tokens)).alias("_tok"))
     set_words = sets.select("_set", F.explode("_set").alias("_tok"))
 
     # Document frequency of the tokens that sets use (a semi join keeps the aggregate small).
     frequency = (exploded.select("_tok").join(set_words.select("_tok").distinct(), "_tok", "left_semi")
                  .groupBy("_tok").agg(F.count(F.lit(1)).alias("_df")))
-    anchors = (set_words.join(frequency, "_tok", "left").groupBy("_set")
-               .agg(F.min(F.struct(F.coalesce("_df", F.lit(0)).alias("df"), F.col("_tok").alias("tok")))
-                    .getField("tok").alias("_tok")))
+    anchors = tables.store(set_words.join(frequency, "_tok", "left").groupBy("_set")
+                           .agg(F.min(F.struct(F.coalesce("_df", F.lit(0)).alias("df"), F.col("_tok").alias("tok")))
+                                .getField("tok").alias("_tok")))
 
     matched = (exploded.join(anchors, "_tok").where(F.size(F.array_except("_set", doc_tokens)) == 0)
                .select(*docs.columns, "_set"))
@@ -51,8 +53,9 @@ def match_keys(docs: DataFrame, doc_tokens: str, keys: DataFrame, key_cols: Sequ
     array `key_tokens`. Returns the doc columns plus `key_cols`. A key without tokens matches
     every doc. Keys with the same words share one search.
     """
-    keys = keys.select(*key_cols, F.sort_array(F.array_distinct(key_tokens)).alias("_set"))
-    return _match_sets(docs, doc_tokens, keys.select("_set").distinct()).join(keys, "_set").drop("_set")
+    tables = StoredTables(docs.sparkSession, "keyword-search")
+    keys = tables.store(keys.select(*key_cols, F.sort_array(F.array_distinct(key_tokens)).alias("_set")))
+    return _match_sets(docs, doc_tokens, keys.select("_set").distinct(), tables).join(keys, "_set").drop("_set")
 
 
 def newest_matches(docs: DataFrame, doc_tokens: str, keys: DataFrame, key_cols: Sequence[str],
@@ -66,7 +69,7 @@ def newest_matches(docs: DataFrame, doc_tokens: str, keys: DataFrame, key_cols:
     tables = tables or StoredTables(docs.sparkSession, "keyword-search")
     docs = tables.store(docs)
     keys = tables.store(keys.select(*key_cols, F.sort_array(F.array_distinct(key_tokens)).alias("_set")))
-    matched = _match_sets(docs.select(*newest, doc_tokens), doc_tokens, keys.select("_set").distinct())
+    matched = _match_sets(docs.select(*newest, doc_tokens), doc_tokens, keys.select("_set").distinct(), tables)
     kept = top_k_per_group(matched.drop(doc_tokens), ["_set"], [F.col(c).desc() for c in newest], k)
     found = kept.select("_set", *(F.col(c).alias(f"_{c}") for c in newest))
     same_doc = reduce(and_, (F.col(c).eqNullSafe(F.col(f"_{c}")) for c in newest))
