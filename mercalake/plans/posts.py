@@ -11,7 +11,7 @@ from mercalake.operators import insert_missing, keep_max, top_k_per_group
 from mercalake.operators.graph import connected_components
 from mercalake.operators.keyword import newest_matches
 from mercalake.plans.inputs import input_table
-from mercalake.plans.sales import (brand_line_dimension_rows, lake_for, silver_sales_from_landed)
+from mercalake.plans.sales import lake_for, landed_dimension
 from mercalake.plans.sales_reports import search_keys
 from mercalake.sources.tables import Lakehouse
 
@@ -228,8 +228,7 @@ def unmatched_keys(silver: DataFrame, dimension: DataFrame) -> DataFrame:
 def post_key_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Silver post keys that match no brand-line key of the sales dimension."""
     silver = silver_posts_from_hits(_hits(spark, tables_dir))
-    dimension = brand_line_dimension_rows(silver_sales_from_landed(
-        input_table(spark, tables_dir, "landed_sales")))
+    dimension = landed_dimension(input_table(spark, tables_dir, "landed_sales"))
     return unmatched_keys(silver, dimension)
 
 

@@ -10,7 +10,7 @@ from mercalake.functions.sentiment import (FLAG_OF_POLARITY, NEGATIVE, NEGATOR,
 from mercalake.operators import insert_missing
 from mercalake.plans.inputs import input_table
 from mercalake.plans.posts import latest_copies, silver_posts_from_hits
-from mercalake.plans.sales import (DIMENSION_COLUMNS, SUMMARIES, brand_line_dimension_rows, lake_for,
+from mercalake.plans.sales import (DIMENSION_COLUMNS, SUMMARIES, brand_line_dimension_rows, lake_for, landed_dimension,
                                    silver_sales_from_landed, sum_quantity)
 from mercalake.session import StoredTables
 from mercalake.sources.tables import Lakehouse
@@ -177,8 +177,7 @@ def gold_posts_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return brand_line_dimension_rows(silver_sales_from_landed(
-        input_table(spark, tables_dir, "landed_sales")))
+    return landed_dimension(input_table(spark, tables_dir, "landed_sales"))
 
 
 def sentiment_by_line_month(gold: DataFrame, dimension: DataFrame) -> DataFrame:

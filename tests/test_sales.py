@@ -200,3 +200,25 @@ def test_files_loaded_once_pass_without_a_comparison(spark):
     assert Counter(once.collect()) == Counter(_frame(spark, FILE_B).collect())
     assert Counter(again.collect()) == Counter(_frame(spark, FILE_A + edited).collect())
     assert "hashpartitioning" not in once._jdf.queryExecution().toString()
+
+
+def _plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_latest_sales_are_found_without_sorting(spark):
+    edited = [("1", "ALFA", "1", "PERFUMARIA", "2019-12-01", "12", A, LOAD_B), ("4", "GAMA", "1", "PERFUMARIA", "2019-12-01", None, A, LOAD_B)]
+    latest = sales.latest_raw_sales(_frame(spark, FILE_A + edited + FILE_B))
+    assert "Window" not in _plan(latest) and "SortAggregate" not in _plan(latest)
+    kept = {(r["MARCA"], r["LINHA"]): (r["arquivo_origem"], r["data_carga"], r["int_qtd_venda"])
+            for r in latest.where("DATA_VENDA = '2019-12-01'").collect()}
+    assert kept == {("ALFA", "PERFUMARIA"): (B, LOAD_B, 11), ("GAMA", "PERFUMARIA"): (A, LOAD_B, None)}
+
+
+def test_dimension_reads_names_only(spark, small_dir):
+    landed = input_table(spark, small_dir, "landed_sales")
+    dimension = sales.landed_dimension(landed)
+    read = _plan(dimension)
+    assert "QTD_VENDA" not in read and "arquivo_origem" not in read
+    expected = sales.brand_line_dimension_rows(sales.silver_sales_from_landed(landed))
+    assert sorted(map(str, dimension.collect())) == sorted(map(str, expected.collect()))

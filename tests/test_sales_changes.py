@@ -13,8 +13,8 @@ from mercalake.plans.erasure import author_posts, erase_author, erase_posts
 from mercalake.plans.forecast import forecast_quantities
 from mercalake.plans.inputs import input_table
 from mercalake.plans.pending_scores import batch_scorer, score_pending_posts
-from mercalake.plans.sales import line_month_totals, merge_bronze_sales
-from mercalake.plans.sales_changes import retract_sales_load
+from mercalake.plans.sales import line_month_totals, merge_bronze_sales, silver_sales_from_landed
+from mercalake.plans.sales_changes import name_spellings, quantity_periods, retract_sales_load, unified_names
 from mercalake.session import shared_dir
 from mercalake.sources.tables import Lakehouse
 
@@ -92,3 +92,14 @@ def test_no_file_holds_an_erased_authors_posts(spark, small_dir):
 
 def _files_under(folder):
     return glob.glob(f"{folder.removeprefix('file:')}/**/*.parquet", recursive=True)
+
+
+def test_history_compares_quantities_without_sorting_texts(spark, small_dir):
+    plan = quantity_periods(input_table(spark, small_dir, "landed_sales"))._jdf.queryExecution().executedPlan().toString()
+    assert "SortAggregate" not in plan
+
+
+def test_names_in_use_need_no_quantities(spark, small_dir):
+    landed = input_table(spark, small_dir, "landed_sales")
+    expected = name_spellings(silver_sales_from_landed(landed)).where("kind = 'linha'").select("unified").distinct()
+    assert _same(unified_names(landed.drop("QTD_VENDA", "arquivo_origem", "data_carga"), "linha").toDF("unified"), expected)
