@@ -29,8 +29,7 @@ SCORED_POSTS = struct(("id", L), ("created_at", TS), ("lang", S), ("label", S),
                       ("positives", I), ("negatives", I))
 LINE_HOURS = struct(("str_linha", S), ("window_start", TS), ("window_end", TS),
                     ("posts", L), ("late_dropped", L))
-BRAND_WINDOWS = struct(("str_marca", S), ("window_start", TS), ("window_end", TS),
-                       ("screen_name", S), ("posts", L))
+BRAND_SLOTS = struct(("str_marca", S), ("slot", TS), ("screen_name", S), ("posts", L))
 SESSIONS = struct(("screen_name", S), ("session_start", TS), ("session_last", TS), ("posts", L))
 
 LATE_BOUND = "INTERVAL 2 HOURS"
@@ -119,23 +118,27 @@ def hourly_line_totals(counts: BatchTable) -> DataFrame:
             .where(F.col("posts") > 0))
 
 
-def sliding_brand_step(partials: BatchTable, brands: DataFrame, length: str = "24 hours",
-                       slide: str = "6 hours"):
-    """Per brand, sliding window and author: the posts of this micro-batch."""
+def sliding_brand_step(partials: BatchTable, brands: DataFrame, slide: str = "6 hours"):
+    """Per brand, author and time slot as long as one slide of the window: the posts of this micro-batch."""
     def process(new: DataFrame, batch_id: int) -> None:
         hit = _mentions(new, brands, "str_marca")
-        windowed = hit.withColumn("_w", F.window("data", length, slide))
-        partial = (windowed.groupBy("str_marca", F.col("_w.start").alias("window_start"),
-                                    F.col("_w.end").alias("window_end"), "screen_name")
+        slotted = hit.withColumn("slot", F.window("data", slide)["start"])
+        partial = (slotted.groupBy("str_marca", "slot", "screen_name")
                    .agg(F.count(F.lit(1)).cast("bigint").alias("posts")))
         partials.write(partial, batch_id)
     return process
 
 
-def sliding_brand_totals(partials: BatchTable) -> DataFrame:
-    return (partials.read().groupBy("str_marca", "window_start", "window_end")
-            .agg(F.sum("posts").cast("bigint").alias("posts"),
-                 F.count_distinct("screen_name").cast("bigint").alias("authors")))
+def sliding_brand_totals(partials: BatchTable, length: str = "24 hours", slide: str = "6 hours") -> DataFrame:
+    """Posts and distinct authors per brand and window; `length` must be a multiple of `slide`.
+
+    An author's slots of one brand are brought together first, so their windows are not shuffled.
+    """
+    slots = partials.read().repartition("str_marca", "screen_name")
+    window = F.window("slot", length, slide)
+    of_author = (slots.withColumn("_w", window).groupBy("str_marca", "screen_name", "_w").agg(F.sum("posts").alias("posts")))
+    return (of_author.groupBy("str_marca", F.col("_w.start").alias("window_start"), F.col("_w.end").alias("window_end"))
+            .agg(F.sum("posts").cast("bigint").alias("posts"), F.count("screen_name").cast("bigint").alias("authors")))
 
 
 # ---------------------------------------------------------------- sessions
@@ -212,7 +215,7 @@ def line_mentions_hourly(spark: SparkSession, source_dir: str, workspace: str, l
 def brand_mentions_sliding(spark: SparkSession, source_dir: str, workspace: str, brands: DataFrame,
                            fmt: str = "parquet") -> DataFrame:
     """Brand mentions and distinct authors over 24-hour windows sliding every 6 hours."""
-    partials = BatchTable(spark, f"{workspace}/brand_windows", BRAND_WINDOWS)
+    partials = BatchTable(spark, f"{workspace}/brand_slots", BRAND_SLOTS)
     run_post_stream(spark, source_dir, workspace, sliding_brand_step(partials, brands), fmt,
                     "brand-windows")
     return sliding_brand_totals(partials)

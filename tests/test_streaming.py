@@ -209,6 +209,8 @@ def test_sliding_windows_count_each_post_four_times(spark, small_dir):
     expected = {(b, s, n, len(authors[(b, s)])) for (b, s), n in mentions.items()}
     got = {(r["str_marca"], r["window_start"], r["posts"], r["authors"]) for r in result.collect()}
     assert got == expected
+    # Each post is stored once, not once for every window that holds it.
+    assert 4 * spark.read.parquet(f"{work}/brand_slots").agg({"posts": "sum"}).first()[0] == sum(mentions.values())
 
 
 def test_incremental_silver_stream_equals_one_upsert(spark, small_dir):
