@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import glob
 import tempfile
 
@@ -9,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from mercalake import schemas
 from mercalake.plans.erasure import author_posts, erase_author, erase_posts
 from mercalake.plans.forecast import forecast_quantities
 from mercalake.plans.inputs import input_table
@@ -99,6 +101,25 @@ def test_history_compares_quantities_without_sorting_texts(spark, small_dir):
     assert "SortAggregate" not in plan
 
 
+def test_history_holds_no_rows_to_combine_them(spark, small_dir):
+    plan = quantity_periods(input_table(spark, small_dir, "landed_sales"))._jdf.queryExecution().executedPlan().toString()
+    aggregates = [line for line in plan.splitlines() if "HashAggregate(keys=" in line]
+    assert all("again#" in line for line in aggregates)  # only files loaded several times are combined
+
+
+def test_history_of_repeated_empty_and_simultaneous_rows(spark):
+    one, two, three = (dt.datetime(2024, 5, day) for day in (1, 2, 3))
+    sale, empty = ("1", "A", "2", "B", "2024-04-30"), (None,) * 5
+    rows = [(*sale, "5", "a", one), (*sale, "7", "a", one), (*sale, "7", "a", one),  # the greatest quantity of a load counts
+            (*sale, "7", "b", two),  # no change
+            (*sale, "9", "c", three), (*sale, "8", "d", three),  # of loads at one time, the greatest file name counts
+            (*empty, "x", "a", one), (*empty, None, "b", two), (*empty, "0", "c", three)]
+    found = quantity_periods(spark.createDataFrame(rows, schemas.LANDED_SALES)).collect()
+    assert {(row["MARCA"], *row[5:]) for row in found} == {
+        (None, None, one, three), (None, 0, three, None), ("A", 7, one, three), ("A", 8, three, None)}
+    assert len(found) == 4
+
+
 def test_names_in_use_need_no_quantities(spark, small_dir):
     landed = input_table(spark, small_dir, "landed_sales")
     expected = name_spellings(silver_sales_from_landed(landed)).where("kind = 'linha'").select("unified").distinct()
