Erasing an author: work out and read every table once

Symptom: erase_author worked out each of its seven tables twice, once to write what stays and once to count what goes, and searched the posts for the author's ids each time.
Evidence: On 1.1 million posts and 8.7 million landed sales it read 45.9 million rows in 92 stages. Silver posts were deduplicated for the silver table and again for the gold one.
Fix: Removed and kept rows are counted while the table is written. The author's ids and the silver posts are stored once for the run, and removed with its other intermediate tables.
Effect: at 1 GB of input CPU 1676 -> 1486 s, shuffle 4.23 -> 2.53 GB, spill 0.00 -> 0.00 GB, read 3.81 -> 2.65 GB, longest task 33 -> 36 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 6893 -> 6807 s, shuffle 26.36 -> 22.98 GB, spill 0.00 -> 0.00 GB, read 23.14 -> 16.07 GB, longest task 34 -> 35 s, peak JVM execution memory of a task 487 -> 436 MB; with hot keys, at 1 GB of input CPU 1488 -> 1467 s, shuffle 4.36 -> 2.56 GB, spill 0.00 -> 0.00 GB, read 3.80 -> 2.65 GB, longest task 30 -> 35 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
 
 from mercalake.plans.inputs import input_table
 from mercalake.plans.posts import silver_posts_from_hits
@@ -25,19 +23,17 @@ def author_posts(posts: DataFrame, screen_name: str) -> DataFrame:
 def erase_posts(lake: Lakehouse, tables: dict[str, DataFrame], ids: DataFrame) -> DataFrame:
     """Write every table anew without the rows of the given posts; returns (table_name, removed, kept).
 
-    The rows that go are never written, so no file of the lakehouse holds them.
+    The rows that go are never written, so no file of the lakehouse holds them. They are counted while the
+    others are written, so that every table is worked out once.
     """
-    def counted(name: str, rows: DataFrame, column: str) -> DataFrame:
-        count = {"removed": F.lit(0).cast("bigint"), "kept": F.lit(0).cast("bigint"), column: F.count(F.lit(1))}
-        return rows.agg(F.lit(name).alias("table_name"), *(value.alias(name) for name, value in count.items()))
-
+    gone = ids.select("id", F.lit(True).alias("_gone")).distinct()
     counts = []
     for name, table in tables.items():
-        lake.overwrite(table.join(ids, "id", "left_anti").select(*table.columns), LAYER, name)
-        counts += [counted(name, table.join(ids, "id", "left_semi"), "removed"),
-                   counted(name, lake.read(LAYER, name), "kept")]
-    return (reduce(DataFrame.unionByName, counts).groupBy("table_name")
-            .agg(F.sum("removed").alias("removed"), F.sum("kept").alias("kept")))
+        count = Observation()
+        marked = table.join(gone, "id", "left").observe(count, F.count("_gone").alias("removed"), F.count(F.lit(1)).alias("before"))
+        lake.overwrite(marked.where("_gone IS NULL").select(*table.columns), LAYER, name)
+        counts.append((name, count.get["removed"], count.get["before"] - count.get["removed"]))
+    return lake.spark.createDataFrame(counts, "table_name string, removed bigint, kept bigint")
 
 
 def erase_author(spark: SparkSession, tables_dir: str, screen_name: str = "ofertas_relampago_br",
@@ -50,9 +46,11 @@ def erase_author(spark: SparkSession, tables_dir: str, screen_name: str = "ofert
     read = lambda name: input_table(spark, tables_dir, name)
     tables = {name: read(name) for name in ("posts", "search_hits", "scorer_replies", "sentiment_labels")}
     found = StoredTables(spark, "erasure")
-    tables |= {"silver_tweets": silver_posts_from_hits(tables["search_hits"]),
-               "gold_tweets": gold_posts_rows(spark, tables_dir),
+    silver = found.store(silver_posts_from_hits(tables["search_hits"]))
+    tables |= {"silver_tweets": silver,
+               "gold_tweets": gold_posts_rows(spark, tables_dir, silver),
                "tweets_linhas_mais_vendidas": posts_about_best_line(line_month_totals(spark, tables_dir), tables["posts"],
                                                                     "Lumiara", 2019, 12, tables=found)}
     # The counts are stored and everything else that was stored on the way is removed, the author's posts with it.
-    return found.finish(erase_posts(lake_for(spark, lake, "erasure"), tables, author_posts(tables["posts"], screen_name)))
+    ids = found.store(author_posts(tables["posts"], screen_name))
+    return found.finish(erase_posts(lake_for(spark, lake, "erasure"), tables, ids))

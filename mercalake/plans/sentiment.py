@@ -170,9 +170,13 @@ def gold_posts_from_replies(spark: SparkSession, tables_dir: str, lake: Lakehous
     return lake.read("gold", "tweets")
 
 
-def gold_posts_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Gold posts of a first run (every silver row, lexicon-labelled), without writing."""
-    silver = silver_posts_from_hits(input_table(spark, tables_dir, "search_hits"))
+def gold_posts_rows(spark: SparkSession, tables_dir: str, silver: DataFrame | None = None) -> DataFrame:
+    """Gold posts of a first run (every silver row, lexicon-labelled), without writing.
+
+    A caller that has the silver posts already can give them.
+    """
+    if silver is None:
+        silver = silver_posts_from_hits(input_table(spark, tables_dir, "search_hits"))
     return lexicon_labeller(_lexicon(spark, tables_dir))(silver).select(*GOLD_POST_COLUMNS)
 
 

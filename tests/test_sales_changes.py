@@ -77,6 +77,26 @@ def test_second_erasure_removes_nothing(spark, small_dir, lake):
     assert erase_posts(lake, {"posts": lake.read("erased", "posts")}, ids).first()["removed"] == 0
 
 
+def test_erasure_works_out_each_table_once(spark, lake):
+    worked_out = spark.sparkContext.accumulator(0)
+
+    def rows(batches):
+        for batch in batches:
+            worked_out.add(batch.num_rows)
+            yield batch
+
+    kind = "id bigint, msg string"
+    table = spark.createDataFrame([(1, "a"), (1, "a"), (2, None), (None, "b"), (None, None)], kind)
+    ids = spark.createDataFrame([(1,), (1,), (3,)], "id bigint")
+    tables = {"some": table.mapInArrow(rows, kind), "none": table.limit(0), "other": table.where("id = 2"), "all": table.where("id = 1")}
+    counts = {row.table_name: (row.removed, row.kept) for row in erase_posts(lake, tables, ids).collect()}
+    assert counts == {"some": (2, 3), "none": (0, 0), "other": (0, 1), "all": (2, 0)}
+    assert worked_out.value == table.count()
+    assert _same(lake.read("erased", "some"), table.where("id IS NULL OR id = 2"))
+    no_ids = erase_posts(lake, {"some": table}, ids.limit(0)).first()
+    assert (no_ids.removed, no_ids.kept) == (0, 5)
+
+
 def test_no_file_holds_an_erased_authors_posts(spark, small_dir):
     before = set(_files_under(shared_dir(spark)))
     author = "ofertas_relampago_br"
