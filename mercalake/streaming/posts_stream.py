Sliding brand mentions: count authors without keeping every author of every window

Symptom: sliding_brand_mentions spilled to disk when it added up its windows.
Evidence: On 1.1 million posts in a 1.4 GB heap with 8 cores, the totals turned 2.8 million stored slots into 11 million rows of brand, author and window, kept them in memory to merge repeats, and shuffled them again. That stage spilled 1153 MB (149 MB on disk).
Fix: An author's slots of a brand are sorted, and the author counts in a window with the first slot there. Rows are then added up by brand and window at once, before the shuffle.
Effect: at 1 GB of input CPU 1503 -> 1231 s, shuffle 5.68 -> 2.64 GB, spill 2.13 -> 0.00 GB, read 2.73 -> 2.73 GB, longest task 32 -> 12 s, peak JVM execution memory of a task 805 -> 273 MB; at 6 GB of input CPU 6314 -> 5650 s, shuffle 34.51 -> 16.00 GB, spill 12.69 -> 0.00 GB, read 16.08 -> 16.08 GB, longest task 24 -> 27 s, peak JVM execution memory of a task 1040 -> 537 MB; with hot keys, at 1 GB of input CPU 1502 -> 1380 s, shuffle 5.68 -> 2.64 GB, spill 2.12 -> 0.00 GB, read 2.73 -> 2.73 GB, longest task 35 -> 16 s, peak JVM execution memory of a task 918 -> 273 MB.

@@ -132,13 +132,14 @@ def sliding_brand_step(partials: BatchTable, brands: DataFrame, slide: str = "6
 def sliding_brand_totals(partials: BatchTable, length: str = "24 hours", slide: str = "6 hours") -> DataFrame:
     """Posts and distinct authors per brand and window; `length` must be a multiple of `slide`.
 
-    An author's slots of one brand are brought together first, so their windows are not shuffled.
+    An author counts in a window once, with the slot that has none of the author's slots before it there.
+    So no task has to keep the authors of every window.
     """
-    slots = partials.read().repartition("str_marca", "screen_name")
-    window = F.window("slot", length, slide)
-    of_author = (slots.withColumn("_w", window).groupBy("str_marca", "screen_name", "_w").agg(F.sum("posts").alias("posts")))
-    return (of_author.groupBy("str_marca", F.col("_w.start").alias("window_start"), F.col("_w.end").alias("window_end"))
-            .agg(F.sum("posts").cast("bigint").alias("posts"), F.count("screen_name").cast("bigint").alias("authors")))
+    of_author = Window.partitionBy("str_marca", "screen_name").orderBy("slot")
+    slots = partials.read().withColumn("_before", F.lag("slot").over(of_author)).withColumn("_w", F.window("slot", length, slide))
+    first = F.col("_before").isNull() | (F.col("_before") < F.col("_w.start"))
+    return (slots.groupBy("str_marca", F.col("_w.start").alias("window_start"), F.col("_w.end").alias("window_end"))
+            .agg(F.sum("posts").cast("bigint").alias("posts"), F.count(F.when(first, F.col("screen_name"))).cast("bigint").alias("authors")))
 
 
 # ---------------------------------------------------------------- sessions

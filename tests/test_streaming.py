@@ -17,6 +17,7 @@ from mercalake.plans.inputs import input_table
 from mercalake.plans.sentiment import normalized_lexicon
 from mercalake.sources.tables import Lakehouse
 from mercalake.streaming import posts_stream, sales_stream
+from mercalake.streaming.micro_batch import BatchTable
 from tests import brute
 
 
@@ -213,6 +214,25 @@ def test_sliding_windows_count_each_post_four_times(spark, small_dir):
     assert 4 * spark.read.parquet(f"{work}/brand_slots").agg({"posts": "sum"}).first()[0] == sum(mentions.values())
 
 
+def test_sliding_totals_count_an_author_once_per_window(spark):
+    table = BatchTable(spark, _workspace(), posts_stream.BRAND_SLOTS)
+    slot = lambda number: dt.datetime(2024, 5, 1) + dt.timedelta(hours=6) * number
+    batches = [[("A", 0, "ana", 2), ("A", 3, "ana", 1), ("A", 9, "ana", 1), ("A", 0, None, 5), ("B", 1, "ana", 1)],
+               [("A", 0, "ana", 1), ("A", 2, "ana", 1), ("A", 2, "rui", 1), ("A", 1, None, 1), (None, 2, "rui", 1)]]  # late posts too
+    posts, authors = defaultdict(int), defaultdict(set)
+    for number, rows in enumerate(batches):
+        table.write(spark.createDataFrame([(brand, slot(at), *rest) for brand, at, *rest in rows], table.schema), number)
+        for brand, at, author, count in rows:
+            for start in range(at - 3, at + 1):
+                posts[brand, slot(start)] += count
+                authors[brand, slot(start)] |= {author} - {None}
+    totals = posts_stream.sliding_brand_totals(table)
+    got = {(r["str_marca"], r["window_start"]): (r["posts"], r["authors"]) for r in totals.collect()}
+    assert got == {key: (count, len(authors[key])) for key, count in posts.items()}
+    plan = totals._jdf.queryExecution().executedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Aggregate(keys=" in line and "screen_name" in line.split("functions=")[0]]
+
+
 def test_incremental_silver_stream_equals_one_upsert(spark, small_dir):
     from mercalake.plans.refresh import silver_sales_incremental
 
